@@ -16,7 +16,8 @@ from pyspark.sql.functions import pandas_udf
 
 from arachne.functions import columns as C
 
-_EMPTY_LINKS = F.array().cast("array<string>")
+def _empty_links() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(value) -> Column:
@@ -80,7 +81,7 @@ def scan_responses(responses: DataFrame) -> DataFrame:
         *[c for c in responses.columns if c != "html"],
         "_scannable",
         F.col("_scan.text").alias("_text"),
-        F.coalesce(C.web_links(F.col("_scan.abs_urls")), _EMPTY_LINKS).alias("_links"),
+        F.coalesce(C.web_links(F.col("_scan.abs_urls")), _empty_links()).alias("_links"),
     )
 
 
@@ -95,7 +96,7 @@ def apply_policy(scanned: DataFrame, keyword, parse_error_pages=False,
         *keep,
         "url", "status_code", "error",
         (is_parsed & keyword_in(F.col("_text"), keyword)).alias("keyword_found"),
-        F.when(is_parsed, F.col("_links")).otherwise(_EMPTY_LINKS).alias("links"),
+        F.when(is_parsed, F.col("_links")).otherwise(_empty_links()).alias("links"),
     )
 
 

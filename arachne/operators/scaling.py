@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 CONFIG = ("workload", "mode", "cores")
 SERIES = ("workload", "mode")
-_INF = F.lit(float("inf"))
+
+
+def _inf() -> Column:
+    return F.lit(float("inf"))
 
 
 def dedupe_runs(runs: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def first_run_counts(runs: DataFrame) -> DataFrame:
 
 def speedup_ratio(baseline: Column, avg_time: Column) -> Column:
     """``baseline / avg_time``; +Infinity when ``avg_time`` is 0."""
-    return F.when(avg_time == 0, _INF).otherwise(baseline / avg_time)
+    return F.when(avg_time == 0, _inf()).otherwise(baseline / avg_time)
 
 
 def with_speedup(stats: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def karp_flatt(speedup: Column, cores: Column) -> Column:
     return (
         F.when(cores == 1, F.lit(0.0))
         .when(speedup == 0, F.lit(None).cast("double"))
-        .when(speedup == _INF, F.try_divide(F.lit(-1.0), p - 1))
+        .when(speedup == _inf(), F.try_divide(F.lit(-1.0), p - 1))
         .otherwise(general)
     )
 
