@@ -465,27 +465,33 @@ def benchmark_scaling(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def run_time_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configuration: run count, ordered run times, mean and sample standard deviation."""
     return scaling.run_time_stats(_runs(spark, folder))
 
 
 def first_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configuration: the page and hit counts of its first run."""
     return scaling.first_run_counts(_runs(spark, folder))
 
 
 def speedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configuration: speedup over the series' smallest core count."""
     return scaling.speedup_report(_runs(spark, folder))
 
 
 def karp_flatt(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configuration: the Karp-Flatt serial fraction from its speedup."""
     return scaling.karp_flatt_report(_runs(spark, folder))
 
 
 def run_times_wide(spark: SparkSession, folder: str, num_runs: int = 3) -> DataFrame:
+    """The scaling report in wide form with one column per run."""
     runs = _runs(spark, folder)
     return scaling.run_times_wide(scaling.scaling_report(runs), runs, num_runs)
 
 
 def warm_scaling_report(spark: SparkSession, folder: str, warmup: int = 1) -> DataFrame:
+    """The scaling report without warm-up runs."""
     return scaling.warm_scaling_report(_runs(spark, folder), warmup)
 
 
@@ -497,22 +503,27 @@ def run_validation(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def speedup_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each configuration's speedup is from linear speedup."""
     return scaling.speedup_gap(scaling.scaling_report(_runs(spark, folder)))
 
 
 def scaling_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in time and serial fraction from one core count to the next."""
     return scaling.scaling_trend(scaling.scaling_report(_runs(spark, folder)))
 
 
 def compare_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Synchronous over asynchronous mean time at equal core counts."""
     return scaling.compare_modes(scaling.scaling_report(_runs(spark, folder)))
 
 
 def crawl_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages per second of each configuration, ranked within its series."""
     return scaling.crawl_throughput(scaling.scaling_report(_runs(spark, folder)))
 
 
 def approx_run_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of run time per configuration."""
     return scaling.run_time_quantiles(_runs(spark, folder))
 
 
