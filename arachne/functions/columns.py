@@ -64,6 +64,15 @@ def text_and_abs_urls(base: pd.Series, html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"text": texts, "abs_urls": urls})
 
 
+# Scanning is deterministic, but declaring the UDFs otherwise stops the
+# optimizer from inlining one scan into several consumers, which would run
+# the Python pass once per consumer.
+visible_text = visible_text.asNondeterministic()
+anchor_hrefs = anchor_hrefs.asNondeterministic()
+resolve_hrefs = resolve_hrefs.asNondeterministic()
+text_and_abs_urls = text_and_abs_urls.asNondeterministic()
+
+
 # A resolved URL: scheme, optional authority, path and optional query.
 _URL_PARTS = r"^([A-Za-z][A-Za-z0-9+.\-]*):(//([^/?#]*))?([^?#]*)(\?([^#]*))?"
 

@@ -56,22 +56,26 @@ def inlink_counts(edges: DataFrame, stored_urls: DataFrame) -> DataFrame:
 
 def outlink_counts(pages: DataFrame, stored_urls: DataFrame) -> DataFrame:
     """Per page: its web links, distinct targets, and links (duplicates
-    counted) to URLs that are not stored."""
-    edges = flatten_links(pages)
-    marked = stored_urls.select(F.col("url").alias("dst_url"), F.lit(True).alias("_stored"))
-    dangling = (
-        edges.join(marked, "dst_url", "left")
-        .where(F.col("_stored").isNull())
-        .groupBy(F.col("src_url").alias("url"))
-        .agg(F.count(F.lit(1)).cast("int").alias("dangling"))
-    )
-    return pages.select(
+    counted) to URLs that are not stored.
+
+    One pass over the pages: the per-page counts travel with each exploded
+    link, so the pages are analysed once."""
+    exploded = pages.select(
         "url",
         F.size("links").alias("links_found"),
         F.size(F.array_distinct("links")).alias("distinct_targets"),
-    ).join(dangling, "url", "left").select(
-        "url", "links_found", "distinct_targets",
-        F.coalesce(F.col("dangling"), F.lit(0)).alias("dangling"),
+        F.explode_outer("links").alias("dst_url"),
+    )
+    marked = stored_urls.select(F.col("url").alias("dst_url"), F.lit(True).alias("_stored"))
+    dangling = F.col("dst_url").isNotNull() & F.col("_stored").isNull()
+    return (
+        exploded.join(marked, "dst_url", "left")
+        .groupBy("url")
+        .agg(
+            F.first("links_found").alias("links_found"),
+            F.first("distinct_targets").alias("distinct_targets"),
+            F.count_if(dangling).cast("int").alias("dangling"),
+        )
     )
 
 
@@ -132,9 +136,12 @@ def approx_distinct_targets(edges: DataFrame, rsd: float = 0.02,
     A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates
     every host; hosts whose estimate is at most ``exact_below`` are then
     counted exactly, so small counts are never off. Only the small hosts'
-    distinct pairs are shuffled for that exact pass.
+    distinct pairs are shuffled for that exact pass. The narrow
+    ``(src_host, dst_url)`` rows are checkpointed first, so both passes read
+    them instead of recomputing the edges.
     """
-    keyed = edges.select(url_host(F.col("src_url")).alias("src_host"), "dst_url")
+    keyed = edges.select(url_host(F.col("src_url")).alias("src_host"), "dst_url") \
+        .checkpoint(eager=True)
     approx = keyed.groupBy("src_host").agg(
         F.approx_count_distinct("dst_url", rsd).alias("_estimate")
     )
