@@ -25,6 +25,13 @@ def url_bucket(buckets: int):
     return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
 
 
+def _has_buckets(spark: SparkSession, table_path: str) -> bool:
+    """Whether the table holds committed buckets. Dynamic partition
+    overwrite writes no success marker, but a bucket folder only appears
+    once a write that produced it has committed."""
+    return any(d.startswith("bucket=") for d in storage.list_dirs(spark, table_path))
+
+
 def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str,
                     quarantine_path: str | None = None, buckets: int = 64,
                     batch_id: str | None = None) -> None:
@@ -42,10 +49,10 @@ def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str,
     new = new.checkpoint(eager=True)
     touched = [r[0] for r in new.select("bucket").distinct().collect()]
     if not touched:
-        if not storage.is_committed(spark, table_path):
+        if not _has_buckets(spark, table_path):
             new.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
         return
-    if storage.is_committed(spark, table_path):
+    if _has_buckets(spark, table_path):
         current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
         merged = latest_fetches(
             current.select(*SNAPSHOT_COLUMNS, "bucket").unionByName(new)
