@@ -13,8 +13,9 @@ Many crawls run together, one level at a time. For level ``d``:
 Only committed levels are ever read, and a level is committed exactly once,
 so a job stopped at any point and started again with the same working
 folder continues after the last committed level and ends with the same
-table as an uninterrupted run. The driver learns only whether a level came
-out empty; the frontier, the visited set and all pages stay distributed.
+table as an uninterrupted run. The driver learns only whether a level's
+frontier came out empty; the frontier, the visited set and all pages stay
+distributed.
 """
 
 from __future__ import annotations
@@ -157,11 +158,11 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
                 frontier.cap_frontier(candidates, active, salt_buckets) \
                     .write.mode("overwrite").parquet(frontier_path)
             kept = spark.read.parquet(frontier_path)
+            if kept.isEmpty():
+                break
             fetch_level(kept, valid, fetcher, depth, partitions) \
                 .write.mode("overwrite").parquet(level_path)
         level = spark.read.schema(CRAWL_PAGE).parquet(level_path)
-        if level.isEmpty():
-            break
         levels.append(level)
         depth += 1
     if not levels:

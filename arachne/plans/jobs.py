@@ -439,14 +439,18 @@ def failure_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_log_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the text crawl log of every logged run (runs ordered by
-    cores, run and run_id) and return its lines."""
+    cores, run and run_id) and return its lines.
+
+    The numbered lines are stored once as Parquet; the text log is written
+    from that table, so the log is computed a single time."""
     runs = scaling.dedupe_runs(_runs(spark, folder))
-    lines = reports.run_log_lines(_pages(spark, folder), runs)
-    order_keys = runs.select("run_id", "cores", "run")
-    out = f"{_out(spark, out_dir, 'run-log')}/log"
-    writers.write_text_lines(lines.join(order_keys, "run_id"), out,
-                             ("cores", "run", "run_id", "line_no"))
-    return lines
+    out = _out(spark, out_dir, "run-log")
+    lines = reports.run_log_lines(_pages(spark, folder), runs).join(
+        runs.select("run_id", "cores", "run"), "run_id")
+    lines.write.mode("overwrite").parquet(f"{out}/lines")
+    stored = spark.read.parquet(f"{out}/lines")
+    writers.write_text_lines(stored, f"{out}/log", ("cores", "run", "run_id", "line_no"))
+    return stored.select("run_id", "line_no", "line")
 
 
 # --- scaling reports ----------------------------------------------------------

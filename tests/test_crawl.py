@@ -109,7 +109,7 @@ def test_restart_resumes_and_matches(spark):
         return fetcher(urls)
 
     full = run_crawl(spark, specs, starts, counting, work)
-    assert len(calls) == 2 + 1  # levels 1 and 2, and the empty level 3 probe
+    assert len(calls) == 2  # levels 1 and 2; level 0 was committed before the stop
     clean = crawl_snapshot(spark, specs, starts, fetches)
     key = lambda r: (r.crawl_id, r.url)
     assert sorted(full.collect(), key=key) == sorted(clean.collect(), key=key)
