@@ -123,9 +123,11 @@ def status_label(status_code: Column, error: Column) -> Column:
 def log_line(label: Column, status_code: Column, error: Column, url: Column,
              keyword_found: Column, links: Column) -> Column:
     """One crawl-log line, as in ``  OK   200  <url>  keyword=YES  links=4``
-    or ``  ERR  ---  <url>  <exception>``."""
+    or ``  ERR  ---  <url>  <exception>``. A missing status (a malformed
+    entry with neither status nor error) is shown as ``---``."""
     page = F.concat(
-        F.lit("  "), F.rpad(label, 4, " "), F.lit(" "), status_code.cast("string"),
+        F.lit("  "), F.rpad(label, 4, " "), F.lit(" "),
+        F.coalesce(status_code.cast("string"), F.lit("---")),
         F.lit("  "), url, F.lit("  keyword="),
         F.when(keyword_found, F.lit("YES")).otherwise(F.lit("NO")),
         F.lit("  links="), links.cast("string"),

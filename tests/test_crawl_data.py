@@ -145,3 +145,18 @@ def test_restart_equals_uninterrupted(spark, case):
     got = {(r.crawl_id, r.url): (r.depth, r.status_code, r.error, r.keyword_found, r.links)
            for r in jobs.crawl_restart(spark, folder).collect()}
     assert got == want
+
+
+def test_crawl_entry(spark, case, scratch):
+    folder, snap, _, _, _, _, _ = case
+    want, _ = reference(snap, [(0, "lumen", 2, 100, False)], [(0, "https://www.hubnest.test/")])
+    per_depth = collections.Counter(v[0] for v in want.values())
+    hits = collections.Counter(v[0] for v in want.values() if v[3])
+    got = {r.depth: (r.pages_crawled, r.keyword_hits)
+           for r in jobs.crawl_entry(spark, folder, out_dir=scratch).collect()}
+    assert got == {d: (n, hits[d]) for d, n in per_depth.items()}
+    assert spark.read.parquet(f"{scratch}/results").count() == len(want)
+    with pytest.raises(ValueError):
+        jobs.crawl_entry(spark, folder, max_urls=-1, out_dir=f"{scratch}/bad")
+    with pytest.raises(ValueError):
+        jobs.crawl_entry(spark, folder, max_depth=-1, out_dir=f"{scratch}/bad2")
