@@ -287,3 +287,39 @@ def run_log_lines(run_pages: DataFrame, runs: DataFrame) -> DataFrame:
         .unionByName(footer_lines)
         .join(logged.select("run_id"), "run_id", "left_semi")
     )
+
+
+def crawl_log_lines(log: DataFrame, elapsed_s: float | None) -> DataFrame:
+    """The text log of one crawl run, one row per line (``line_no, line``):
+    per depth a header and one line per page in URL order, then a footer
+    with the elapsed time, pages and hits.
+
+    ``log`` is a crawl log (``crawl_log``) of a single crawl."""
+    sections = log.groupBy("depth").agg(F.count(F.lit(1)).alias("urls"))
+    before = Window.orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    sections = sections.withColumn(
+        "start", F.coalesce(F.sum(F.col("urls") + 1).over(before), F.lit(0)))
+    headers = sections.select(
+        F.col("start").cast("int").alias("line_no"),
+        F.concat(F.lit("[DEPTH "), F.col("depth").cast("string"), F.lit("] Processing "),
+                 F.col("urls").cast("string"), F.lit(" URLs")).alias("line"),
+    )
+    label = status_label(F.col("status_code"), F.col("error"))
+    in_section = Window.partitionBy("depth").orderBy("url")
+    pages = log.join(sections.select("depth", "start"), "depth").select(
+        (F.col("start") + F.row_number().over(in_section)).cast("int").alias("line_no"),
+        log_line(label, F.col("status_code"), F.col("error"), F.col("url"),
+                 F.col("keyword_found"), F.col("links_found")).alias("line"),
+    )
+    totals = log.agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if("keyword_found").alias("hits"))
+    elapsed = F.lit(None).cast("double") if elapsed_s is None else F.lit(float(elapsed_s))
+    footer = totals.join(
+        sections.agg((F.sum("urls") + F.count(F.lit(1))).alias("body"))
+    ).select(
+        F.coalesce(F.col("body"), F.lit(0)).cast("int").alias("line_no"),
+        F.concat(F.lit("Finished: "), _fmt_elapsed(elapsed), F.lit("s | Pages: "),
+                 F.col("pages").cast("string"), F.lit(" | Hits: "),
+                 F.col("hits").cast("string")).alias("line"),
+    )
+    return headers.unionByName(pages).unionByName(footer)

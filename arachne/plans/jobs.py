@@ -9,6 +9,7 @@ session's checkpoint root) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,17 +103,16 @@ def keyword_match(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWO
 
 def keyword_hits_by_host(spark: SparkSession, folder: str,
                          keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    """Per host: snapshot pages, parsed pages, keyword hits and hit rate."""
-    snap = latest_snapshot(spark, folder)
-    pages = content.analyze_pages(snap, keyword, False, keep=("host",))
-    ok = content.parsed(F.col("status_code"), F.col("error"), F.col("content_type"), F.col("html"))
-    parsed_flags = snap.select("url", ok.alias("_parsed"))
+    """Per host: snapshot pages, parsed pages, keyword hits and hit rate.
+    One scan of the snapshot; the parse flag comes from the same pass."""
+    scanned = content.scan_responses(latest_snapshot(spark, folder))
+    is_parsed = F.col("_scannable") & (F.col("status_code") < 400)
+    hit = is_parsed & content.keyword_in(F.col("_text"), keyword)
     return (
-        pages.join(parsed_flags, "url")
-        .groupBy(F.lower("host").alias("host"))
+        scanned.groupBy(F.lower("host").alias("host"))
         .agg(F.count(F.lit(1)).alias("pages"),
-             F.count_if("_parsed").alias("parsed_pages"),
-             F.count_if("keyword_found").alias("hits"))
+             F.count_if(is_parsed).alias("parsed_pages"),
+             F.count_if(hit).alias("hits"))
         .withColumn("hit_rate", F.when(F.col("parsed_pages") > 0,
                                        F.col("hits") / F.col("parsed_pages")))
     )
@@ -375,6 +375,7 @@ def crawl_entry(spark: SparkSession, folder: str,
     """Crawl from one start URL over the stored web and report pages and
     hits per depth. Results, log rows and depth statistics are filed under
     the run's start time in ``out_dir``."""
+    started = time.perf_counter()
     out = _out(spark, out_dir, "crawl-entry")
     fetcher = SnapshotFetcher.materialized(spark, _fetches(spark, folder), f"{out}/snapshot_index")
     crawl = crawl_one(spark, fetcher, start_url, keyword, max_depth, max_urls,
@@ -384,6 +385,8 @@ def crawl_entry(spark: SparkSession, folder: str,
     writers.write_run_partition(reports.crawl_log(crawl).drop("crawl_id"), f"{out}/log", run_ts)
     stats = reports.depth_stats(crawl).drop("crawl_id")
     writers.write_run_partition(stats, f"{out}/depth_stats", run_ts)
+    lines = reports.crawl_log_lines(reports.crawl_log(crawl), time.perf_counter() - started)
+    writers.write_text_lines(lines, f"{out}/log_text/run_ts={run_ts}", ("line_no",))
     return spark.read.parquet(f"{out}/depth_stats").where(F.col("run_ts") == run_ts) \
         .select("depth", "pages_crawled", "keyword_hits")
 

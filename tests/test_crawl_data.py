@@ -160,3 +160,11 @@ def test_crawl_entry(spark, case, scratch):
         jobs.crawl_entry(spark, folder, max_urls=-1, out_dir=f"{scratch}/bad")
     with pytest.raises(ValueError):
         jobs.crawl_entry(spark, folder, max_depth=-1, out_dir=f"{scratch}/bad2")
+
+
+def test_crawl_entry_text_log(spark, data_dir, scratch):
+    jobs.crawl_entry(spark, f"{data_dir}/sf0.01", out_dir=scratch,
+                     run_start=__import__("datetime").datetime(2026, 3, 1))
+    lines = [r.value for r in spark.read.text(f"{scratch}/log_text/run_ts=2026-03-01_00-00-00").collect()]
+    assert lines[0].startswith("[DEPTH 0] Processing ")
+    assert lines[-1].startswith("Finished: ") and "| Pages: " in lines[-1]

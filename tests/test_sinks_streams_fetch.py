@@ -150,3 +150,21 @@ def test_concurrency_is_bounded_per_task():
     with ThreadPoolExecutor(10) as pool:
         list(pool.map(lambda u: http._fetch_one(transport, u, 1.0), [f"u{i}" for i in range(50)]))
     assert transport.peak <= 10
+
+
+def test_crawl_over_live_fetcher(spark):
+    from arachne.plans import storage
+    from arachne.plans.crawl import run_crawl
+    from helpers import page, specs_df, starts_df
+
+    site = {"http://l.test/": page(["/a", "/b"], "root"),
+            "http://l.test/a": page(["/c"], "has needle"),
+            "http://l.test/b": page([], "none")}
+    fetcher = http.http_fetcher(FakeTransport(site, delay=0.0), partitions=2)
+    specs = specs_df(spark, [(1, "NEEDLE", 3, None, False)])
+    starts = starts_df(spark, [(1, "http://l.test/")])
+    rows = {r.url: r for r in run_crawl(spark, specs, starts, fetcher,
+                                        storage.new_work_dir(spark, "live")).collect()}
+    assert set(rows) == {"http://l.test/", "http://l.test/a", "http://l.test/b", "http://l.test/c"}
+    assert rows["http://l.test/a"].keyword_found and rows["http://l.test/c"].error == "ConnectionError"
+    assert rows["http://l.test/c"].depth == 2
