@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arachne.functions import columns as C
 from arachne.operators import content, frontier, links, reports, scaling, snapshot
 from arachne.plans import storage
 from arachne.plans.crawl import (
@@ -97,8 +98,16 @@ def page_analysis(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWO
 
 
 def keyword_match(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    """Which snapshot pages mention ``keyword`` in their visible text."""
-    return page_analysis(spark, folder, keyword).select("url", "keyword_found")
+    """Which snapshot pages mention ``keyword`` in their visible text.
+
+    A page is searched when its status is below 400, its Content-Type
+    contains ``text/html`` and it has a body; only those bodies are
+    scanned, for text alone."""
+    snap = latest_snapshot(spark, folder)
+    searched = ((F.col("status_code") < 400) & content.is_html(F.col("content_type"))
+                & F.col("html").isNotNull())
+    text = C.visible_text(F.when(searched, F.col("html")))
+    return snap.select("url", content.keyword_in(text, keyword).alias("keyword_found"))
 
 
 def keyword_hits_by_host(spark: SparkSession, folder: str,
