@@ -10,10 +10,11 @@ Many crawls run together, one level at a time. For level ``d``:
    policy are the crawl's own);
 4. the level's page records are written as Parquet and committed.
 
-Only committed levels are ever read, and a level is committed exactly once,
-so a job stopped at any point and started again with the same working
-folder continues after the last committed level and ends with the same
-table as an uninterrupted run. The driver learns only whether a level's
+Each step (frontier, level) writes a fresh attempt folder and counts once
+Spark has committed it; nothing written before is ever replaced or removed.
+Only committed steps are read, so a job stopped at any point and started
+again with the same working folder continues after the last committed level
+and ends with the same table as an uninterrupted run. The driver learns only whether a level's
 frontier came out empty; the frontier, the visited set and all pages stay
 distributed.
 """
@@ -58,9 +59,8 @@ class SnapshotFetcher:
     def materialized(cls, spark: SparkSession, fetches: DataFrame, path: str) -> "SnapshotFetcher":
         """A fetcher whose index is stored at ``path`` (reused when already
         committed there, as on a restart)."""
-        if not storage.is_committed(spark, path):
-            cls(fetches).index.write.mode("overwrite").parquet(path)
-        return cls(fetches, spark.read.parquet(path))
+        index = storage.step(spark, path, lambda: cls(fetches).index)
+        return cls(fetches, spark.read.parquet(index))
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         hits = urls.select("url").join(self.index, "url", "left")
@@ -124,9 +124,8 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
     distance. ``max_levels`` stops after that many committed levels (the
     rest can be resumed later).
     """
-    specs_path = f"{work_dir}/specs"
-    if not storage.is_committed(spark, specs_path):
-        frontier.valid_specs(specs).select(*_SPEC_COLUMNS).write.mode("overwrite").parquet(specs_path)
+    specs_path = storage.step(spark, f"{work_dir}/specs",
+                              lambda: frontier.valid_specs(specs).select(*_SPEC_COLUMNS))
     valid = spark.read.parquet(specs_path)
     if not cap:
         valid = valid.withColumn("max_urls", F.lit(None).cast("int"))
@@ -135,13 +134,13 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
     levels: list[DataFrame] = []
     depth = 0
     while max_levels is None or depth < max_levels:
-        level_path = _level_path(work_dir, depth)
-        if not storage.is_committed(spark, level_path):
-            frontier_path = _frontier_path(work_dir, depth)
-            if not storage.is_committed(spark, frontier_path):
+        level_path = storage.committed_attempt(spark, _level_path(work_dir, depth))
+        if level_path is None:
+
+            def candidates_at(depth=depth):
                 active = valid.where(F.col("max_depth") > depth)
                 if depth == 0:
-                    candidates = (
+                    found = (
                         starts.where(F.col("url").isNotNull())
                         .select("crawl_id", "url")
                         .join(active.select("crawl_id"), "crawl_id", "left_semi")
@@ -150,20 +149,20 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
                 else:
                     visited = reduce(DataFrame.unionByName,
                                      [lv.select("crawl_id", "url") for lv in levels])
-                    candidates = frontier.exclude_visited(
+                    found = frontier.exclude_visited(
                         frontier.next_candidates(levels[-1])
                         .join(active.select("crawl_id"), "crawl_id", "left_semi"),
                         visited,
                     )
-                frontier.cap_frontier(candidates, active, salt_buckets) \
-                    .write.mode("overwrite").parquet(frontier_path)
-            kept = spark.read.parquet(frontier_path)
+                return frontier.cap_frontier(found, active, salt_buckets)
+
+            kept = spark.read.parquet(
+                storage.step(spark, _frontier_path(work_dir, depth), candidates_at))
             if kept.isEmpty():
                 break
-            fetch_level(kept, valid, fetcher, depth, partitions) \
-                .write.mode("overwrite").parquet(level_path)
-        level = spark.read.schema(CRAWL_PAGE).parquet(level_path)
-        levels.append(level)
+            level_path = storage.write_attempt(
+                fetch_level(kept, valid, fetcher, depth, partitions), _level_path(work_dir, depth))
+        levels.append(spark.read.schema(CRAWL_PAGE).parquet(level_path))
         depth += 1
     if not levels:
         return spark.createDataFrame([], CRAWL_PAGE)
@@ -173,10 +172,8 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
 def frontier_at(spark: SparkSession, work_dir: str, depth: int) -> DataFrame | None:
     """The committed capped frontier of a crawl run at ``depth``:
     ``crawl_id, url, rank`` (rank is null for uncapped crawls)."""
-    path = _frontier_path(work_dir, depth)
-    if not storage.is_committed(spark, path):
-        return None
-    return spark.read.parquet(path)
+    path = storage.committed_attempt(spark, _frontier_path(work_dir, depth))
+    return None if path is None else spark.read.parquet(path)
 
 
 def crawl_snapshot(spark: SparkSession, specs: DataFrame, starts: DataFrame,

@@ -272,7 +272,7 @@ def crawl_spec_check(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Rejected crawl specs with the first failing reason, quarantined."""
     specs, starts = _specs_starts(spark, folder)
     out = f"{_out(spark, out_dir, 'spec-check')}/rejected"
-    frontier.spec_rejections(specs, starts).write.mode("overwrite").parquet(out)
+    frontier.spec_rejections(specs, starts).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -289,9 +289,9 @@ def keyword_crawl(spark: SparkSession, folder: str, out_dir: str | None = None)
     specs, starts = _specs_starts(spark, folder)
     out = _out(spark, out_dir, "keyword-crawl")
     crawl = crawl_snapshot(spark, specs, starts, _fetches(spark, folder), f"{out}/work")
-    frontier.spec_rejections(specs, starts).write.mode("overwrite").parquet(f"{out}/rejected")
-    reports.depth_stats(crawl).write.mode("overwrite").parquet(f"{out}/depth_stats")
-    reports.crawl_totals(crawl, frontier.valid_specs(specs)).write.mode("overwrite") \
+    frontier.spec_rejections(specs, starts).write.parquet(f"{out}/rejected")
+    reports.depth_stats(crawl).write.parquet(f"{out}/depth_stats")
+    reports.crawl_totals(crawl, frontier.valid_specs(specs)).write \
         .parquet(f"{out}/totals")
     return crawl
 
@@ -459,7 +459,7 @@ def run_log_export(spark: SparkSession, folder: str, out_dir: str | None = None)
     out = _out(spark, out_dir, "run-log")
     lines = reports.run_log_lines(_pages(spark, folder), runs).join(
         runs.select("run_id", "cores", "run"), "run_id")
-    lines.write.mode("overwrite").parquet(f"{out}/lines")
+    lines.write.parquet(f"{out}/lines")
     stored = spark.read.parquet(f"{out}/lines")
     writers.write_text_lines(stored, f"{out}/log", ("cores", "run", "run_id", "line_no"))
     return stored.select("run_id", "line_no", "line")
@@ -514,7 +514,7 @@ def warm_scaling_report(spark: SparkSession, folder: str, warmup: int = 1) -> Da
 def run_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Runs that cannot enter the report, quarantined with their reasons."""
     out = f"{_out(spark, out_dir, 'run-validation')}/rejected"
-    scaling.run_validation(_runs(spark, folder)).write.mode("overwrite").parquet(out)
+    scaling.run_validation(_runs(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -1,16 +1,20 @@
 """The latest-response-per-URL snapshot table, kept current by upserts.
 
-The table is Parquet partitioned by ``bucket``, a hash of the URL. Merging a
-batch rewrites only the buckets the batch touches: the merged rows of those
-buckets are checkpointed (so the write does not read the folder it
-replaces) and written back with dynamic partition overwrite. Merging keeps,
-per URL, the fetch with the latest ``fetched_ts`` and then the larger
-``fetch_id``, which is order-independent and idempotent: re-ingesting a
-batch changes nothing and an older fetch never replaces a newer one.
+The table is a folder of versions, each a Parquet write partitioned by
+``bucket`` (a hash of the URL). Merging a batch reads the latest version of
+only the buckets the batch touches, keeps per URL the fetch with the latest
+``fetched_ts`` and then the larger ``fetch_id``, and writes the merged
+buckets as a new version. Nothing is rewritten in place or removed: a
+bucket's current rows are those of the newest committed version holding it.
+The merge is order-independent and idempotent, so re-ingesting a batch
+changes nothing and an older fetch never replaces a newer one.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +29,29 @@ def url_bucket(buckets: int):
     return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
 
 
-def _has_buckets(spark: SparkSession, table_path: str) -> bool:
-    """Whether the table holds committed buckets. Dynamic partition
-    overwrite writes no success marker, but a bucket folder only appears
-    once a write that produced it has committed."""
-    return any(d.startswith("bucket=") for d in storage.list_dirs(spark, table_path))
+def _versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Committed versions, oldest first (names sort by creation time)."""
+    return [
+        name for name in storage.list_dirs(spark, table_path)
+        if name.startswith("version=") and storage.is_committed(spark, f"{table_path}/{name}")
+    ]
+
+
+def current_buckets(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """For each bucket, the folder of its newest committed version.
+
+    The map has one entry per bucket, so it stays small whatever the
+    table's size."""
+    latest: dict[int, str] = {}
+    for version in _versions(spark, table_path):
+        for name in storage.list_dirs(spark, f"{table_path}/{version}"):
+            if name.startswith("bucket="):
+                latest[int(name.split("=", 1)[1])] = f"{table_path}/{version}/{name}"
+    return latest
+
+
+def _read_buckets(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.parquet(*paths).select(*SNAPSHOT_COLUMNS)
 
 
 def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str,
@@ -40,33 +62,36 @@ def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str,
     table at ``table_path``."""
     valid, bad = split_malformed(batch)
     if quarantine_path is not None:
-        q = bad.distinct()
-        if batch_id is not None:
-            q.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        else:
-            q.write.mode("append").parquet(quarantine_path)
+        name = batch_id if batch_id is not None else uuid.uuid4().hex
+        storage.write_attempt(bad.distinct(), f"{quarantine_path}/batch={name}")
     new = latest_fetches(valid.select(*SNAPSHOT_COLUMNS)).withColumn("bucket", url_bucket(buckets))
     new = new.checkpoint(eager=True)
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
     if not touched:
-        if not _has_buckets(spark, table_path):
-            new.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
         return
-    if _has_buckets(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-        merged = latest_fetches(
-            current.select(*SNAPSHOT_COLUMNS, "bucket").unionByName(new)
-        ).checkpoint(eager=True)
-    else:
-        merged = new
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+    current = current_buckets(spark, table_path)
+    old = [current[b] for b in touched if b in current]
+    merged = new
+    if old:
+        stored = _read_buckets(spark, old).withColumn("bucket", url_bucket(buckets))
+        merged = latest_fetches(stored.unionByName(new))
+    version = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    merged.write.partitionBy("bucket").parquet(f"{table_path}/{version}")
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     """The snapshot table: one row per URL."""
-    return spark.read.parquet(table_path).select(*SNAPSHOT_COLUMNS)
+    paths = sorted(current_buckets(spark, table_path).values())
+    if not paths:
+        return spark.createDataFrame([], ", ".join([
+            "url string", "fetch_id bigint", "fetched_ts timestamp", "status_code int",
+            "error string", "content_type string", "html string"]))
+    return _read_buckets(spark, paths)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Quarantined rows with their reason, each batch counted once."""
+    paths = [a for a in (
+        storage.committed_attempt(spark, f"{quarantine_path}/{name}")
+        for name in storage.list_dirs(spark, quarantine_path)) if a]
+    return spark.read.parquet(*paths)

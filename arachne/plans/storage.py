@@ -52,3 +52,34 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The committed attempt of a step stored under ``path``, if any.
+
+    A step writes each try to a fresh ``attempt=<id>`` folder and never
+    replaces an earlier one; an attempt counts once Spark has committed it.
+    Committed attempts of a deterministic step hold the same rows, so the
+    first in name order is taken."""
+    for name in list_dirs(spark, path):
+        if name.startswith("attempt=") and is_committed(spark, f"{path}/{name}"):
+            return f"{path}/{name}"
+    return None
+
+
+def write_attempt(df, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new attempt of the step at ``path``; returns the
+    attempt folder. Nothing that exists is touched."""
+    target = f"{path}/attempt={uuid.uuid4().hex}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return target
+
+
+def step(spark: SparkSession, path: str, compute) -> str:
+    """The committed attempt at ``path``, writing one from ``compute()``
+    (a DataFrame) when there is none yet."""
+    done = committed_attempt(spark, path)
+    return done if done is not None else write_attempt(compute(), path)
