@@ -71,6 +71,19 @@ def crawl_coverage(crawl: DataFrame, stored_urls: DataFrame) -> DataFrame:
     )
 
 
+def host_crawl_budget(crawl: DataFrame) -> DataFrame:
+    """Per crawl and host (lower-cased, without port or user info): pages
+    fetched, keyword hits and failed pages, to see which hosts a crawl's
+    per-level budget goes to."""
+    from arachne.operators.links import url_host
+
+    return crawl.groupBy("crawl_id", url_host(F.col("url")).alias("host")).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if("keyword_found").alias("hits"),
+        F.count_if(failed(F.col("status_code"), F.col("error"))).alias("failed"),
+    )
+
+
 def cap_pressure(crawl: DataFrame, seeds: DataFrame, specs: DataFrame) -> DataFrame:
     """Per crawl and fetched depth: new candidates (after removing URLs
     fetched at earlier depths), URLs kept, and how many the cap cut.

@@ -327,6 +327,11 @@ def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crawl_coverage(_crawl(spark, folder), _stored_urls(spark, folder))
 
 
+def host_crawl_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl and host: pages fetched, keyword hits and failures."""
+    return reports.host_crawl_budget(_crawl(spark, folder))
+
+
 def cap_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl and depth: candidates, URLs kept and URLs the cap cut."""
     specs, starts = _specs_starts(spark, folder)

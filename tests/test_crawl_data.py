@@ -168,3 +168,18 @@ def test_crawl_entry_text_log(spark, data_dir, scratch):
     lines = [r.value for r in spark.read.text(f"{scratch}/log_text/run_ts=2026-03-01_00-00-00").collect()]
     assert lines[0].startswith("[DEPTH 0] Processing ")
     assert lines[-1].startswith("Finished: ") and "| Pages: " in lines[-1]
+
+
+def test_host_crawl_budget(spark, case):
+    folder, _, _, _, _, want, _ = case
+    agg = collections.defaultdict(lambda: [0, 0, 0])
+    for (c, url), v in want.items():
+        host = url.split("://", 1)[1].split("/", 1)[0].split("?", 1)[0].split("#", 1)[0]
+        host = host.rsplit("@", 1)[-1].split(":", 1)[0].lower()
+        a = agg[(c, host)]
+        a[0] += 1
+        a[1] += v[3]
+        a[2] += v[2] is not None or (v[1] is not None and v[1] >= 400)
+    got = {(r.crawl_id, r.host): (r.pages, r.hits, r.failed)
+           for r in jobs.host_crawl_budget(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in agg.items()}
