@@ -35,25 +35,31 @@ def failed(status_code: Column, error: Column) -> Column:
     return error.isNotNull() | F.coalesce(status_code >= 400, F.lit(False))
 
 
-def dedupe_fetches(fetches: DataFrame) -> DataFrame:
+def dedupe_fetches(fetches: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per ``fetch_id``.
 
     Repeated deliveries are identical rows, so a hash aggregate over the
-    whole row drops them without sorting page bodies.
+    whole row drops them without sorting page bodies. With ``partitions``
+    the rows are first hash-partitioned on ``fetch_id`` into that many
+    partitions; the aggregate reuses that partitioning, so a later CPU-heavy
+    stage gets a fixed spread at the cost of no extra shuffle.
     """
+    if partitions:
+        fetches = fetches.repartition(partitions, "fetch_id")
     return fetches.distinct()
 
 
-def latest_fetches(fetches: DataFrame) -> DataFrame:
+def latest_fetches(fetches: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per exact ``url`` string, its fetch with the latest ``fetched_ts``,
     ties going to the larger ``fetch_id``; repeated rows count once.
-    Keeps every column of ``fetches``."""
+    Keeps every column of ``fetches``; ``partitions`` as in
+    :func:`dedupe_fetches`."""
     winners = (
         fetches.groupBy("url")
         .agg(F.max(F.struct("fetched_ts", "fetch_id")).alias("latest"))
         .select(F.col("latest.fetch_id").alias("fetch_id"))
     )
-    return fetches.join(winners, "fetch_id", "left_semi").distinct()
+    return dedupe_fetches(fetches.join(winners, "fetch_id", "left_semi"), partitions)
 
 
 def snapshot_responses(fetches: DataFrame) -> DataFrame:

@@ -51,8 +51,7 @@ def fetch_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per URL its latest fetch (all columns), spread for parsing."""
-    snap = snapshot.latest_fetches(_fetches(spark, folder))
-    return snap.repartition(parse_parallelism(spark), "url")
+    return snapshot.latest_fetches(_fetches(spark, folder), parse_parallelism(spark))
 
 
 def fetch_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,13 +150,13 @@ def keyword_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every stored HTML body, one row per fetch."""
-    pages = snapshot.dedupe_fetches(_fetches(spark, folder).select("fetch_id", "html"))
-    return content.page_texts(pages.repartition(parse_parallelism(spark), "fetch_id"))
+    pages = _fetches(spark, folder).select("fetch_id", "html").where(F.col("html").isNotNull())
+    return content.page_texts(snapshot.dedupe_fetches(pages, parse_parallelism(spark)))
 
 
 def _fetch_bodies(spark, folder):
-    pages = snapshot.dedupe_fetches(_fetches(spark, folder).select("fetch_id", "url", "html"))
-    return pages.where(F.col("html").isNotNull()).repartition(parse_parallelism(spark), "fetch_id")
+    pages = _fetches(spark, folder).select("fetch_id", "url", "html").where(F.col("html").isNotNull())
+    return snapshot.dedupe_fetches(pages, parse_parallelism(spark))
 
 
 def page_links(spark: SparkSession, folder: str) -> DataFrame:
