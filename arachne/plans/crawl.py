@@ -65,7 +65,7 @@ class SnapshotFetcher:
     def __call__(self, urls: DataFrame) -> DataFrame:
         hits = urls.select("url").join(self.index, "url", "left")
         wanted = hits.select("fetch_id").where(F.col("fetch_id").isNotNull())
-        bodies = self.fetches.join(wanted, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+        bodies = self.fetches.join(wanted, "fetch_id", "left_semi").distinct()
         return hits.join(bodies, "fetch_id", "left").select(
             "url",
             F.when(F.col("fetch_id").isNull(), F.lit(404))
