@@ -88,7 +88,9 @@ def fetch_level(kept: DataFrame, specs: DataFrame, fetcher: Fetcher, depth: int,
     """Fetch and analyse one level: each distinct URL is fetched and scanned
     once, then judged per crawl with its keyword and error-page policy."""
     urls = kept.select("url").distinct()
-    responses = fetcher(urls).repartition(partitions, "url")
+    # Round-robin, so the spread is never elided as already satisfied by an
+    # upstream hash partitioning (which adaptive execution may coalesce).
+    responses = fetcher(urls).repartition(partitions)
     scanned = content.scan_responses(responses)
     judged = (
         kept.select("crawl_id", "url")
