@@ -99,9 +99,11 @@ def cap_frontier(candidates: DataFrame, caps: DataFrame, salt_buckets: int = 64)
     return free.unionByName(ranked)
 
 
-def rank_in_order(rows: DataFrame, group: str, order: str, partitions: int) -> DataFrame:
-    """Add ``rank``, the 1-based position of each row in ``order`` within
-    its ``group``, without putting any group into one task.
+def rank_in_order(rows: DataFrame, group, order: str, partitions: int,
+                  name: str = "rank") -> DataFrame:
+    """Add ``name``, the 1-based position of each row in ``order`` within
+    its group (one column name or a list of them), without putting any
+    group into one task.
 
     Rows are range-partitioned on ``(group, order)``, so a large group spans
     many partitions in order. Per-partition counts give each partition's
@@ -110,21 +112,22 @@ def rank_in_order(rows: DataFrame, group: str, order: str, partitions: int) -> D
     so both uses see the same partitioning. ``order`` values must be
     distinct within a group.
     """
+    keys = [group] if isinstance(group, str) else list(group)
     parts = (
-        rows.repartitionByRange(partitions, group, order)
+        rows.repartitionByRange(partitions, *keys, order)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    counts = parts.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(
+    counts = parts.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))
     ).drop("_n")
-    inside = Window.partitionBy(group, "_pid").orderBy(order)
+    inside = Window.partitionBy(*keys, "_pid").orderBy(order)
     return (
-        parts.join(offsets, [group, "_pid"])
-        .withColumn("rank", (F.col("_offset") + F.row_number().over(inside)).cast("int"))
+        parts.join(offsets, [*keys, "_pid"])
+        .withColumn(name, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
         .drop("_pid", "_offset")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arachne.operators.frontier import rank_in_order
 from arachne.operators.snapshot import failed
 
 RULE = "=" * 60
@@ -233,15 +234,15 @@ def _fmt_elapsed(elapsed: Column) -> Column:
     )
 
 
-def run_log_lines(run_pages: DataFrame, runs: DataFrame) -> DataFrame:
+def run_log_lines(run_pages: DataFrame, runs: DataFrame, partitions: int = 8) -> DataFrame:
     """The human-readable log of every logged run, one row per line:
     ``run_id, line_no, line``.
 
     A run's lines are a blank line and a banner naming cores and
     repetition, then per depth a header and one line per page in ``seq``
     order, then a footer with elapsed time, pages and hits. Line numbers
-    come from per-depth offsets, so no run's log is numbered by a single
-    sort over the whole run.
+    come from per-depth offsets and a range-partitioned rank of ``seq``
+    (``partitions`` ranges), so no run's log is numbered in one task.
     """
     logged = runs.join(run_pages.select("run_id").distinct(), "run_id", "left_semi")
     heads = logged.join(runs_per_config(runs), ["workload", "mode", "cores"])
@@ -272,13 +273,13 @@ def run_log_lines(run_pages: DataFrame, runs: DataFrame) -> DataFrame:
                  F.col("urls").cast("string"), F.lit(" URLs")).alias("line"),
     )
     label = status_label(F.col("status_code"), F.col("error"))
-    in_section = Window.partitionBy("run_id", "depth").orderBy("seq")
+    entries = run_pages.join(runs.select("run_id"), "run_id", "left_semi")
+    ranked = rank_in_order(entries, ["run_id", "depth"], "seq", partitions, "_pos")
     page_lines = (
-        run_pages.join(runs.select("run_id"), "run_id", "left_semi")
-        .join(sections.select("run_id", "depth", "start"), ["run_id", "depth"])
+        ranked.join(sections.select("run_id", "depth", "start"), ["run_id", "depth"])
         .select(
             "run_id",
-            (F.col("start") + F.row_number().over(in_section)).cast("int").alias("line_no"),
+            (F.col("start") + F.col("_pos")).cast("int").alias("line_no"),
             log_line(label, F.col("status_code"), F.col("error"), F.col("url"),
                      F.col("keyword_found"), F.col("links_found")).alias("line"),
         )
@@ -302,7 +303,7 @@ def run_log_lines(run_pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def crawl_log_lines(log: DataFrame, elapsed_s: float | None) -> DataFrame:
+def crawl_log_lines(log: DataFrame, elapsed_s: float | None, partitions: int = 8) -> DataFrame:
     """The text log of one crawl run, one row per line (``line_no, line``):
     per depth a header and one line per page in URL order, then a footer
     with the elapsed time, pages and hits.
@@ -318,9 +319,9 @@ def crawl_log_lines(log: DataFrame, elapsed_s: float | None) -> DataFrame:
                  F.col("urls").cast("string"), F.lit(" URLs")).alias("line"),
     )
     label = status_label(F.col("status_code"), F.col("error"))
-    in_section = Window.partitionBy("depth").orderBy("url")
-    pages = log.join(sections.select("depth", "start"), "depth").select(
-        (F.col("start") + F.row_number().over(in_section)).cast("int").alias("line_no"),
+    ranked = rank_in_order(log, "depth", "url", partitions, "_pos")
+    pages = ranked.join(sections.select("depth", "start"), "depth").select(
+        (F.col("start") + F.col("_pos")).cast("int").alias("line_no"),
         log_line(label, F.col("status_code"), F.col("error"), F.col("url"),
                  F.col("keyword_found"), F.col("links_found")).alias("line"),
     )

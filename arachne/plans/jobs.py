@@ -398,7 +398,8 @@ def crawl_entry(spark: SparkSession, folder: str,
     writers.write_run_partition(reports.crawl_log(crawl).drop("crawl_id"), f"{out}/log", run_ts)
     stats = reports.depth_stats(crawl).drop("crawl_id")
     writers.write_run_partition(stats, f"{out}/depth_stats", run_ts)
-    lines = reports.crawl_log_lines(reports.crawl_log(crawl), time.perf_counter() - started)
+    lines = reports.crawl_log_lines(reports.crawl_log(crawl), time.perf_counter() - started,
+                                    parse_parallelism(spark))
     writers.write_text_lines(lines, f"{out}/log_text/run_ts={run_ts}", ("line_no",))
     return spark.read.parquet(f"{out}/depth_stats").where(F.col("run_ts") == run_ts) \
         .select("depth", "pages_crawled", "keyword_hits")
@@ -461,7 +462,7 @@ def run_log_export(spark: SparkSession, folder: str, out_dir: str | None = None)
     from that table, so the log is computed a single time."""
     runs = scaling.dedupe_runs(_runs(spark, folder))
     out = _out(spark, out_dir, "run-log")
-    lines = reports.run_log_lines(_pages(spark, folder), runs).join(
+    lines = reports.run_log_lines(_pages(spark, folder), runs, parse_parallelism(spark)).join(
         runs.select("run_id", "cores", "run"), "run_id")
     lines.write.parquet(f"{out}/lines")
     stored = spark.read.parquet(f"{out}/lines")
