@@ -31,8 +31,10 @@ def utc_day(ts: Column) -> Column:
 
 
 def failed(status_code: Column, error: Column) -> Column:
-    """A fetch failed when it raised or returned 400 or above (never null)."""
-    return error.isNotNull() | F.coalesce(status_code >= 400, F.lit(False))
+    """A fetch failed when it raised or returned 400 or above. Without
+    either the test is null, which filters and ``count_if`` treat as not
+    failed; kept free of functions so scans can push it down."""
+    return error.isNotNull() | (status_code >= 400)
 
 
 def dedupe_fetches(fetches: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -49,9 +49,21 @@ def fetch_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.dedupe_fetches(_fetches(spark, folder))
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Per URL its latest fetch (all columns), spread for parsing."""
-    return snapshot.latest_fetches(_fetches(spark, folder), parse_parallelism(spark))
+_RESPONSE_COLUMNS = ("fetch_id", "url", "fetched_ts", "status_code", "error", "content_type", "html")
+
+
+def latest_snapshot(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per URL its latest fetch with the response columns (and ``extra``),
+    spread for parsing."""
+    fetches = _fetches(spark, folder).select(*_RESPONSE_COLUMNS, *extra)
+    return snapshot.latest_fetches(fetches, parse_parallelism(spark))
+
+
+def _latest(spark, folder, *columns):
+    """Per URL its latest fetch, reading only ``columns``: copies of a fetch
+    are identical, so the narrow rows de-duplicate the same way."""
+    return snapshot.latest_fetches(
+        _fetches(spark, folder).select("fetch_id", "url", "fetched_ts", *columns))
 
 
 def fetch_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,24 +75,27 @@ def fetch_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def html_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Which snapshot responses are parsed as HTML, by Content-Type."""
-    return snapshot.latest_fetches(_fetches(spark, folder)).select(
+    return _latest(spark, folder, "content_type").select(
         "url", "content_type", content.is_html(F.col("content_type")).alias("is_html"))
 
 
 def http_error_gate(spark: SparkSession, folder: str, parse_error_pages: bool = False) -> DataFrame:
     """Which snapshot responses are error pages and whether their body is
     used under the error-page policy."""
-    return snapshot.latest_fetches(_fetches(spark, folder)).select(
+    narrow = _fetches(spark, folder).select(
+        "fetch_id", "url", "fetched_ts", "status_code", "error",
+        F.col("html").isNotNull().alias("has_html"))
+    return snapshot.latest_fetches(narrow).select(
         "url", "status_code",
         content.is_error_page(F.col("status_code")).alias("is_error_page"),
-        content.body_usable(F.col("html"), F.col("error"), F.col("status_code"),
-                            parse_error_pages).alias("body_usable"),
+        content.body_usable(F.when(F.col("has_html"), F.lit("")), F.col("error"),
+                            F.col("status_code"), parse_error_pages).alias("body_usable"),
     )
 
 
 def failure_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Failed snapshot fetches kept as rows naming the failure."""
-    snap = snapshot.latest_fetches(_fetches(spark, folder))
+    snap = _latest(spark, folder, "status_code", "error")
     return snap.where(F.col("error").isNotNull() | F.col("status_code").isNull()).select(
         "url",
         F.coalesce(F.col("error"), F.lit("MissingStatus")).alias("error"),
@@ -113,7 +128,7 @@ def keyword_hits_by_host(spark: SparkSession, folder: str,
                          keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Per host: snapshot pages, parsed pages, keyword hits and hit rate.
     One scan of the snapshot; the parse flag comes from the same pass."""
-    scanned = content.scan_responses(latest_snapshot(spark, folder))
+    scanned = content.scan_responses(latest_snapshot(spark, folder, ("host",)))
     is_parsed = F.col("_scannable") & (F.col("status_code") < 400)
     hit = is_parsed & content.keyword_in(F.col("_text"), keyword)
     return (
@@ -223,7 +238,7 @@ def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links from healthy pages to missing or failing targets."""
     healthy = page_analysis(spark, folder, "").where(F.col("status_code") < 400)
     return links.broken_links(links.flatten_links(healthy),
-                              snapshot.snapshot_responses(_fetches(spark, folder)))
+                              _latest(spark, folder, "status_code", "error"))
 
 
 def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
