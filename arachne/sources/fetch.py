@@ -52,6 +52,36 @@ def requests_transport() -> Transport:
     return get
 
 
+def urllib_transport() -> Transport:
+    """GET with the standard library: redirects followed; an HTTP error
+    status is a response, not an exception."""
+    import urllib.error
+    import urllib.request
+
+    def get(url: str, timeout_s: float):
+        req = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
+        try:
+            resp = urllib.request.urlopen(req, timeout=timeout_s)
+        except urllib.error.HTTPError as err:
+            resp = err
+        with resp:
+            ctype = resp.headers.get("Content-Type")
+            raw = resp.read()
+        charset = resp.headers.get_content_charset() or "utf-8"
+        body = raw.decode(charset, errors="replace") if _is_text(ctype) and raw else None
+        return resp.status, ctype, body
+
+    return get
+
+
+def default_transport() -> Transport:
+    """``requests`` when installed, else the standard library."""
+    try:
+        return requests_transport()
+    except ImportError:
+        return urllib_transport()
+
+
 def _fetch_one(transport: Transport, url: str, timeout_s: float) -> dict:
     try:
         status, ctype, body = transport(url, timeout_s)
@@ -70,12 +100,13 @@ def fetch_pages(frontier: DataFrame, transport: Transport | None = None,
 
     With ``max_concurrent > 1`` each task keeps that many requests in flight
     on a thread pool; the rows are the same as with sequential fetching.
-    Empty partitions fetch nothing.
+    Empty partitions fetch nothing. ``partitions`` defaults to the
+    cluster's default parallelism.
     """
     make_transport = transport
 
     def fetch_partition(batches):
-        get = make_transport or requests_transport()
+        get = make_transport or default_transport()
         pool = ThreadPoolExecutor(max_concurrent) if max_concurrent > 1 else None
         try:
             for pdf in batches:
@@ -91,10 +122,10 @@ def fetch_pages(frontier: DataFrame, transport: Transport | None = None,
             if pool is not None:
                 pool.shutdown(wait=True)
 
-    urls = frontier.select("url")
-    if partitions:
-        urls = urls.repartition(partitions)
-    return urls.mapInPandas(fetch_partition, RESPONSE)
+    # Fetching is I/O-bound: spread the frontier over every core (or the
+    # given number of tasks) instead of sizing tasks by bytes.
+    n = partitions or frontier.sparkSession.sparkContext.defaultParallelism
+    return frontier.select("url").repartition(n).mapInPandas(fetch_partition, RESPONSE)
 
 
 def fetch_pages_concurrent(frontier: DataFrame, transport: Transport | None = None,

@@ -168,3 +168,11 @@ def test_crawl_over_live_fetcher(spark):
     assert set(rows) == {"http://l.test/", "http://l.test/a", "http://l.test/b", "http://l.test/c"}
     assert rows["http://l.test/a"].keyword_found and rows["http://l.test/c"].error == "ConnectionError"
     assert rows["http://l.test/c"].depth == 2
+
+
+def test_standard_library_transport_records_failures():
+    # A made-up host under a reserved suffix: resolution fails without a request.
+    row = http._fetch_one(http.urllib_transport(), "http://nothing.invalid/", 2.0)
+    assert row["status_code"] is None and row["error"] in ("URLError", "TimeoutError", "OSError")
+    bad = http._fetch_one(http.urllib_transport(), " not a url", 2.0)
+    assert bad["error"] is not None and bad["html"] is None
