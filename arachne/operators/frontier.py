@@ -83,20 +83,26 @@ def cap_frontier(candidates: DataFrame, caps: DataFrame, salt_buckets: int = 64)
     ``candidates`` has distinct ``(crawl_id, url)`` and may carry more
     columns; ``caps`` has ``crawl_id, max_urls``. Capped rows gain their
     1-based ``rank``; uncapped rows get a null ``rank``.
+
+    One pass: every row is ranked inside its (crawl, salt) bucket and only
+    bucket ranks up to the cap survive; the survivors of a capped crawl are
+    then ranked together. Uncapped rows keep their salt in the second
+    window too, so a large uncapped crawl is never gathered in one task.
     """
-    keyed = candidates.join(caps.select("crawl_id", "max_urls"), "crawl_id")
     capped = F.coalesce(F.col("max_urls"), F.lit(0)) > 0
-    free = keyed.where(~capped).drop("max_urls").withColumn("rank", F.lit(None).cast("int"))
-    salted = keyed.where(capped).withColumn(
+    salted = candidates.join(caps.select("crawl_id", "max_urls"), "crawl_id").withColumn(
         "_salt", F.pmod(F.xxhash64("url"), F.lit(salt_buckets))
     )
     local = salted.withColumn(
         "_r", F.row_number().over(Window.partitionBy("crawl_id", "_salt").orderBy("url"))
-    ).where(F.col("_r") <= F.col("max_urls"))
+    ).where(~capped | (F.col("_r") <= F.col("max_urls")))
+    group = F.when(capped, F.lit(-1)).otherwise(F.col("_salt"))
     ranked = local.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("crawl_id").orderBy("url"))
-    ).where(F.col("rank") <= F.col("max_urls")).drop("_salt", "_r", "max_urls")
-    return free.unionByName(ranked)
+        "_rank", F.row_number().over(Window.partitionBy(F.col("crawl_id"), group).orderBy("url"))
+    ).where(~capped | (F.col("_rank") <= F.col("max_urls")))
+    return ranked.withColumn(
+        "rank", F.when(capped, F.col("_rank")).cast("int")
+    ).drop("_salt", "_r", "_rank", "max_urls")
 
 
 def rank_in_order(rows: DataFrame, group, order: str, partitions: int,
