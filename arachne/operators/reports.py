@@ -72,6 +72,21 @@ def crawl_coverage(crawl: DataFrame, stored_urls: DataFrame) -> DataFrame:
     )
 
 
+def crawl_back_links(crawl: DataFrame) -> DataFrame:
+    """Per crawl and depth: web links of the pages fetched at that depth,
+    and how many point to URLs the crawl fetched at an earlier depth
+    (back links), the same depth, or never."""
+    out = crawl.select("crawl_id", "depth", F.explode("links").alias("url"))
+    seen = crawl.select("crawl_id", "url", F.col("depth").alias("_at"))
+    joined = out.join(seen, ["crawl_id", "url"], "left")
+    return joined.groupBy("crawl_id", "depth").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.count_if(F.col("_at") < F.col("depth")).alias("back_links"),
+        F.count_if(F.col("_at") == F.col("depth")).alias("same_depth_links"),
+        F.count_if(F.col("_at").isNull()).alias("unfetched_links"),
+    )
+
+
 def host_crawl_budget(crawl: DataFrame) -> DataFrame:
     """Per crawl and host (lower-cased, without port or user info): pages
     fetched, keyword hits and failed pages, to see which hosts a crawl's

@@ -341,6 +341,11 @@ def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crawl_coverage(_crawl(spark, folder), _stored_urls(spark, folder))
 
 
+def crawl_back_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl and depth: links to pages fetched earlier, at the same depth or never."""
+    return reports.crawl_back_links(_crawl(spark, folder))
+
+
 def host_crawl_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl and host: pages fetched, keyword hits and failures."""
     return reports.host_crawl_budget(_crawl(spark, folder))

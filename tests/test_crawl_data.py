@@ -183,3 +183,20 @@ def test_host_crawl_budget(spark, case):
     got = {(r.crawl_id, r.host): (r.pages, r.hits, r.failed)
            for r in jobs.host_crawl_budget(spark, folder).collect()}
     assert got == {k: tuple(v) for k, v in agg.items()}
+
+
+def test_crawl_back_links(spark, case):
+    folder, _, _, _, _, want, _ = case
+    at = {k: v[0] for k, v in want.items()}
+    agg = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for (c, _), v in want.items():
+        for link in v[4]:
+            a = agg[(c, v[0])]
+            a[0] += 1
+            d = at.get((c, link))
+            a[1] += d is not None and d < v[0]
+            a[2] += d is not None and d == v[0]
+            a[3] += d is None
+    got = {(r.crawl_id, r.depth): (r.links, r.back_links, r.same_depth_links, r.unfetched_links)
+           for r in jobs.crawl_back_links(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in agg.items() if v[0]}
