@@ -22,7 +22,6 @@ distributed.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +133,7 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
     partitions = parse_parallelism(spark)
 
     levels: list[DataFrame] = []
+    level_paths: list[str] = []
     depth = 0
     while max_levels is None or depth < max_levels:
         level_path = storage.committed_attempt(spark, _level_path(work_dir, depth))
@@ -149,8 +149,8 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
                         .distinct()
                     )
                 else:
-                    visited = reduce(DataFrame.unionByName,
-                                     [lv.select("crawl_id", "url") for lv in levels])
+                    visited = spark.read.schema(CRAWL_PAGE).parquet(*level_paths) \
+                        .select("crawl_id", "url")
                     found = frontier.exclude_visited(
                         frontier.next_candidates(levels[-1])
                         .join(active.select("crawl_id"), "crawl_id", "left_semi"),
@@ -164,11 +164,12 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
                 break
             level_path = storage.write_attempt(
                 fetch_level(kept, valid, fetcher, depth, partitions), _level_path(work_dir, depth))
+        level_paths.append(level_path)
         levels.append(spark.read.schema(CRAWL_PAGE).parquet(level_path))
         depth += 1
-    if not levels:
+    if not level_paths:
         return spark.createDataFrame([], CRAWL_PAGE)
-    return reduce(DataFrame.unionByName, levels)
+    return spark.read.schema(CRAWL_PAGE).parquet(*level_paths)
 
 
 def frontier_at(spark: SparkSession, work_dir: str, depth: int) -> DataFrame | None:
