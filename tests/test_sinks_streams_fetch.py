@@ -13,7 +13,7 @@ from arachne.schemas import BENCH_RUNS, FETCHES
 from arachne.sinks import writers
 from arachne.sources import fetch as http
 from arachne.streaming import jobs as streams
-from helpers import fetch_row, fetches_df, runs_df
+from helpers import fetch_row, runs_df
 
 
 def sample_runs(spark):
@@ -95,7 +95,8 @@ def test_snapshot_stream(spark, scratch):
     _write_batches(spark, src, [rows[1:2], rows[:1], rows[2:]], FETCHES)
     streams.run_snapshot_stream(streams.read_stream(spark, f"{src}/*", FETCHES, max_files=1),
                                 f"{scratch}/ckpt", f"{scratch}/snap", f"{scratch}/q", buckets=4)
-    got = {r.url: r.fetch_id for r in streams.read_snapshot(spark, f"{scratch}/snap").collect()}
+    from arachne.plans.snapshot_table import read_snapshot
+    got = {r.url: r.fetch_id for r in read_snapshot(spark, f"{scratch}/snap").collect()}
     assert got == {"http://a.test/x": 2}
 
 
