@@ -70,3 +70,32 @@ def test_text_search_and_page_analysis_gates(spark, scratch):
     assert analysis == {"http://m.test/a": False, "http://m.test/b": True, "http://m.test/c": False}
     errors = {r.url: r.is_error_page for r in jobs.http_error_gate(spark, scratch).collect()}
     assert errors == {"http://m.test/a": False, "http://m.test/b": False, "http://m.test/c": True}
+
+
+def test_response_cases(spark, scratch):
+    from arachne.plans import jobs
+    from helpers import page
+
+    body = page(["/next"], "the spark word")
+    cases = [
+        (1, "http://r.test/ok", 200, None, "text/html; charset=utf-8", body),
+        (2, "http://r.test/xhtml", 200, None, "application/xhtml+xml", body),
+        (3, "http://r.test/upper", 200, None, "TEXT/HTML", body),
+        (4, "http://r.test/none", 200, None, None, body),
+        (5, "http://r.test/busy", 429, None, "text/html", body),
+        (6, "http://r.test/err", None, "ConnectTimeout", None, None),
+    ]
+    rows = [fetch_row(i, u, status=s, error=e, ctype=c, html=h) for i, u, s, e, c, h in cases]
+    fetches_df(spark, rows).write.parquet(f"{scratch}/fetches.parquet")
+    plain = {r.url: (r.keyword_found, len(r.links)) for r in
+             jobs.page_analysis(spark, scratch, "SPARK").collect()}
+    assert plain == {"http://r.test/ok": (True, 1), "http://r.test/xhtml": (False, 0),
+                     "http://r.test/upper": (False, 0), "http://r.test/none": (False, 0),
+                     "http://r.test/busy": (False, 0), "http://r.test/err": (False, 0)}
+    errors = {r.url: (r.keyword_found, len(r.links)) for r in
+              jobs.page_analysis(spark, scratch, "spark", parse_error_pages=True).collect()}
+    assert errors["http://r.test/busy"] == (True, 1) and errors["http://r.test/err"] == (False, 0)
+    gate = {r.url: r.is_html for r in jobs.html_gate(spark, scratch).collect()}
+    assert [u for u, v in sorted(gate.items()) if v] == ["http://r.test/busy", "http://r.test/ok"]
+    failed = {r.url: r.error for r in jobs.failure_capture(spark, scratch).collect()}
+    assert failed == {"http://r.test/err": "ConnectTimeout"}
