@@ -14,9 +14,9 @@ Each step (frontier, level) writes a fresh attempt folder and counts once
 Spark has committed it; nothing written before is ever replaced or removed.
 Only committed steps are read, so a job stopped at any point and started
 again with the same working folder continues after the last committed level
-and ends with the same table as an uninterrupted run. The driver learns only whether a level's
-frontier came out empty; the frontier, the visited set and all pages stay
-distributed.
+and ends with the same table as an uninterrupted run. The driver learns only
+whether a level's frontier came out empty; the frontier, the visited set and
+all pages stay distributed.
 """
 
 from __future__ import annotations
