@@ -113,9 +113,18 @@ def _frontier_path(work_dir: str, depth: int) -> str:
     return f"{work_dir}/frontiers/depth={depth:05d}"
 
 
+def _unfetched(kept: DataFrame, depth: int) -> DataFrame:
+    """Page records for URLs that are reached but not fetched."""
+    return kept.select(
+        "crawl_id", "url", F.lit(depth).cast("int").alias("depth"),
+        F.lit(None).cast("int").alias("status_code"), F.lit(None).cast("string").alias("error"),
+        F.lit(False).alias("keyword_found"), F.array().cast("array<string>").alias("links"),
+    )
+
+
 def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher: Fetcher,
               work_dir: str, salt_buckets: int = 64, cap: bool = True,
-              max_levels: int | None = None) -> DataFrame:
+              max_levels: int | None = None, distances_only: bool = False) -> DataFrame:
     """Run every valid crawl spec; returns the crawl table
     ``crawl_id, url, depth, status_code, error, keyword_found, links``.
 
@@ -123,7 +132,10 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
     folder of an interrupted run resumes it. With ``cap=False`` the
     per-level cap is ignored, which makes ``depth`` the shortest link
     distance. ``max_levels`` stops after that many committed levels (the
-    rest can be resumed later).
+    rest can be resumed later). With ``distances_only`` a crawl's last level
+    is recorded without being fetched (its pages' links would not be
+    followed), so only ``crawl_id``, ``url`` and ``depth`` of those rows are
+    meaningful.
     """
     specs_path = storage.step(spark, f"{work_dir}/specs",
                               lambda: frontier.valid_specs(specs).select(*_SPEC_COLUMNS))
@@ -162,8 +174,16 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
                 storage.step(spark, _frontier_path(work_dir, depth), candidates_at))
             if kept.isEmpty():
                 break
-            level_path = storage.write_attempt(
-                fetch_level(kept, valid, fetcher, depth, partitions), _level_path(work_dir, depth))
+            if distances_only:
+                last = valid.where(F.col("max_depth") == depth + 1).select("crawl_id")
+                more = valid.where(F.col("max_depth") > depth + 1).select("crawl_id")
+                level = _unfetched(kept.join(last, "crawl_id", "left_semi"), depth)
+                inner = kept.join(more, "crawl_id", "left_semi")
+                if not inner.isEmpty():
+                    level = fetch_level(inner, valid, fetcher, depth, partitions).unionByName(level)
+            else:
+                level = fetch_level(kept, valid, fetcher, depth, partitions)
+            level_path = storage.write_attempt(level, _level_path(work_dir, depth))
         level_paths.append(level_path)
         levels.append(spark.read.schema(CRAWL_PAGE).parquet(level_path))
         depth += 1
@@ -181,11 +201,12 @@ def frontier_at(spark: SparkSession, work_dir: str, depth: int) -> DataFrame | N
 
 def crawl_snapshot(spark: SparkSession, specs: DataFrame, starts: DataFrame,
                    fetches: DataFrame, work_dir: str | None = None,
-                   cap: bool = True) -> DataFrame:
+                   cap: bool = True, distances_only: bool = False) -> DataFrame:
     """Run the crawls over the stored web of ``fetches``."""
     work_dir = work_dir or storage.new_work_dir(spark, "crawl")
     fetcher = SnapshotFetcher.materialized(spark, fetches, f"{work_dir}/snapshot_index")
-    return run_crawl(spark, specs, starts, fetcher, work_dir, cap=cap)
+    return run_crawl(spark, specs, starts, fetcher, work_dir, cap=cap,
+                     distances_only=distances_only)
 
 
 def crawl_one(spark: SparkSession, fetcher: Fetcher, start_url: str, keyword: str,

@@ -310,9 +310,10 @@ def keyword_crawl(spark: SparkSession, folder: str, out_dir: str | None = None)
     return crawl
 
 
-def _crawl(spark, folder, cap=True):
+def _crawl(spark, folder, cap=True, distances_only=False):
     specs, starts = _specs_starts(spark, folder)
-    return crawl_snapshot(spark, specs, starts, _fetches(spark, folder), cap=cap)
+    return crawl_snapshot(spark, specs, starts, _fetches(spark, folder), cap=cap,
+                          distances_only=distances_only)
 
 
 def crawl_depth_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +381,7 @@ def capped_frontier(spark: SparkSession, folder: str, out_dir: str | None = None
 def seed_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Shortest link distance from each crawl's start URLs to every URL it
     reaches within its depth, ignoring the cap."""
-    return _crawl(spark, folder, cap=False).select(
+    return _crawl(spark, folder, cap=False, distances_only=True).select(
         "crawl_id", "url", F.col("depth").alias("distance"))
 
 
