@@ -140,3 +140,15 @@ def test_spec_rejections(spark):
     got = {r.crawl_id: r.reason for r in frontier.spec_rejections(specs, starts).collect()}
     assert got == {1: "null_keyword", 2: "negative_max_urls", 3: "negative_max_depth",
                    4: "no_start_url"}
+
+
+def test_distances_mode_records_last_level_unfetched(spark):
+    fetches = graph_fetches(spark, EDGES)
+    specs = specs_df(spark, [(1, "x", 2, 1, False), (2, "x", 3, None, False)])
+    starts = starts_df(spark, [(1, "http://g.test/a"), (2, "http://g.test/a")])
+    rows = crawl_snapshot(spark, specs, starts, fetches, cap=False, distances_only=True).collect()
+    got = {(r.crawl_id, r.url.rsplit("/", 1)[1]): (r.depth, r.status_code) for r in rows}
+    assert {k: v[0] for k, v in got.items()} == {
+        (1, "a"): 0, (1, "b"): 1, (1, "c"): 1, (1, "d"): 1,
+        (2, "a"): 0, (2, "b"): 1, (2, "c"): 1, (2, "d"): 1, (2, "e"): 2}
+    assert got[(1, "b")][1] is None and got[(2, "b")][1] == 200 and got[(2, "e")][1] is None
