@@ -100,6 +100,21 @@ def host_crawl_budget(crawl: DataFrame) -> DataFrame:
     )
 
 
+def crawl_host_spread(crawl: DataFrame) -> DataFrame:
+    """Per crawl and depth: pages fetched, distinct hosts, the pages of the
+    busiest host and its share of the level, to see whether a capped crawl
+    stays on one site."""
+    from arachne.operators.links import url_host
+
+    per_host = crawl.groupBy("crawl_id", "depth", url_host(F.col("url")).alias("host")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_host.groupBy("crawl_id", "depth").agg(
+        F.sum("_n").alias("pages"),
+        F.count(F.lit(1)).alias("hosts"),
+        F.max("_n").alias("top_host_pages"),
+    ).withColumn("top_host_share", F.col("top_host_pages") / F.col("pages"))
+
+
 def cap_pressure(crawl: DataFrame, seeds: DataFrame, specs: DataFrame) -> DataFrame:
     """Per crawl and fetched depth: new candidates (after removing URLs
     fetched at earlier depths), URLs kept, and how many the cap cut.

@@ -352,6 +352,11 @@ def host_crawl_budget(spark: SparkSession, folder: str) -> DataFrame:
     return reports.host_crawl_budget(_crawl(spark, folder))
 
 
+def crawl_host_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl and depth: distinct hosts and the busiest host's share of the level."""
+    return reports.crawl_host_spread(_crawl(spark, folder))
+
+
 def cap_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl and depth: candidates, URLs kept and URLs the cap cut."""
     specs, starts = _specs_starts(spark, folder)

@@ -200,3 +200,16 @@ def test_crawl_back_links(spark, case):
     got = {(r.crawl_id, r.depth): (r.links, r.back_links, r.same_depth_links, r.unfetched_links)
            for r in jobs.crawl_back_links(spark, folder).collect()}
     assert got == {k: tuple(v) for k, v in agg.items() if v[0]}
+
+
+def test_crawl_host_spread(spark, case):
+    folder, _, _, _, _, want, _ = case
+    per = collections.defaultdict(collections.Counter)
+    for (c, url), v in want.items():
+        host = url.split("://", 1)[1].split("/", 1)[0].split("?", 1)[0].split("#", 1)[0]
+        per[(c, v[0])][host.rsplit("@", 1)[-1].split(":", 1)[0].lower()] += 1
+    expected = {k: (sum(h.values()), len(h), max(h.values()), max(h.values()) / sum(h.values()))
+                for k, h in per.items()}
+    got = {(r.crawl_id, r.depth): (r.pages, r.hosts, r.top_host_pages, r.top_host_share)
+           for r in jobs.crawl_host_spread(spark, folder).collect()}
+    assert got == expected
