@@ -115,6 +115,20 @@ def crawl_host_spread(crawl: DataFrame) -> DataFrame:
     ).withColumn("top_host_share", F.col("top_host_pages") / F.col("pages"))
 
 
+def crawl_keyword_yield(crawl: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per crawl and depth: pages, keyword hits, hits per page, and how
+    full the level's cap was (null without a cap), to judge whether deeper
+    levels still pay off."""
+    stats = depth_stats(crawl)
+    cap = F.when(F.coalesce(F.col("max_urls"), F.lit(0)) > 0, F.col("max_urls"))
+    return stats.join(specs.select("crawl_id", "max_urls"), "crawl_id", "left").select(
+        "crawl_id", "depth", "pages_crawled", "keyword_hits",
+        (F.col("keyword_hits") / F.col("pages_crawled")).alias("hit_rate"),
+        cap.alias("max_urls"),
+        (F.col("pages_crawled") / cap).alias("cap_fill"),
+    )
+
+
 def cap_pressure(crawl: DataFrame, seeds: DataFrame, specs: DataFrame) -> DataFrame:
     """Per crawl and fetched depth: new candidates (after removing URLs
     fetched at earlier depths), URLs kept, and how many the cap cut.

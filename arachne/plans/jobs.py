@@ -357,6 +357,12 @@ def crawl_host_spread(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crawl_host_spread(_crawl(spark, folder))
 
 
+def crawl_keyword_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl and depth: hits per fetched page and how full the cap was."""
+    specs = read_table(spark, folder, "crawl_specs")
+    return reports.crawl_keyword_yield(_crawl(spark, folder), frontier.valid_specs(specs))
+
+
 def cap_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl and depth: candidates, URLs kept and URLs the cap cut."""
     specs, starts = _specs_starts(spark, folder)

@@ -213,3 +213,15 @@ def test_crawl_host_spread(spark, case):
     got = {(r.crawl_id, r.depth): (r.pages, r.hosts, r.top_host_pages, r.top_host_share)
            for r in jobs.crawl_host_spread(spark, folder).collect()}
     assert got == expected
+
+
+def test_crawl_keyword_yield(spark, case):
+    folder, _, specs, _, _, want, _ = case
+    caps = {s[0]: (s[3] if s[3] else None) for s in specs}
+    pages = collections.Counter((c, v[0]) for (c, _), v in want.items())
+    hits = collections.Counter((c, v[0]) for (c, _), v in want.items() if v[3])
+    expected = {k: (n, hits[k], hits[k] / n, caps[k[0]], (n / caps[k[0]]) if caps[k[0]] else None)
+                for k, n in pages.items()}
+    got = {(r.crawl_id, r.depth): (r.pages_crawled, r.keyword_hits, r.hit_rate, r.max_urls, r.cap_fill)
+           for r in jobs.crawl_keyword_yield(spark, folder).collect()}
+    assert got == expected
