@@ -129,6 +129,26 @@ def crawl_keyword_yield(crawl: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def crawl_revisit_cost(crawl: DataFrame, seeds: DataFrame) -> DataFrame:
+    """URLs the per-level cap cut at some depth and the crawl fetched at a
+    later one: ``crawl_id, url, cut_depth`` (the first depth it was cut),
+    ``fetched_depth`` and ``delay`` (levels lost to the cap)."""
+    later = (
+        crawl.select("crawl_id", (F.col("depth") + 1).alias("depth"), F.explode("links").alias("url"))
+        .unionByName(seeds.select("crawl_id", F.lit(0).alias("depth"), "url"))
+        .distinct()
+    )
+    fetched = crawl.select("crawl_id", "url", F.col("depth").alias("fetched_depth"))
+    return (
+        later.join(fetched, ["crawl_id", "url"])
+        .where(F.col("fetched_depth") > F.col("depth"))
+        .groupBy("crawl_id", "url", "fetched_depth")
+        .agg(F.min("depth").alias("cut_depth"))
+        .select("crawl_id", "url", "cut_depth", "fetched_depth",
+                (F.col("fetched_depth") - F.col("cut_depth")).alias("delay"))
+    )
+
+
 def cap_pressure(crawl: DataFrame, seeds: DataFrame, specs: DataFrame) -> DataFrame:
     """Per crawl and fetched depth: new candidates (after removing URLs
     fetched at earlier depths), URLs kept, and how many the cap cut.

@@ -363,6 +363,12 @@ def crawl_keyword_yield(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crawl_keyword_yield(_crawl(spark, folder), frontier.valid_specs(specs))
 
 
+def crawl_revisit_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs cut by the cap at one level and fetched at a later one, with the delay."""
+    specs, starts = _specs_starts(spark, folder)
+    return reports.crawl_revisit_cost(_crawl(spark, folder), frontier.seed_frontier(specs, starts))
+
+
 def cap_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl and depth: candidates, URLs kept and URLs the cap cut."""
     specs, starts = _specs_starts(spark, folder)

@@ -225,3 +225,35 @@ def test_crawl_keyword_yield(spark, case):
     got = {(r.crawl_id, r.depth): (r.pages_crawled, r.keyword_hits, r.hit_rate, r.max_urls, r.cap_fill)
            for r in jobs.crawl_keyword_yield(spark, folder).collect()}
     assert got == expected
+
+
+def test_crawl_revisit_cost(spark, case):
+    folder, snap, specs, starts, _, want, _ = case
+    seeds = collections.defaultdict(set)
+    for c, u in starts:
+        if u is not None:
+            seeds[c].add(u)
+    expected = {}
+    for cid, kw, depth, max_urls, per in specs:
+        if kw is None or (max_urls is not None and max_urls < 0) or depth < 0:
+            continue
+        fetched, first_cut = {}, {}
+        cands = set(seeds[cid])
+        for d in range(depth):
+            cands -= set(fetched)
+            if not cands:
+                break
+            kept = sorted(cands)[:max_urls] if max_urls else sorted(cands)
+            for u in cands - set(kept):
+                first_cut.setdefault(u, d)
+            nxt = set()
+            for u in kept:
+                fetched[u] = d
+                nxt.update(want[(cid, u)][4])
+            cands = nxt
+        for u, d in first_cut.items():
+            if u in fetched:
+                expected[(cid, u)] = (d, fetched[u], fetched[u] - d)
+    got = {(r.crawl_id, r.url): (r.cut_depth, r.fetched_depth, r.delay)
+           for r in jobs.crawl_revisit_cost(spark, folder).collect()}
+    assert got == expected
