@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arachne.plans import storage
+
 
 def valid_spec(keyword="keyword", max_urls="max_urls", max_depth="max_depth"):
     """A crawl spec is valid with a keyword, a cap that is null or at least
@@ -119,10 +121,9 @@ def rank_in_order(rows: DataFrame, group, order: str, partitions: int,
     distinct within a group.
     """
     keys = [group] if isinstance(group, str) else list(group)
-    parts = (
+    parts = storage.reliable_checkpoint(
         rows.repartitionByRange(partitions, *keys, order)
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     counts = parts.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(

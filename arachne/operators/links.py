@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arachne.plans import storage
+
 # Authority of an absolute URL (leading white space tolerated).
 _AUTHORITY = r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
 
@@ -140,8 +142,8 @@ def approx_distinct_targets(edges: DataFrame, rsd: float = 0.02,
     ``(src_host, dst_url)`` rows are checkpointed first, so both passes read
     them instead of recomputing the edges.
     """
-    keyed = edges.select(url_host(F.col("src_url")).alias("src_host"), "dst_url") \
-        .checkpoint(eager=True)
+    keyed = storage.reliable_checkpoint(
+        edges.select(url_host(F.col("src_url")).alias("src_host"), "dst_url"))
     approx = keyed.groupBy("src_host").agg(
         F.approx_count_distinct("dst_url", rsd).alias("_estimate")
     )

@@ -65,7 +65,7 @@ def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str,
         name = batch_id if batch_id is not None else uuid.uuid4().hex
         storage.write_attempt(bad.distinct(), f"{quarantine_path}/batch={name}")
     new = latest_fetches(valid.select(*SNAPSHOT_COLUMNS)).withColumn("bucket", url_bucket(buckets))
-    new = new.checkpoint(eager=True)
+    new = storage.reliable_checkpoint(new)
     touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
     if not touched:
         return

@@ -83,3 +83,15 @@ def step(spark: SparkSession, path: str, compute) -> str:
     (a DataFrame) when there is none yet."""
     done = committed_attempt(spark, path)
     return done if done is not None else write_attempt(compute(), path)
+
+
+def reliable_checkpoint(df):
+    """``df`` checkpointed to the shared checkpoint folder, cutting its
+    lineage. A folder named in the session's ``spark.checkpoint.dir`` after
+    the context started is applied to the context first; without one this
+    fails rather than fall back to a local folder."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
