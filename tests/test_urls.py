@@ -78,3 +78,25 @@ def test_normalize_and_scheme():
     assert normalize("HTTP://User@H.test:80/a;b?#f") == "http://User@H.test:80/a"
     assert is_web("https:x") and is_web("HtTp://x") and not is_web("httpx://y")
     assert not is_web(None)
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_PIECES = st.sampled_from(["a", "b", ".", "..", "", "x;p=1", "%41", "ü", "?q=1", "?", "#f", "/"])
+_HREFS = st.lists(_PIECES, max_size=6).map("/".join) | st.sampled_from(
+    ["//o.test/p", "HTTP://H.test/a/../b", "mailto:x@y.test", "http://[::1]/", "http://[bad", ""])
+
+
+@settings(max_examples=300, deadline=None)
+@given(href=_HREFS, base=st.sampled_from([BASE, "https://h.test", "http://h.test/a/b/", RFC_BASE]))
+def test_resolution_properties(href, base):
+    absolute = resolve(base, href)
+    if absolute is None:
+        return
+    assert resolve(base, absolute) == absolute
+    if is_web(absolute):
+        once = normalize(absolute)
+        assert normalize(once) == once
+        assert once.split("://", 1)[0] in ("http", "https")
+        assert "#" not in once
