@@ -1,0 +1,49 @@
+"""Token ids of whole texts with a byte-level BPE vocabulary."""
+
+from __future__ import annotations
+
+import numpy as np
+from tokenizers import Tokenizer
+
+#: Words whose ids a task remembers.
+_REMEMBERED = 1_000_000
+
+
+class WordwiseEncoder:
+    """Encodes texts word by word, remembering the ids of words.
+
+    Byte-level BPE with the usual split pattern never joins a character that
+    isn't white space with a space after it, so a text can be cut there and
+    its words encoded apart. Texts with white space before a space, where the
+    cut could matter, are encoded whole.
+    """
+
+    def __init__(self, vocabulary: str):
+        """``vocabulary``: the contents of a ``tokenizers`` JSON file."""
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._words: dict[str, bytes | None] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        if len(self._words) > _REMEMBERED:
+            self._words.clear()
+        known, split = self._words, [t.split(" ") for t in texts]
+        new = list({w for words in split for w in words[1:]} - known.keys())
+        for word, ids in zip(new, self._encode([" " + w for w in new])):
+            known[word] = ids if word and not word[-1].isspace() else None
+        heads = self._encode([words[0] for words in split])
+        result, whole = [], []
+        for i, (head, words) in enumerate(zip(heads, split)):
+            ids = [known[w] for w in words[1:]]
+            if None in ids or words[0][-1:].isspace() or not words[0] and len(words) > 1:
+                whole.append(i)
+                result.append(b"")
+            else:
+                result.append(b"".join([head, *ids]))
+        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
+            result[i] = ids
+        return result
