@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from arachne.llm.token_ids import WordwiseEncoder
+from pyspark.sql.pandas.types import from_arrow_schema
 
 END_OF_TEXT = 0
 
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: Pieces a task holds to choose from while it fills sequences.
-_POOL = 2048
+_POOL = 1024
 
 #: Texts tokenised together; bounds what a task holds of very long texts.
 _TEXTS = 256
 
-_COLUMNS = ["doc_id", "start", "doc_tokens", "ids", "loss_tokens", "sequence_id", "offset"]
+_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()),
+                     ("loss_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
+
+
+def byte_level_encoding(ranks: str) -> tiktoken.Encoding:
+    """The encoding of a rank file's contents. The mark of a text's end is
+    the first free id, also where a text spells it out, which gives the ids
+    that ``tokenizers`` gives for the same vocabulary."""
+    table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=table,
+                             special_tokens={"<|endoftext|>": len(table)})
 
 
 @dataclass(frozen=True)
@@ -57,14 +71,22 @@ class _Packer:
     def __init__(self, limits: Limits, first_sequence: int):
         self._most = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
         self._pieces: list[tuple] = []
+        self._full: list[tuple] = []
         self._next = first_sequence
 
     def add(self, piece: tuple) -> None:
-        self._pieces.append(piece)
+        """Take in (doc_id, start, doc_tokens, ids, loss_tokens). A piece as
+        long as a sequence is one."""
+        if len(piece[3]) == 4 * self._most[0]:
+            self._full.append((*piece, self._next, 0))
+            self._next += 1
+        else:
+            self._pieces.append(piece)
 
     def sequences(self, keep: int) -> Iterator[tuple]:
         """Rows of filled sequences until at most ``keep`` pieces are left."""
-        pieces = self._pieces
+        yield from self._full
+        self._full, pieces = [], self._pieces
         if len(pieces) <= keep:
             return
         demands = np.array([(len(ids) // 4, 1, loss) for *_, ids, loss in pieces]) / self._most
@@ -79,7 +101,7 @@ class _Packer:
         self._pieces = [p for p, f in zip(pieces, free) if f]
 
 
-def pack(docs: DataFrame, vocabulary: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def pack(docs: DataFrame, ranks: str | None = None, limits: Limits = Limits()) -> DataFrame:
     """Tokenise ``docs`` and pack them into sequences: one row per piece with
     doc_id, start (ids of its document before it), doc_tokens, ids
     (little-endian unsigned 32-bit numbers), loss_tokens, sequence_id and
@@ -87,9 +109,9 @@ def pack(docs: DataFrame, vocabulary: str | None = None, limits: Limits = Limits
 
     ``docs`` has doc_id, text and, for instruction data, an optional string
     column prompt. The ids of a document are those of the prompt, of the text
-    and an end mark 0; all but the prompt's bear loss. ``vocabulary`` is the
-    path of a ``tokenizers`` JSON file, by default byte_bpe_50k.json in the
-    folder named by TOKENIZER_DIR.
+    and an end mark 0; all but the prompt's bear loss. ``ranks`` is the
+    path of a byte-level BPE rank file, by default byte_bpe_50k.tiktoken in
+    the folder named by TOKENIZER_DIR.
 
     A document longer than a sequence may hold is cut into full pieces and a
     rest. Sequences are filled by vector bin packing: a task keeps a pool of
@@ -102,34 +124,36 @@ def pack(docs: DataFrame, vocabulary: str | None = None, limits: Limits = Limits
     Repeated rows and null doc_ids are packed like any others; further
     columns are ignored. Each id lies in exactly one piece.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     width = min(limits.tokens, limits.loss_tokens)
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordwiseEncoder(shared.value)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = byte_level_encoding(shared.value)
         packer = _Packer(limits, TaskContext.get().partitionId() << 40)
 
-        def frame(keep: int) -> pd.DataFrame:
-            return pd.DataFrame(list(packer.sequences(keep)), columns=_COLUMNS).astype({"doc_id": "Int64"})
+        def encode(text: str) -> bytes:
+            return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+
+        def filled(keep: int) -> pa.RecordBatch:
+            columns = list(zip(*packer.sequences(keep))) or [[]] * len(_SCHEMA)
+            return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _SCHEMA)], schema=_SCHEMA)
 
         for batch in batches:
-            for at in range(0, len(batch), _TEXTS):
-                part = batch.iloc[at:at + _TEXTS]
-                prompts = encoder.encode(part["prompt"].tolist())
-                for doc_id, prompt, text in zip(part["doc_id"], prompts, encoder.encode(part["text"].tolist())):
-                    ids = prompt + text + end
+            for at in range(0, batch.num_rows, _TEXTS):
+                for doc_id, prompt, text in zip(*(c.to_pylist() for c in batch.slice(at, _TEXTS).columns)):
+                    prompt = encode(prompt)
+                    ids = prompt + encode(text) + end
                     for i in range(0, len(ids), 4 * width):
                         piece = ids[i:i + 4 * width]
                         quiet = min(max(0, len(prompt) - i), len(piece))
                         packer.add((doc_id, i // 4, len(ids) // 4, piece, (len(piece) - quiet) // 4))
-                yield frame(_POOL)
-        yield frame(0)
+                yield filled(_POOL)
+        yield filled(0)
 
     prompt = F.col("prompt") if "prompt" in docs.columns else F.lit("")
     texts = docs.select("doc_id", F.coalesce(prompt, F.lit("")).alias("prompt"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(run, "doc_id long, start long, doc_tokens long, ids binary, loss_tokens long, "
-                                  "sequence_id long, offset long")
+    return texts.mapInArrow(run, from_arrow_schema(_SCHEMA))

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arachne.llm.exact_duplicates import exact_duplicates, normalised
+from arachne.llm.language_id import identified, learn
 from arachne.llm.near_duplicates import near_duplicates
 from arachne.llm.packing import pack
+from arachne.llm.piece_encoding import with_pieces
+from arachne.llm.quality_rules import judged
 from arachne.llm.sharding import balanced_shards, numbered
 from arachne.llm.tables import stored
 from arachne.sources.tables import read_table
@@ -49,3 +52,22 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return numbered(placed, "shard").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures and whether the quality rules keep it."""
+    return judged(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model fitted to the labels of
+    three quarters of them; held_out marks the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    model = learn(docs.where("not held_out"))
+    return identified(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document and the text decoded from them."""
+    return with_pieces(read_table(spark, folder, "documents"))
