@@ -51,7 +51,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int = 3) ->
     value. It looks up the values within the segment's radius of its own and
     compares whole fingerprints with what it finds. Only values up to its own
     are looked up, since the larger of two segments always finds the smaller.
-    The search is exact for any number of segments; fewer segments mean more
+    The search is exact for any number of segments from 2; fewer segments mean more
     look-ups with fewer chance matches, which pays off for larger corpora
     (3 suits up to some hundred million fingerprints, 2 beyond)."""
     entries, probes = [], []

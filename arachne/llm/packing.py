@@ -6,6 +6,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens
                      ("loss_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoding(ranks: str) -> tiktoken.Encoding:
     """The encoding of a rank file's contents. The mark of a text's end is
     the first free id, also where a text spells it out, which gives the ids

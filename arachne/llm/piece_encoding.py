@@ -7,6 +7,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 MARK = "▁"
 
 #: Marked words whose ids a task remembers, and texts it takes in at once.
-_REMEMBERED, _TEXTS = 400_000, 256
+_REMEMBERED, _TEXTS = 700_000, 256
 
 
 class PieceEncoder:
@@ -125,6 +126,12 @@ class PieceEncoder:
         return b"".join([self._bytes[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """A worker's encoder, which keeps what it remembers between tasks."""
+    return PieceEncoder(model)
+
+
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
@@ -141,7 +148,7 @@ def with_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = _encoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS):
                 part = batch.slice(at, _TEXTS)

@@ -13,9 +13,14 @@ from arachne.llm.packing import pack
 from arachne.llm.piece_encoding import with_pieces
 from arachne.llm.quality_rules import judged
 from arachne.llm.sharding import balanced_shards, numbered
+from arachne.llm.surrogates import pseudonymised
 from arachne.llm.tables import stored
 from arachne.sources.tables import read_table
 
+#: Keys the surrogates of these jobs, so that runs agree. Pass a secret one to
+#: ``pseudonymised`` where surrogates must not be recomputed by others.
+SURROGATE_KEY = "corpus"
+
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy that stays, the number of copies, and the
@@ -71,3 +76,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document and the text decoded from them."""
     return with_pieces(read_table(spark, folder, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with personal data and secrets replaced."""
+    return pseudonymised(read_table(spark, folder, "documents").select("doc_id", "text"), SURROGATE_KEY)
