@@ -50,8 +50,8 @@ class PieceEncoder:
             self._bytes[i] = bytes([value])
         lengths = defaultdict(set)
         for piece in self._score:
-            lengths[piece[-2:]].add(len(piece))
-        #: By their last two characters, the lengths that pieces have.
+            lengths[piece[-3:]].add(len(piece))
+        #: By their last three characters, the lengths that pieces have.
         self._lengths = {end: sorted(found) for end, found in lengths.items()}
         self._follows: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
@@ -89,11 +89,12 @@ class PieceEncoder:
             shared = len(os.path.commonprefix((word, previous)))
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for length in (*lengths.get(word[max(0, end - 2):end], ()), 1):
-                    piece = word[end - length:end] if length <= end else ""
+                for length in (*lengths.get(word[end - 3:end] if end > 3 else word[:end], ()), 2, 1):
+                    start = end - length
+                    piece = word[start:end] if start >= 0 else ""
                     if piece in score or length == 1:
-                        known = follows.get((last[end - length], piece))
-                        if known or known is None and self._may_follow(last[end - length], piece):
+                        known = follows.get((last[start], piece))
+                        if known or known is None and self._may_follow(last[start], piece):
                             last.append(piece)
                             break
             pieces, end = [], len(word)

@@ -25,7 +25,7 @@ WINDOW = 3
 @dataclass(frozen=True)
 class Rule:
     """A text passes if ``least <= 100 * part / whole <= most``. Parts and
-    wholes are measures of ``measured``; a whole of zero passes."""
+    wholes name measures (see ``judged``), or ``one``; a whole of zero passes."""
 
     name: str
     part: str
@@ -70,56 +70,61 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(windows), covered)
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with the measures that rules refer to, all long: n_words,
-    word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words and
-    n_stop_words. Each is computed from the whole text, inside its row."""
-    text = F.coalesce("text", F.lit(""))
+def _measures(text: Column) -> tuple[Column, dict]:
+    """A struct that measures ``text``, and where each measure stands in it."""
     stop_words = sorted({w for line in STOP_WORDS for w in line.split()})
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
-
-    def of_words(words: Column) -> Column:
-        return F.struct(
-            F.size(words).alias("n_words"), F.char_length(F.array_join(words, "")).alias("word_chars"),
-            _repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))).alias("n_stop_words"))
-
-    of_lines = let(lines, lambda kept: F.struct(
-        F.size(kept).alias("n_lines"), (F.size(kept) - F.size(F.array_distinct(kept))).alias("n_dup_lines")))
     words = F.filter(F.split(text, SPACE + "+"), lambda w: w != "")
-    names = ["n_words", "word_chars", "n_repeat_words", "n_stop_words"]
-    docs = without(docs, *names, "n_symbols", "n_lines", "n_dup_lines")
-    return docs.select(
-        "*", let(words, of_words).alias("__words"), of_lines.alias("__lines"),
-        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-    ).select(*[f"`{c}`" for c in docs.columns], "n_symbols",
-             *[F.col(f"__words.{n}").cast("long").alias(n) for n in names],
-             *[F.col(f"__lines.{n}").cast("long").alias(n) for n in ("n_lines", "n_dup_lines")])
-
-
-def broken(rules: Iterable[Rule]) -> Column:
-    """The names of the rules that a measured text breaks, in their order."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
+    parts = {
+        "words": let(words, lambda w: F.struct(
+            F.size(w).alias("n_words"), F.char_length(F.array_join(w, "")).alias("word_chars"),
+            _repeated_words(w).alias("n_repeat_words"),
+            F.size(F.filter(w, lambda x: F.lower(x).isin(stop_words))).alias("n_stop_words"))),
+        "lines": let(lines, lambda kept: F.struct(
+            F.size(kept).alias("n_lines"), (F.size(kept) - F.size(F.array_distinct(kept))).alias("n_dup_lines"))),
+        "marks": F.struct(F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("n_symbols")),
+    }
+    places = {"words": ["n_words", "word_chars", "n_repeat_words", "n_stop_words"],
+              "lines": ["n_lines", "n_dup_lines"], "marks": ["n_symbols"]}
+    return F.struct(*[c.alias(n) for n, c in parts.items()]), places
+
+
+def _broken(rules: Iterable[Rule], measure: dict[str, Column]) -> Column:
+    """The names of the rules that a text breaks, in their order."""
 
     def passes(rule: Rule) -> Column:
-        whole = F.lit(1) if rule.whole == "one" else F.col(rule.whole)
-        share = 100 * F.col(rule.part)
+        whole, share = measure[rule.whole], 100 * measure[rule.part]
         return (whole == 0) | ((share >= rule.least * whole) & (share <= rule.most * whole))
 
     return F.filter(F.array(*[F.when(~passes(r), r.name) for r in rules]), lambda name: name.isNotNull())
 
 
 def judged(docs: DataFrame, base: Iterable[Rule] = BASE, rules: Iterable[Rule] = PROSE) -> DataFrame:
-    """``docs`` with its measures, base_failed, broken_rules and kept.
+    """``docs`` with base_failed, broken_rules, kept and the measures that
+    rules refer to: n_words, word_chars, n_repeat_words (words in windows of
+    three that occur twice), n_stop_words, n_lines (with a word), n_dup_lines
+    (equal to an earlier one) and n_symbols, all of the whole text.
 
     Words are separated by ASCII white space, lines by line feeds; symbols
     are ``# * $ % & | < >``. The tables of rules compile into one projection:
     a document is judged where it is read, without a shuffle, and no user
-    function runs. ``kept`` is false if a base rule or any other is broken.
+    function runs. Measures and verdict are one expression, so that a filter on
+    ``kept`` measures each text once. ``kept`` is false if a base rule or any other is broken.
 
     Null and empty texts have no words and fail the base rules. Columns of
     ``docs`` named like a result are replaced; repeated rows are judged
     alike."""
-    rows = measured(without(docs, "base_failed", "broken_rules", "kept"))
-    return rows.withColumns({
-        "base_failed": F.size(broken(base)) > 0, "broken_rules": broken([*base, *rules]),
-    }).withColumn("kept", F.size("broken_rules") == 0)
+    measures, places = _measures(F.coalesce("text", F.lit("")))
+    base, rules = list(base), list(rules)
+
+    def verdict(found: Column) -> Column:
+        measure = {n: found[part][n].cast("long") for part, names in places.items() for n in names}
+        broken = _broken([*base, *rules], measure | {"one": F.lit(1)})
+        return F.struct(*[c.alias(n) for n, c in measure.items()],
+                        (F.size(_broken(base, measure | {"one": F.lit(1)})) > 0).alias("base_failed"),
+                        broken.alias("broken_rules"), (F.size(broken) == 0).alias("kept"))
+
+    results = [n for names in places.values() for n in names] + ["base_failed", "broken_rules", "kept"]
+    docs = without(docs, *results)
+    return docs.withColumn("__judged", let(measures, verdict)).select(
+        *[f"`{c}`" for c in docs.columns], *[F.col(f"__judged.{n}").alias(n) for n in results])

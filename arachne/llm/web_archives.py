@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from arachne.llm.tables import stored
+
 #: Payloads shorter than this are never stored as revisits.
 LEAST_REVISITED = 100
 
@@ -132,7 +134,8 @@ def converted(records: DataFrame, order: Column) -> DataFrame:
     Of records with equal payloads of at least LEAST_REVISITED bytes, the
     first in ``order`` (a long, distinct within equal payloads) is a response
     and the others revisit it. Records fetched by other protocols than HTTP
-    are of type resource and never revisits."""
+    are of type resource and never revisits. The digests of copied payloads
+    are stored first: where they are few, payloads then move nowhere."""
     moment = F.to_timestamp(F.rpad("date", 14, "0"), "yyyyMMddHHmmss")
     rows = records.withColumns({
         "record_id": _record_id(F.col("archive"), F.col("position")),
@@ -140,9 +143,9 @@ def converted(records: DataFrame, order: Column) -> DataFrame:
         "payload_digest": F.sha2("payload", 256),
         "__order": order,
         "__long": (F.octet_length("payload") >= LEAST_REVISITED) & (F.octet_length("http_header") > 0)})
-    copies = rows.where("__long").groupBy("payload_digest").agg(
+    copies = stored(rows.where("__long").groupBy("payload_digest").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__order").alias("__first"),
-        F.min_by("record_id", "__order").alias("__original")).where("__n > 1").drop("__n")
+        F.min_by("record_id", "__order").alias("__original")).where("__n > 1").drop("__n"), "copied-payloads")
     revisits = F.col("__long") & (F.col("__first") != F.col("__order"))
     return rows.join(copies, "payload_digest", "left").withColumns({
         "record_type": F.when(revisits, "revisit").when(F.octet_length("http_header") > 0, "response").otherwise("resource"),
