@@ -23,10 +23,11 @@ from __future__ import annotations
 
 import html as _html
 import re
+from collections.abc import Iterator
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template)(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    r"<!--.*?(?:-->|(\Z))"
+    r"|<(script|style|template)(?=[\s/>])[^>]*>.*?(?:</\2(?=[\s/>])[^>]*>|(\Z))"
     r"|<[a-zA-Z/!?][^>]*>",
     re.S | re.I,
 )
@@ -45,18 +46,28 @@ def _decode(s: str) -> str:
     return _html.unescape(s) if "&" in s else s
 
 
+def _tokens(markup: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, tag) of everything that is not text; ``tag`` is empty for
+    comments and for elements dropped with their content.
+
+    No tag ends after the last ``>``, so tags are searched for only up to
+    there. Otherwise each ``<`` of a page cut off inside a tag would be
+    followed to the end of the page."""
+    last = markup.rfind(">") + 1
+    for m in _TOKEN.finditer(markup, 0, last):
+        if m.group(1) is not None or m.group(3) is not None:
+            yield m.start(), len(markup), ""
+            return
+        comment = m.group(0).startswith("<!--")
+        yield m.start(), m.end(), "" if comment or m.group(2) else m.group(0)
+    unclosed = markup.find("<!--", last)
+    if unclosed >= 0:
+        yield unclosed, len(markup), ""
+
+
 def visible_text(markup: str | None) -> str | None:
     """Text of ``markup`` as a reader sees it; ``None`` for ``None``."""
-    if markup is None:
-        return None
-    parts = []
-    last = 0
-    for m in _TOKEN.finditer(markup):
-        if m.start() > last:
-            parts.append(markup[last:m.start()])
-        last = m.end()
-    parts.append(markup[last:])
-    return _decode("".join(parts))
+    return text_and_hrefs(markup)[0]
 
 
 def _href_of(tag_body: str) -> str | None:
@@ -80,35 +91,19 @@ def anchor_hrefs(markup: str | None) -> list[str] | None:
     script, style and template content, in document order."""
     if markup is None:
         return None
-    out = []
-    for m in _TOKEN.finditer(markup):
-        if m.group(1) is not None:
-            continue
-        a = _ANCHOR.fullmatch(m.group(0))
-        if a is None:
-            continue
-        href = _href_of(a.group(1))
-        if href is not None:
-            out.append(href)
-    return out
+    anchors = (_ANCHOR.fullmatch(tag) for _, _, tag in _tokens(markup))
+    return [href for a in anchors if a and (href := _href_of(a.group(1))) is not None]
 
 
 def text_and_hrefs(markup: str | None) -> tuple[str | None, list[str] | None]:
     """Both results of one scan: ``(visible_text, anchor_hrefs)``."""
     if markup is None:
         return None, None
-    parts = []
-    hrefs = []
-    last = 0
-    for m in _TOKEN.finditer(markup):
-        if m.start() > last:
-            parts.append(markup[last:m.start()])
-        last = m.end()
-        if m.group(1) is None:
-            a = _ANCHOR.fullmatch(m.group(0))
-            if a is not None:
-                href = _href_of(a.group(1))
-                if href is not None:
-                    hrefs.append(href)
+    parts, hrefs, last = [], [], 0
+    for start, end, tag in _tokens(markup):
+        parts.append(markup[last:start])
+        last = end
+        if (a := _ANCHOR.fullmatch(tag)) and (href := _href_of(a.group(1))) is not None:
+            hrefs.append(href)
     parts.append(markup[last:])
     return _decode("".join(parts)), hrefs

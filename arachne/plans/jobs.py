@@ -619,10 +619,9 @@ def fetch_status_stream(spark: SparkSession, folder: str, out_dir: str | None =
     """Hourly fetch and failure counts per host, maintained by a streaming
     query over the fetch log; returns the final counts."""
     from arachne.streaming import jobs as streams
-    from arachne.schemas import FETCHES
 
     out = _out(spark, out_dir, "fetch-status")
-    stream = streams.read_stream(spark, folder, FETCHES, pattern="fetches.parquet")
+    stream = streams.read_table_stream(spark, folder, "fetches")
     streams.run_fetch_status_stream(stream, f"{out}/checkpoint", f"{out}/counts")
     return streams.read_fetch_status(spark, f"{out}/counts")
 
@@ -631,10 +630,9 @@ def snapshot_stream(spark: SparkSession, folder: str, out_dir: str | None = None
     """The snapshot table kept current by a streaming query over the fetch
     log; returns the final table."""
     from arachne.streaming import jobs as streams
-    from arachne.schemas import FETCHES
 
     out = _out(spark, out_dir, "snapshot-stream")
-    stream = streams.read_stream(spark, folder, FETCHES, pattern="fetches.parquet")
+    stream = streams.read_table_stream(spark, folder, "fetches")
     streams.run_snapshot_stream(stream, f"{out}/checkpoint", f"{out}/snapshot", f"{out}/quarantine")
     return read_snapshot(spark, f"{out}/snapshot")
 
@@ -643,9 +641,8 @@ def run_stream_scaling(spark: SparkSession, folder: str, out_dir: str | None = N
     """The scaling report maintained by a streaming query over the run
     history; returns the report after the last micro-batch."""
     from arachne.streaming import jobs as streams
-    from arachne.schemas import BENCH_RUNS
 
     out = _out(spark, out_dir, "run-stream")
-    stream = streams.read_stream(spark, folder, BENCH_RUNS, pattern="bench_runs.parquet")
+    stream = streams.read_table_stream(spark, folder, "bench_runs")
     streams.run_scaling_stream(stream, f"{out}/checkpoint", f"{out}/out")
     return streams.read_scaling_stream(spark, f"{out}/out")

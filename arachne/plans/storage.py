@@ -41,6 +41,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True once a Spark write to ``path`` has committed (``_SUCCESS``)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
