@@ -9,6 +9,7 @@ session's checkpoint root) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from datetime import datetime, timezone
 
@@ -299,14 +300,15 @@ def keyword_crawl(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Run every requested crawl over the stored web.
 
     Writes the crawl table (committed level by level), the rejected specs,
-    per-depth statistics and per-crawl totals under ``out_dir``."""
+    per-depth statistics and per-crawl totals under ``out_dir``. Called again
+    with the same folder, it finishes a crawl that was cut off and repeats
+    nothing that is complete."""
     specs, starts = _specs_starts(spark, folder)
     out = _out(spark, out_dir, "keyword-crawl")
     crawl = crawl_snapshot(spark, specs, starts, _fetches(spark, folder), f"{out}/work")
-    frontier.spec_rejections(specs, starts).write.parquet(f"{out}/rejected")
-    reports.depth_stats(crawl).write.parquet(f"{out}/depth_stats")
-    reports.crawl_totals(crawl, frontier.valid_specs(specs)).write \
-        .parquet(f"{out}/totals")
+    storage.step(spark, f"{out}/rejected", lambda: frontier.spec_rejections(specs, starts))
+    storage.step(spark, f"{out}/depth_stats", lambda: reports.depth_stats(crawl))
+    storage.step(spark, f"{out}/totals", lambda: reports.crawl_totals(crawl, frontier.valid_specs(specs)))
     return crawl
 
 
@@ -425,22 +427,28 @@ def crawl_entry(spark: SparkSession, folder: str,
                 run_start: datetime | None = None) -> DataFrame:
     """Crawl from one start URL over the stored web and report pages and
     hits per depth. Results, log rows and depth statistics are filed under
-    the run's start time in ``out_dir``."""
+    the run's start time in ``out_dir``.
+
+    Each run works in a folder of its own, named by its start time and all
+    that it was asked for. So a run that was cut off is resumed when it is
+    asked for again, and never taken for another."""
     started = time.perf_counter()
     out = _out(spark, out_dir, "crawl-entry")
-    fetcher = SnapshotFetcher.materialized(spark, _fetches(spark, folder), f"{out}/snapshot_index")
-    crawl = crawl_one(spark, fetcher, start_url, keyword, max_depth, max_urls,
-                      parse_error_pages, work_dir=f"{out}/work")
     run_ts = writers.run_timestamp(run_start or datetime.now(timezone.utc))
+    asked = repr((folder, start_url, keyword, max_depth, max_urls, parse_error_pages))
+    run = f"run_ts={run_ts}/crawl={hashlib.sha256(asked.encode()).hexdigest()[:16]}"
+    fetcher = SnapshotFetcher.materialized(spark, _fetches(spark, folder), f"{out}/work/{run}/snapshot_index")
+    crawl = crawl_one(spark, fetcher, start_url, keyword, max_depth, max_urls,
+                      parse_error_pages, work_dir=f"{out}/work/{run}")
     writers.write_run_partition(reports.crawl_results(crawl).drop("crawl_id"), f"{out}/results", run_ts)
     writers.write_run_partition(reports.crawl_log(crawl).drop("crawl_id"), f"{out}/log", run_ts)
     stats = reports.depth_stats(crawl).drop("crawl_id")
     writers.write_run_partition(stats, f"{out}/depth_stats", run_ts)
-    lines = reports.crawl_log_lines(reports.crawl_log(crawl), time.perf_counter() - started,
-                                    parse_parallelism(spark))
-    writers.write_text_lines(lines, f"{out}/log_text/run_ts={run_ts}", ("line_no",))
-    return spark.read.parquet(f"{out}/depth_stats").where(F.col("run_ts") == run_ts) \
-        .select("depth", "pages_crawled", "keyword_hits")
+    if not storage.is_committed(spark, f"{out}/log_text/{run}"):
+        lines = reports.crawl_log_lines(reports.crawl_log(crawl), time.perf_counter() - started,
+                                        parse_parallelism(spark))
+        writers.write_text_lines(lines, f"{out}/log_text/{run}", ("line_no",))
+    return stats.select("depth", "pages_crawled", "keyword_hits")
 
 
 def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,10 @@ def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str,
                     batch_id: str | None = None) -> None:
     """Validate a batch of fetch rows, quarantine malformed rows with a
     reason, drop repeated deliveries and merge the rest into the snapshot
-    table at ``table_path``."""
+    table at ``table_path``. A table keeps the number of buckets it began
+    with, which its versions' names state; another number is refused."""
+    if any(not name.endswith(f"-of{buckets}") for name in _versions(spark, table_path)):
+        raise ValueError(f"the snapshot table at {table_path} was not made with {buckets} buckets")
     valid, bad = split_malformed(batch)
     if quarantine_path is not None:
         name = batch_id if batch_id is not None else uuid.uuid4().hex
@@ -75,7 +78,7 @@ def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str,
     if old:
         stored = _read_buckets(spark, old).withColumn("bucket", url_bucket(buckets))
         merged = latest_fetches(stored.unionByName(new))
-    version = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-of{buckets}"
     merged.write.partitionBy("bucket").parquet(f"{table_path}/{version}")
 
 
