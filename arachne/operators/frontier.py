@@ -78,6 +78,16 @@ def next_candidates(level: DataFrame) -> DataFrame:
     return level.select("crawl_id", F.explode("links").alias("url")).distinct()
 
 
+def _with_caps(candidates: DataFrame, caps: DataFrame, salt_buckets: int) -> DataFrame:
+    """Candidates with their crawl's ``max_urls`` and a ``_salt``. Caps are
+    repeated for every salt and joined on both, so a join that shuffles
+    spreads a large crawl too, and the windows after it keep that spread."""
+    salted = candidates.withColumn("_salt", F.pmod(F.xxhash64("url"), F.lit(salt_buckets)))
+    repeated = caps.select("crawl_id", "max_urls", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))).alias("_salt"))
+    return salted.join(repeated, ["crawl_id", "_salt"])
+
+
 def cap_frontier(candidates: DataFrame, caps: DataFrame, salt_buckets: int = 64) -> DataFrame:
     """Keep, per crawl, the first ``max_urls`` candidate URLs in binary
     string order; a null or 0 cap keeps all.
@@ -92,9 +102,7 @@ def cap_frontier(candidates: DataFrame, caps: DataFrame, salt_buckets: int = 64)
     window too, so a large uncapped crawl is never gathered in one task.
     """
     capped = F.coalesce(F.col("max_urls"), F.lit(0)) > 0
-    salted = candidates.join(caps.select("crawl_id", "max_urls"), "crawl_id").withColumn(
-        "_salt", F.pmod(F.xxhash64("url"), F.lit(salt_buckets))
-    )
+    salted = _with_caps(candidates, caps, salt_buckets)
     local = salted.withColumn(
         "_r", F.row_number().over(Window.partitionBy("crawl_id", "_salt").orderBy("url"))
     ).where(~capped | (F.col("_r") <= F.col("max_urls")))
@@ -107,6 +115,32 @@ def cap_frontier(candidates: DataFrame, caps: DataFrame, salt_buckets: int = 64)
     ).drop("_salt", "_r", "_rank", "max_urls")
 
 
+def url_host(url):
+    """The lower-cased host part of a URL column, '' without ``://``."""
+    return F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1))
+
+
+def share_frontier(candidates: DataFrame, caps: DataFrame, salt_buckets: int = 64) -> DataFrame:
+    """Like :func:`cap_frontier`, but hosts take turns: first every host's
+    first URL, then every host's second, and so on, each turn in URL order.
+
+    Each step ranks within salted buckets first and keeps only what can
+    still be among the first ``max_urls``, so neither a large host nor a
+    large crawl is ranked whole in one task."""
+    capped = F.coalesce(F.col("max_urls"), F.lit(0)) > 0
+    rows = _with_caps(candidates, caps, salt_buckets).withColumn("_host", url_host("url"))
+
+    def first(rows, keys, *order):
+        ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return ranked.where(F.col("_rank") <= F.col("max_urls"))
+
+    turns = first(rows.where(capped), ["crawl_id", "_salt", "_host"], "url")
+    turns = first(turns, ["crawl_id", "_host"], "url").withColumn("_turn", F.col("_rank"))
+    kept = first(first(turns, ["crawl_id", "_salt"], "_turn", "url"), ["crawl_id"], "_turn", "url")
+    return kept.select(*candidates.columns, F.col("_rank").cast("int").alias("rank")).unionByName(
+        rows.where(~capped).select(*candidates.columns, F.lit(None).cast("int").alias("rank")))
+
+
 def rank_in_order(rows: DataFrame, group, order: str, partitions: int,
                   name: str = "rank") -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order`` within

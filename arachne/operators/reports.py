@@ -401,3 +401,49 @@ def crawl_log_lines(log: DataFrame, elapsed_s: float | None, partitions: int = 8
                  F.col("hits").cast("string")).alias("line"),
     )
     return headers.unionByName(pages).unionByName(footer)
+
+
+def run_page_overlap(run_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """How far each logged run crawled the same pages as the first logged
+    run of its workload: shared pages, their share of the pages of either
+    run, and shared pages that only one of the two found the keyword on.
+    ``runs`` must hold one row per run.
+
+    Runs meet their base run on the page's URL, so a workload with a long
+    history is spread over tasks."""
+    pages = run_pages.groupBy("run_id", "url").agg(F.max("keyword_found").alias("hit"))
+    logged = pages.groupBy("run_id").agg(F.count(F.lit(1)).alias("pages")).join(
+        runs.select("run_id", "workload", "started_ts"), "run_id")
+    first = F.min_by(F.struct("run_id", "pages"), F.struct("started_ts", "run_id"))
+    based = logged.join(logged.groupBy("workload").agg(first.alias("base")), "workload").select(
+        "run_id", "workload", "pages", F.col("base.run_id").alias("base_run_id"),
+        F.col("base.pages").alias("base_pages"))
+    base_pages = pages.join(based.select(F.col("base_run_id").alias("run_id")).distinct(), "run_id").select(
+        F.col("run_id").alias("base_run_id"), "url", F.col("hit").alias("base_hit"))
+    shared = (
+        pages.join(based.select("run_id", "base_run_id"), "run_id")
+        .join(base_pages, ["base_run_id", "url"])
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("common"),
+             F.count_if(F.col("hit") != F.col("base_hit")).alias("changed_hits"))
+    )
+    common = F.coalesce("common", F.lit(0))
+    return based.join(shared, "run_id", "left").select(
+        "run_id", "workload", "base_run_id", "pages", common.alias("common"),
+        (common / (F.col("pages") + F.col("base_pages") - common)).alias("overlap"),
+        F.coalesce("changed_hits", F.lit(0)).alias("changed_hits"),
+    )
+
+
+def crawl_parents(crawl: DataFrame) -> DataFrame:
+    """Crawled pages with ``parent``: of the pages the crawl fetched one
+    depth earlier that link to the page, the first in URL order (null for
+    start URLs)."""
+    linked = (
+        crawl.select("crawl_id", F.col("url").alias("parent"), (F.col("depth") + 1).alias("depth"),
+                     F.explode(F.array_distinct("links")).alias("url"))
+        .groupBy("crawl_id", "depth", "url").agg(F.min("parent").alias("parent"))
+    )
+    return crawl.select("crawl_id", "url", "depth", "keyword_found").join(
+        linked, ["crawl_id", "depth", "url"], "left"
+    ).select("crawl_id", "url", "depth", "keyword_found", "parent")

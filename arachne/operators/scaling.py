@@ -233,3 +233,22 @@ def run_validation(runs: DataFrame) -> DataFrame:
         once.join(repeats, [*CONFIG, "run"], "left")
         .select("run_id", F.explode(reasons).alias("reason"))
     )
+
+
+def amdahl_fit(report: DataFrame) -> DataFrame:
+    """Amdahl's law fitted to each series with two or more core counts: the
+    serial and parallel seconds ``a`` and ``b`` of the least-squares line
+    ``avg_time = a + b / cores``, the serial share of the time on one core,
+    and how much of the spread the line explains (null for equal times)."""
+    inverse = F.lit(1.0) / F.col("cores")
+    fit = report.where("cores >= 1").groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("configs"),
+        F.regr_intercept("avg_time", inverse).alias("serial_s"),
+        F.regr_slope("avg_time", inverse).alias("parallel_s"),
+        F.when(F.min("avg_time") < F.max("avg_time"), F.regr_r2("avg_time", inverse)).alias("r_squared"),
+    )
+    return fit.where("configs >= 2").select(
+        *SERIES, "configs", "serial_s", "parallel_s",
+        F.try_divide("serial_s", F.col("serial_s") + F.col("parallel_s")).alias("serial_fraction"),
+        "r_squared",
+    )

@@ -246,3 +246,48 @@ def url_fetch_history(fetches: DataFrame) -> DataFrame:
         "ok_fetches", "changes",
     )
 
+
+def rate_limit_episodes(fetches: DataFrame, seconds_before: int = 60) -> DataFrame:
+    """Runs of consecutive 429 responses of a host: the first and last, how
+    many, when the host answered otherwise again, and how many fetches the
+    host had in the ``seconds_before`` before the first.
+
+    A busy host is never ordered in one task: responses are ordered within
+    (host, hour), and an hour's first and last responses carry an episode
+    over to the next. Fetches shortly before a full hour also count in the
+    hour after it."""
+    reach = seconds_before * 1_000_000
+    micros = F.unix_micros("fetched_ts")
+    hour = lambda at: F.floor(at / F.lit(_MICROS_PER_HOUR))
+    rows = fetches.select("fetch_id", F.lower("host").alias("host"), "fetched_ts", "status_code").distinct().select(
+        "*", micros.alias("_at"), F.explode(F.sequence(hour(micros), hour(micros + reach))).alias("_hour"))
+    shortly = Window.partitionBy("host", "_hour").orderBy("_at").rangeBetween(-reach, -1)
+    responses = rows.withColumn("fetches_before", F.count(F.lit(1)).over(shortly)).where(
+        (F.col("_hour") == hour(F.col("_at"))) & F.col("status_code").isNotNull())
+
+    response = F.struct("fetched_ts", "fetch_id", "fetches_before", (F.col("status_code") == 429).alias("refused"))
+    order = Window.partitionBy("host", "_hour").orderBy("fetched_ts", "fetch_id")
+    rows = responses.select("host", "_hour", "fetched_ts", "fetch_id", response.alias("r")).select(
+        "*", F.lag("r").over(order).alias("before"), F.lead("r").over(order).alias("after"))
+    starts = F.col("r.refused") & ~F.col("before.refused")
+    rows = rows.withColumn("start", F.last(F.when(starts, F.col("r")), ignorenulls=True).over(order))
+
+    hours = Window.partitionBy("host").orderBy("_hour")
+    ends = rows.groupBy("host", "_hour").agg(
+        F.min("r").alias("first"), F.max("r").alias("last"), F.max("start").alias("last_start"))
+    fresh = F.col("first.refused") & ~F.coalesce(F.lag("last.refused").over(hours), F.lit(False))
+    ends = ends.withColumn("opening", F.when(fresh, F.col("first"))).select(
+        "host", "_hour", F.lead("first").over(hours).alias("next_first"),
+        F.coalesce("opening", F.last(F.coalesce("last_start", "opening"), ignorenulls=True).over(
+            hours.rowsBetween(Window.unboundedPreceding, -1))).alias("carried"))
+
+    following = F.coalesce("after", "next_first")
+    return (
+        rows.where("r.refused").join(ends, ["host", "_hour"])
+        .select("host", "fetched_ts", F.coalesce("start", "carried").alias("episode"), following.alias("next"))
+        .groupBy("host", "episode")
+        .agg(F.max("fetched_ts").alias("last_ts"), F.count(F.lit(1)).alias("refused"),
+             F.max(F.when(~F.col("next.refused"), F.col("next.fetched_ts"))).alias("recovered_ts"))
+        .select("host", F.col("episode.fetch_id").alias("first_fetch_id"), F.col("episode.fetched_ts").alias("first_ts"),
+                "last_ts", "refused", "recovered_ts", F.col("episode.fetches_before").alias("fetches_before"))
+    )

@@ -73,6 +73,16 @@ class SnapshotFetcher:
         )
 
 
+def recorded(fetcher: Fetcher, work_dir: str) -> Fetcher:
+    """``fetcher`` with its responses written under ``work_dir`` and read
+    back. A live page may answer differently when asked again, so a lost
+    executor must not cause stored URLs to be fetched anew."""
+    def fetch(urls: DataFrame) -> DataFrame:
+        return urls.sparkSession.read.parquet(storage.write_attempt(fetcher(urls), f"{work_dir}/responses"))
+
+    return fetch
+
+
 def parse_parallelism(spark: SparkSession) -> int:
     """Partitions for the Python parsing stage.
 
@@ -124,7 +134,8 @@ def _unfetched(kept: DataFrame, depth: int) -> DataFrame:
 
 def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher: Fetcher,
               work_dir: str, salt_buckets: int = 64, cap: bool = True,
-              max_levels: int | None = None, distances_only: bool = False) -> DataFrame:
+              max_levels: int | None = None, distances_only: bool = False,
+              choose=frontier.cap_frontier) -> DataFrame:
     """Run every valid crawl spec; returns the crawl table
     ``crawl_id, url, depth, status_code, error, keyword_found, links``.
 
@@ -135,7 +146,7 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
     rest can be resumed later). With ``distances_only`` a crawl's last level
     is recorded without being fetched (its pages' links would not be
     followed), so only ``crawl_id``, ``url`` and ``depth`` of those rows are
-    meaningful.
+    meaningful. ``choose`` applies the cap to a level's candidates.
     """
     specs_path = storage.step(spark, f"{work_dir}/specs",
                               lambda: frontier.valid_specs(specs).select(*_SPEC_COLUMNS))
@@ -168,7 +179,7 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
                         .join(active.select("crawl_id"), "crawl_id", "left_semi"),
                         visited,
                     )
-                return frontier.cap_frontier(found, active, salt_buckets)
+                return choose(found, active, salt_buckets)
 
             kept = spark.read.parquet(
                 storage.step(spark, _frontier_path(work_dir, depth), candidates_at))
@@ -201,12 +212,13 @@ def frontier_at(spark: SparkSession, work_dir: str, depth: int) -> DataFrame | N
 
 def crawl_snapshot(spark: SparkSession, specs: DataFrame, starts: DataFrame,
                    fetches: DataFrame, work_dir: str | None = None,
-                   cap: bool = True, distances_only: bool = False) -> DataFrame:
+                   cap: bool = True, distances_only: bool = False,
+                   choose=frontier.cap_frontier) -> DataFrame:
     """Run the crawls over the stored web of ``fetches``."""
     work_dir = work_dir or storage.new_work_dir(spark, "crawl")
     fetcher = SnapshotFetcher.materialized(spark, fetches, f"{work_dir}/snapshot_index")
     return run_crawl(spark, specs, starts, fetcher, work_dir, cap=cap,
-                     distances_only=distances_only)
+                     distances_only=distances_only, choose=choose)
 
 
 def crawl_one(spark: SparkSession, fetcher: Fetcher, start_url: str, keyword: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import time
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from arachne.plans.crawl import (
     crawl_snapshot,
     frontier_at,
     parse_parallelism,
+    recorded,
     run_crawl,
 )
 from arachne.plans.snapshot_table import read_snapshot, upsert_snapshot
@@ -105,6 +107,33 @@ def failure_capture(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rate_limit_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When hosts answered 'too many requests', for how long, and how many
+    fetches came in the minute before."""
+    return snapshot.rate_limit_episodes(_fetches(spark, folder))
+
+
+def page_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each parsed version of a page against the version before it: whether
+    the text changed, and links that came and went.
+
+    Scanned versions are stored, then ranked per URL without gathering a
+    URL's versions in one task, and each meets its predecessor by rank."""
+    fetches = snapshot.dedupe_fetches(_fetches(spark, folder).select(*_RESPONSE_COLUMNS), parse_parallelism(spark))
+    usable = content.parsed(*map(F.col, ("status_code", "error", "content_type", "html")))
+    scanned = content.scan_responses(fetches.where(usable)).select(
+        "url", "fetch_id", F.struct("fetched_ts", "fetch_id").alias("version"),
+        F.sha2("_text", 256).alias("text"), F.array_sort(F.array_distinct("_links")).alias("links"))
+    path = storage.write_attempt(scanned, storage.new_work_dir(spark, "page-versions"))
+    now = frontier.rank_in_order(spark.read.parquet(path), "url", "version", parse_parallelism(spark))
+    before = now.select("url", (F.col("rank") + 1).alias("rank"), F.col("fetch_id").alias("prev_fetch_id"),
+                        F.col("text").alias("old_text"), F.col("links").alias("old_links"))
+    return now.join(before, ["url", "rank"]).select(
+        "fetch_id", "url", "prev_fetch_id", (F.col("text") != F.col("old_text")).alias("text_changed"),
+        F.array_except("links", "old_links").alias("links_added"),
+        F.array_except("old_links", "links").alias("links_removed"))
+
+
 def page_analysis(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD,
                   parse_error_pages: bool = False) -> DataFrame:
     """One page record per snapshot URL: status, failure, keyword hit and
@@ -379,6 +408,38 @@ def cap_pressure(spark: SparkSession, folder: str) -> DataFrame:
                                 frontier.valid_specs(specs))
 
 
+def host_balanced_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every requested crawl with its per-level cap shared among hosts in
+    turns, so that hosts early in URL order don't use it up."""
+    specs, starts = _specs_starts(spark, folder)
+    return crawl_snapshot(spark, specs, starts, _fetches(spark, folder), choose=frontier.share_frontier)
+
+
+def live_crawl(spark: SparkSession, folder: str, fetcher=None, work_dir: str | None = None) -> DataFrame:
+    """Run every requested crawl over live HTTP, with up to ten requests in
+    flight per task, or with another ``fetcher``."""
+    specs, starts = _specs_starts(spark, folder)
+    work = work_dir or storage.new_work_dir(spark, "live-crawl")
+    return run_crawl(spark, specs, starts, recorded(fetcher or http.http_fetcher(max_concurrent=10), work), work)
+
+
+def crawl_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """How each crawl reached each page: the page that led to it and the
+    chain of links from a start URL. Paths grow level by level, each level
+    stored before the next uses it."""
+    work = storage.new_work_dir(spark, "crawl-paths")
+    pages = spark.read.parquet(storage.write_attempt(
+        reports.crawl_parents(_crawl(spark, folder)), f"{work}/parents"))
+    start = F.array("url").alias("path")
+    done = [storage.write_attempt(pages.where("depth = 0").select("*", start), f"{work}/level-0")]
+    for depth in range(1, (pages.agg(F.max("depth")).first()[0] or 0) + 1):
+        above = spark.read.parquet(done[-1]).select("crawl_id", F.col("url").alias("parent"), F.col("path").alias("above"))
+        level = pages.where(F.col("depth") == depth).join(above, ["crawl_id", "parent"]).select(
+            *pages.columns, F.concat("above", F.array("url")).alias("path"))
+        done.append(storage.write_attempt(level, f"{work}/level-{depth}"))
+    return reduce(DataFrame.unionByName, map(spark.read.parquet, done))
+
+
 def capped_frontier(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Depth-1 frontier of each crawl with at least two levels, after
     de-duplication, removal of depth-0 URLs and the cap, with each URL's
@@ -475,6 +536,11 @@ def _pages(spark, folder):
     return read_table(spark, folder, "run_pages")
 
 
+def run_page_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the logged runs of a workload crawled the same pages."""
+    return reports.run_page_overlap(_pages(spark, folder), scaling.dedupe_runs(_runs(spark, folder)))
+
+
 def status_labels(spark: SparkSession, folder: str) -> DataFrame:
     """OK/FAIL/ERR label and rendered log line of every page-log entry."""
     return reports.status_labels(_pages(spark, folder))
@@ -579,6 +645,11 @@ def scaling_trend(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.scaling_trend(scaling.scaling_report(_runs(spark, folder)))
 
 
+def amdahl_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Amdahl's law fitted to each series: serial and parallel seconds."""
+    return scaling.amdahl_fit(scaling.speedup_report(_runs(spark, folder)))
+
+
 def compare_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Synchronous over asynchronous mean time at equal core counts."""
     return scaling.compare_modes(scaling.scaling_report(_runs(spark, folder)))

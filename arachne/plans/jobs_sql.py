@@ -229,6 +229,49 @@ UNION ALL SELECT run_id, 'bad_run' FROM r WHERE run < 1
 UNION ALL SELECT run_id, 'repeated_run' FROM r JOIN rep USING (workload, mode, cores, run)
 UNION ALL SELECT run_id, 'null_hits' FROM r WHERE total_hits IS NULL"""
 
+AMDAHL_FIT_SQL = "WITH " + _STATS + """
+SELECT workload, mode, count(*) AS configs,
+       regr_intercept(avg_time, 1.0 / cores) AS serial_s,
+       regr_slope(avg_time, 1.0 / cores) AS parallel_s,
+       serial_s / nullif(serial_s + parallel_s, 0) AS serial_fraction,
+       CASE WHEN min(avg_time) < max(avg_time) THEN corr(avg_time, 1.0 / cores) ^ 2 END AS r_squared
+FROM stats WHERE cores >= 1 GROUP BY ALL HAVING count(*) >= 2"""
+
+RUN_PAGE_OVERLAP_SQL = """
+WITH logged AS (
+  SELECT run_id, url, bool_or(keyword_found) AS hit FROM run_pages GROUP BY ALL
+),
+based AS (
+  SELECT run_id, workload,
+         first(run_id) OVER (PARTITION BY workload ORDER BY started_ts, run_id) AS base_run_id
+  FROM (SELECT DISTINCT * FROM bench_runs) WHERE run_id IN (SELECT run_id FROM run_pages)
+),
+counts AS (SELECT run_id, count(*) AS n FROM logged GROUP BY ALL)
+SELECT run_id, workload, base_run_id, count(*) AS pages, count(b.url) AS common,
+       count(b.url) / (count(*) + any_value(n) - count(b.url)) AS overlap,
+       count(*) FILTER (l.hit <> b.hit) AS changed_hits
+FROM based JOIN logged l USING (run_id)
+JOIN counts ON counts.run_id = base_run_id
+LEFT JOIN logged b ON b.run_id = base_run_id AND b.url = l.url
+GROUP BY based.run_id, workload, base_run_id"""
+
+RATE_LIMIT_EPISODES_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, lower(host) AS host, fetched_ts, status_code FROM fetches),
+r AS (
+  SELECT *, lead(fetched_ts) OVER w AS next_ts,
+         row_number() OVER w - row_number() OVER (PARTITION BY host, status_code = 429 ORDER BY fetched_ts, fetch_id) AS island
+  FROM f WHERE status_code IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY fetched_ts, fetch_id)
+),
+e AS (
+  SELECT host, arg_min(fetch_id, (fetched_ts, fetch_id)) AS first_fetch_id, min(fetched_ts) AS first_ts,
+         max(fetched_ts) AS last_ts, count(*) AS refused,
+         arg_max_null(next_ts, (fetched_ts, fetch_id)) AS recovered_ts
+  FROM r WHERE status_code = 429 GROUP BY host, island
+)
+SELECT *, (SELECT count(*) FROM f WHERE f.host = e.host AND f.fetched_ts < e.first_ts
+           AND f.fetched_ts >= e.first_ts - INTERVAL 60 SECONDS) AS fetches_before
+FROM e"""
+
 ORACLE_SQL: dict[str, str] = {
     "fetch_dedupe": FETCH_DEDUPE_SQL,
     "fetch_snapshot": FETCH_SNAPSHOT_SQL,
@@ -258,4 +301,7 @@ ORACLE_SQL: dict[str, str] = {
     "compare_modes": COMPARE_MODES_SQL,
     "crawl_throughput": CRAWL_THROUGHPUT_SQL,
     "run_validation": RUN_VALIDATION_SQL,
+    "amdahl_fit": AMDAHL_FIT_SQL,
+    "run_page_overlap": RUN_PAGE_OVERLAP_SQL,
+    "rate_limit_episodes": RATE_LIMIT_EPISODES_SQL,
 }
