@@ -1,6 +1,8 @@
 """Crawl paths, the shared cap, page versions and live crawls over small
 invented webs."""
 
+from pyspark.sql import functions as F
+
 from arachne.operators import frontier
 from arachne.plans import jobs
 from helpers import fetch_row, fetches_df, graph_fetches, page, runs_df, specs_df, starts_df
@@ -68,3 +70,18 @@ def test_live_crawl_records_what_it_fetched(spark, tmp_path):
     crawl = jobs.live_crawl(spark, folder, lambda urls: urls.join(web, "url"), f"{tmp_path}/work")
     assert sorted((r.url[-1], r.depth) for r in crawl.collect()) == [("a", 0), ("b", 1)]
     assert spark.read.parquet(f"{tmp_path}/work/responses/*").count() == 2
+
+
+def test_cap_spreads_one_large_crawl_without_broadcasts(spark):
+    found = spark.range(20_000).select(F.lit(1).alias("crawl_id"), F.concat(F.lit("http://h.test/"), "id").alias("url"))
+    caps = spark.createDataFrame([(1, 0)], "crawl_id int, max_urls int")
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in off}
+    try:
+        for k, v in off.items():
+            spark.conf.set(k, v)
+        tasks = frontier.cap_frontier(found, caps).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(r["count"] for r in tasks) < 10_000
