@@ -448,7 +448,7 @@ def capped_frontier(spark: SparkSession, folder: str, out_dir: str | None = None
     two_levels = specs.where(F.col("max_depth") >= 2)
     out = _out(spark, out_dir, "capped-frontier")
     crawl_snapshot(spark, two_levels.withColumn("max_depth", F.lit(2)), starts,
-                   _fetches(spark, folder), out)
+                   _fetches(spark, folder), out, distances_only=True)
     kept = frontier_at(spark, out, 1)
     if kept is None:
         return spark.createDataFrame([], "crawl_id bigint, url string, rank int")
