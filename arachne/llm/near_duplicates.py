@@ -68,6 +68,17 @@ def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int = 3) ->
     return asked.join(table, ["segment", "value"]).where((F.col("a") != F.col("b")) & close).select("a", "b")
 
 
+def _grouped(texts: DataFrame, words: int, max_bits: int, segments: int) -> DataFrame:
+    """``texts`` (doc_id, text and others) with fingerprint and component_id
+    in place of the text."""
+    prints = stored(texts.withColumn("fingerprint", simhash(F.col("text"), words)).drop("text"), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    links = linked_fingerprints(distinct.where("id is not null"), max_bits, segments)
+    groups = distinct.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "id").alias("component_id"))
+    return prints.join(groups, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, segments: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through
     others: (doc_id, fingerprint, component_id), one row per document.
@@ -84,16 +95,15 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, segments
     id unless the fingerprint has no other document; such a group has a null
     component_id. Other columns of ``docs`` are ignored.
     """
-    prints = stored(docs.select("doc_id", simhash(F.col("text"), words).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    links = linked_fingerprints(distinct.where("id is not null"), max_bits, segments)
-    groups = distinct.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs.select("doc_id", "text"), words, max_bits, segments).select(
+        "doc_id", "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, segments: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with
-    the smallest doc_id. A row without doc_id cannot be named and stays."""
-    dropped = near_duplicates(docs, words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    the smallest doc_id. A row without doc_id cannot be named and stays. Where
+    different texts share a doc_id, each is judged by its own group."""
+    digest = F.xxhash64("text").alias("__text")
+    dropped = _grouped(docs.select("doc_id", "text", digest), words, max_bits, segments).where(
+        "doc_id <> component_id").select("doc_id", "__text")
+    return docs.select("*", digest).join(dropped, ["doc_id", "__text"], "left_anti").select(docs.columns)

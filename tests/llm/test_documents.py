@@ -115,6 +115,13 @@ def test_near_duplicates_of_stored_documents(spark, data_dir, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_judge_texts_that_share_an_id_apart(spark):
+    other = " ".join(f"else{i}" for i in range(300))
+    rows = [(3, LONG), (5, LONG + " more"), (5, other), (None, LONG)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(3, LONG), (5, other), (None, LONG)}
+
+
 def test_near_duplicates_of_odd_rows(odd):
     assert near_duplicates(odd).count() == len(ODD)
 
