@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arachne.functions import columns as C
-from arachne.operators import content, frontier, links, reports, scaling, snapshot
+from arachne.operators import content, frontier, links, ranking, reports, scaling, snapshot
 from arachne.plans import storage
 from arachne.plans.crawl import (
     SnapshotFetcher,
@@ -193,6 +193,20 @@ def keyword_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_search(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every parsed snapshot page that has a word of a crawl spec's keyword,
+    with its BM25 score: ``crawl_id, url, score``.
+
+    Page texts, then the index of their terms, are stored under ``out_dir``;
+    searches read only the index."""
+    usable = content.parsed(*map(F.col, ("status_code", "error", "content_type", "html")))
+    texts = latest_snapshot(spark, folder).where(usable).select("url", C.visible_text(F.col("html")).alias("text"))
+    out = _out(spark, out_dir, "page-search")
+    texts = spark.read.parquet(storage.write_attempt(texts, f"{out}/texts"))
+    index = spark.read.parquet(storage.write_attempt(ranking.term_index(texts), f"{out}/terms"))
+    return ranking.best_matches(index, texts.count(), read_table(spark, folder, "crawl_specs"))
+
+
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every stored HTML body, one row per fetch."""
     pages = _fetches(spark, folder).select("fetch_id", "html").where(F.col("html").isNotNull())
@@ -271,6 +285,12 @@ def broken_links(spark: SparkSession, folder: str) -> DataFrame:
                               _latest(spark, folder, "status_code", "error"))
 
 
+def link_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every stored or linked URL, to see which pages matter most
+    and which unfetched ones to fetch first."""
+    return ranking.link_rank(page_analysis(spark, folder, ""))
+
+
 def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct link targets per source host."""
     return links.approx_distinct_targets(_edges(spark, folder))
