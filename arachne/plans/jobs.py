@@ -176,7 +176,7 @@ def keyword_pages(spark: SparkSession, folder: str) -> DataFrame:
     crawling: ``crawl_id, url``.
 
     Specs are grouped by lower-cased keyword and policy; every snapshot page
-    is scanned once and tested against each distinct keyword, then joined
+    is scanned once, its text stored, however many keywords there are, and tested against each distinct keyword, then joined
     back to the specs that asked for it.
     """
     specs = read_table(spark, folder, "crawl_specs").where(F.col("keyword").isNotNull()).select(
@@ -184,6 +184,7 @@ def keyword_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("parse_error_pages"), F.lit(False)).alias("per"))
     scanned = content.scan_responses(latest_snapshot(spark, folder))
     pages = scanned.where(F.col("_scannable")).select("url", "status_code", "_text")
+    pages = spark.read.parquet(storage.write_attempt(pages, storage.new_work_dir(spark, "page-texts")))
     wanted = specs.select(F.lower("keyword").alias("kw")).distinct()
     matches = content.match_keywords(pages, wanted)
     return (
