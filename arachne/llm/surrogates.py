@@ -36,7 +36,7 @@ _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 #: Each kind of entity and how it looks, in order of preference.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]{0,63}@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32}|AKIA[0-9A-Z]{16}"
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{64}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{32}|AKIA[0-9A-Z]{16}"
               r"|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z_-]{20,80})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{4}(?![\d-])",
@@ -51,7 +51,7 @@ ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What every entity has in it or before it. Texts without any of this, which
 #: are most, are told apart by this quick search.
 HINT = (r"[@0-9]|[MFHSг](?:rs?|s|iss|me|adame|onsieur|rau|err|eñora?|ra|оспожа|осподин|-жа|-н)\.? "
-        r"|AKIA|gh[pousr]_|sk-|[a-f]{32}")
+        r"|AKIA|gh[pousr]_|sk-|[A-Fa-f]{32}")
 
 #: Digits at the end of a number that identify its owner. What stands before
 #: them, such as a country's code, is kept.
@@ -140,7 +140,9 @@ def _elements(found: Column, between: Column) -> Column:
         of_surname = lambda lead: part(lead, surname, F.concat(F.lit("surname-"), script), surname)
         simple = [(value.rlike(f"^(?:{PATTERNS[k]})$"), F.array(part(
             lead, value, F.lit(k), F.right(_digits(value), F.lit(DIGITS[k])) if k in DIGITS else
-            F.lower(value) if k == "email" else value))) for k in PATTERNS if k != "name"]
+            F.lower(value) if k == "email" else
+            F.when(value.rlike("^[0-9A-Fa-f]+$"), F.lower(value)).otherwise(value) if k == "secret" else value)))
+            for k in PATTERNS if k != "name"]
         return _when([*simple, (value.contains(" "), F.array(
             part(lead, given, F.concat_ws("-", F.lit("given"), script, gender), given), of_surname(F.lit(" "))))]
         ).otherwise(F.array(of_surname(lead)))
@@ -150,14 +152,16 @@ def _elements(found: Column, between: Column) -> Column:
 
 def _rendered(value: Column, kind: Column, surrogate: Column) -> Column:
     """``surrogate`` in the format of ``value``: a number's digits take the
-    places of the digits they replace; anything else stands as it is."""
+    places of the digits they replace, and a hex secret in capitals gets
+    capitals; anything else stands as it is."""
     def character(c: Column, i: Column) -> Column:
         after = F.length(_digits(F.substr(value, i + 2, F.length(value))))
         own = c.rlike(r"\d") & (after < F.length(surrogate))
         return F.when(own, F.substr(surrogate, F.length(surrogate) - after, F.lit(1))).otherwise(c)
 
     digits = F.array_join(F.transform(F.split(value, ""), character), "")
-    return F.when(kind.isin(*DIGITS), digits).otherwise(surrogate)
+    capitals = (kind == "secret") & value.rlike("^[0-9]*[A-F][0-9A-F]*$")
+    return F.when(kind.isin(*DIGITS), digits).when(capitals, F.upper(surrogate)).otherwise(surrogate)
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:

@@ -241,6 +241,16 @@ def test_surrogates_are_consistent_and_leave_the_rest(spark, none):
     assert pseudonymised(none, "key").count() == 0
 
 
+def test_surrogates_of_hex_secrets_in_any_case(spark):
+    secret = "9b36e8ec0a5d41f7c2b8e6d3a90f1c4e7d5b2a68"  # made up for the test
+    letters = "abcdef" * 5 + "ab"
+    rows = [(1, secret), (2, secret.upper()), (3, secret[:20] + secret[20:].upper()), (4, letters.upper())]
+    found = {r.doc_id: r.text for r in pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert re.fullmatch("[0-9a-f]{40}", found[1]) and found[1] != secret
+    assert found[2] == found[1].upper() and found[3] == found[1]
+    assert re.fullmatch("[0-9A-F]{32}", found[4]) and found[4] != letters.upper()
+
+
 def test_surrogates_stay_distinct(spark):
     names = spark.range(3000).select(F.lit("given-latin-f").alias("kind"), F.concat(F.lit("N"), "id").alias("identity"))
     rows = surrogate_table(names.union(names), "key").collect()
