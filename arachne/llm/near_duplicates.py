@@ -70,13 +70,16 @@ def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int = 3) ->
 
 def _grouped(texts: DataFrame, words: int, max_bits: int, segments: int) -> DataFrame:
     """``texts`` (doc_id, text and others) with fingerprint and component_id
-    in place of the text."""
+    in place of the text. Fingerprints are the nodes of the graph, since
+    different ones can share a doc_id or have none."""
     prints = stored(texts.withColumn("fingerprint", simhash(F.col("text"), words)).drop("text"), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    links = linked_fingerprints(distinct.where("id is not null"), max_bits, segments)
-    groups = distinct.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(groups, "fingerprint")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
+    links = linked_fingerprints(distinct.select("fingerprint", F.col("fingerprint").alias("id")), max_bits, segments)
+    members = stored(distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("component")), "members")
+    # Stored, because Spark splits a large component's join only between plain tables.
+    names = stored(members.groupBy("component").agg(F.min("lowest").alias("component_id")), "components")
+    return prints.join(members.join(names, "component").select("fingerprint", "component_id"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, segments: int = 3) -> DataFrame:
@@ -92,7 +95,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, segments
     A null text counts as empty; texts without words have fingerprint zero
     and are linked like any other. A repeated row comes back as often as it
     was given. A null doc_id stays null in its row and is never a component's
-    id unless the fingerprint has no other document; such a group has a null
+    id unless the group has no other document; such a group has a null
     component_id. Other columns of ``docs`` are ignored.
     """
     return _grouped(docs.select("doc_id", "text"), words, max_bits, segments).select(

@@ -122,6 +122,16 @@ def test_near_duplicates_judge_texts_that_share_an_id_apart(spark):
     assert {(r.doc_id, r.text) for r in kept} == {(3, LONG), (5, other), (None, LONG)}
 
 
+def test_near_duplicates_link_texts_and_not_the_ids_they_share(spark):
+    near, other = LONG + "".join(f" more{i}" for i in range(200)), " ".join(f"else{i}" for i in range(300))
+    bits = [majority_bits(shingle_hashes(t, 4)) for t in (LONG, near, other)]
+    assert 1 <= (bits[0] ^ bits[1]).bit_count() <= 4 < (bits[0] ^ bits[2]).bit_count()
+    docs = spark.createDataFrame([(3, LONG), (5, near), (5, other), (None, near)], "doc_id long, text string")
+    found = {(r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in near_duplicates(docs).collect()}
+    assert found == {(3, bits[0], 3), (5, bits[1], 3), (5, bits[2], 5), (None, bits[1], 3)}
+    assert {(r.doc_id, r.text) for r in without_near_duplicates(docs).collect()} == {(3, LONG), (5, other), (None, near)}
+
+
 def test_near_duplicates_of_odd_rows(odd):
     assert near_duplicates(odd).count() == len(ODD)
 
