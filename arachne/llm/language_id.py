@@ -26,6 +26,9 @@ SLOT_BITS, PROBES = 18, 3
 #: Bytes looked up at once, which bounds memory for very long texts.
 _BLOCK = 1 << 16
 
+#: Tasks that share the sampled texts, whose number is bounded.
+_SAMPLE_TASKS = 24
+
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -96,20 +99,26 @@ def learn(labelled: DataFrame, texts_per_language: int = 2000, least_share: floa
     """Fit a filter to rows with text and lang; rows where either is null
     teach nothing. At most 64 languages fit.
 
-    Rows are chosen by a hash of their text, about ``texts_per_language`` of
-    each language: a bounded sample, which is plenty for n-grams. An n-gram
+    Texts are chosen by their hash, about ``texts_per_language`` of each
+    language: a bounded sample, which is plenty for n-grams. Copies of a text
+    count once, so that no text outweighs the rest of its language. An n-gram
     belongs to a language if at least ``least_share`` of its sampled texts
     have it. N-grams are counted and merged into slots by Spark; the driver
     receives no more than one number per slot."""
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+
+    def distinct_texts(rows: DataFrame) -> dict[str, int]:
+        return {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
+
+    totals = distinct_texts(labelled)
     languages = tuple(sorted(totals))
     if len(languages) > 64:
         raise ValueError(f"{len(languages)} languages; a filter holds 64")
     if not languages:
         return LanguageFilter((), np.zeros(1 << SLOT_BITS, np.uint64))
     rates = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, texts_per_language / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(rates, F.col("lang")) * 1_000_000)
+    chosen = labelled.where(F.pmod("hash", F.lit(1_000_000)) < F.element_at(rates, F.col("lang")) * 1_000_000)
+    texts = chosen.dropDuplicates(["lang", "hash"]).select("text", "lang").repartition(_SAMPLE_TASKS)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,10 +126,10 @@ def learn(labelled: DataFrame, texts_per_language: int = 2000, least_share: floa
                 found = np.unique(np.concatenate(list(_blocks(text)))).view(np.int64)
                 yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found)], ["lang", "gram"])
 
-    sampled = {r["lang"]: r["count"] for r in chosen.groupBy("lang").count().collect()}
+    sampled = distinct_texts(chosen)
     least = F.create_map(*[F.lit(x) for lang in languages for x in (lang, max(1.0, least_share * sampled.get(lang, 0)))])
     bits = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, (1 << i) - (1 << 64) * (i == 63))])
-    common = chosen.mapInArrow(grams, "lang string, gram long").groupBy("lang", "gram").count().where(
+    common = texts.mapInArrow(grams, "lang string, gram long").groupBy("lang", "gram").count().where(
         F.col("count") >= F.element_at(least, F.col("lang")))
     places = F.array(*[F.shiftrightunsigned("gram", i * SLOT_BITS).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
                        for i in range(PROBES)])

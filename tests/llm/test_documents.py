@@ -215,6 +215,13 @@ def test_languages_of_odd_rows(spark, odd, none):
     assert identified(none, model).count() == 0
 
 
+def test_languages_count_copies_of_a_text_once(spark):
+    rows = [("the same again", "en")] * 1000 + [(f"xylophone {i}", "en") for i in range(5)] + [("Katze", "de")]
+    model = learn(spark.createDataFrame(rows, "text string, lang string"))
+    found = identified(spark.createDataFrame([("xylophone",)], "text string"), model).first()
+    assert found.lang_pred == "en" and found.score > 0.9
+
+
 def test_pieces_equal_those_of_the_models_library(spark, data_dir, odd, none):
     import sentencepiece
 
