@@ -20,7 +20,7 @@ UNKNOWN = "und"
 SIZES = (3, 5)
 
 #: Slots of the filter, each a bitmask of languages, and slots per n-gram.
-#: The filter takes 2 MB whatever the corpus.
+#: The filter takes 2 MB for every 64 languages, whatever the corpus.
 SLOT_BITS, PROBES = 18, 3
 
 #: Bytes looked up at once, which bounds memory for very long texts.
@@ -60,26 +60,27 @@ def _blocks(text: str) -> Iterator[np.ndarray]:
 class LanguageFilter:
     """Bloom filters of all languages, sliced by bit: slot ``i`` has bit
     ``l`` set if filter ``l`` has its bit ``i`` set. One look-up of an
-    n-gram's slots answers for every language at once."""
+    n-gram's slots answers for 64 languages at once; ``slots`` has a row for
+    each 64."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
 
     def containing(self, hashes: np.ndarray) -> np.ndarray:
-        """For each n-gram, the bitmask of languages that contain it."""
-        masks = np.full(len(hashes), ~np.uint64(0))
+        """For each n-gram, the bitmasks of languages that contain it."""
+        masks = np.full((len(self.slots), len(hashes)), ~np.uint64(0))
         for i in range(PROBES):
-            masks &= self.slots[(hashes >> np.uint64(i * SLOT_BITS)) & np.uint64((1 << SLOT_BITS) - 1)]
+            masks &= self.slots[:, (hashes >> np.uint64(i * SLOT_BITS)) & np.uint64((1 << SLOT_BITS) - 1)]
         return masks
 
     def counts(self, masks: np.ndarray) -> np.ndarray:
         """How many of ``masks`` have each language's bit set."""
         one = np.uint64(1)
-        return np.array([np.count_nonzero(masks & (one << np.uint64(i))) for i in range(len(self.languages))])
+        return np.array([np.count_nonzero(masks[i // 64] & (one << np.uint64(i % 64))) for i in range(len(self.languages))])
 
     def false_rates(self) -> np.ndarray:
         """How often each language's filter claims an n-gram it never saw."""
-        return np.minimum((self.counts(self.slots) / len(self.slots)) ** PROBES, 0.99)
+        return np.minimum((self.counts(self.slots) / self.slots.shape[1]) ** PROBES, 0.99)
 
     def predict(self, text: str | None, rates: np.ndarray) -> tuple[str, float]:
         """The language that contains most of the text's n-grams, and the
@@ -97,14 +98,14 @@ class LanguageFilter:
 
 def learn(labelled: DataFrame, texts_per_language: int = 2000, least_share: float = 0.01) -> LanguageFilter:
     """Fit a filter to rows with text and lang; rows where either is null
-    teach nothing. At most 64 languages fit.
+    teach nothing.
 
     Texts are chosen by their hash, about ``texts_per_language`` of each
     language: a bounded sample, which is plenty for n-grams. Copies of a text
     count once, so that no text outweighs the rest of its language. An n-gram
     belongs to a language if at least ``least_share`` of its sampled texts
     have it. N-grams are counted and merged into slots by Spark; the driver
-    receives no more than one number per slot."""
+    receives no more than one number per slot and 64 languages."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
 
     def distinct_texts(rows: DataFrame) -> dict[str, int]:
@@ -112,10 +113,9 @@ def learn(labelled: DataFrame, texts_per_language: int = 2000, least_share: floa
 
     totals = distinct_texts(labelled)
     languages = tuple(sorted(totals))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a filter holds 64")
+    slots = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.int64)
     if not languages:
-        return LanguageFilter((), np.zeros(1 << SLOT_BITS, np.uint64))
+        return LanguageFilter((), slots.view(np.uint64))
     rates = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, texts_per_language / n))])
     chosen = labelled.where(F.pmod("hash", F.lit(1_000_000)) < F.element_at(rates, F.col("lang")) * 1_000_000)
     texts = chosen.dropDuplicates(["lang", "hash"]).select("text", "lang").repartition(_SAMPLE_TASKS)
@@ -128,15 +128,16 @@ def learn(labelled: DataFrame, texts_per_language: int = 2000, least_share: floa
 
     sampled = distinct_texts(chosen)
     least = F.create_map(*[F.lit(x) for lang in languages for x in (lang, max(1.0, least_share * sampled.get(lang, 0)))])
-    bits = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, (1 << i) - (1 << 64) * (i == 63))])
+    numbers = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
     common = texts.mapInArrow(grams, "lang string, gram long").groupBy("lang", "gram").count().where(
         F.col("count") >= F.element_at(least, F.col("lang")))
     places = F.array(*[F.shiftrightunsigned("gram", i * SLOT_BITS).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
                        for i in range(PROBES)])
-    filled = common.select(F.explode(places).alias("slot"), F.element_at(bits, F.col("lang")).cast("long").alias("mask")) \
-        .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
-    slots = np.zeros(1 << SLOT_BITS, np.int64)
-    slots[filled["slot"].to_numpy()] = filled["mask"].to_numpy()
+    number = F.element_at(numbers, F.col("lang"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)
+    filled = common.select(F.explode(places).alias("slot"), F.shiftright(number, 6).alias("row"), mask.alias("mask")) \
+        .groupBy("row", "slot").agg(F.bit_or("mask").alias("mask")).toPandas()
+    slots[filled["row"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
     return LanguageFilter(languages, slots.view(np.uint64))
 
 

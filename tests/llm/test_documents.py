@@ -222,6 +222,13 @@ def test_languages_count_copies_of_a_text_once(spark):
     assert found.lang_pred == "en" and found.score > 0.9
 
 
+def test_languages_beyond_one_mask(spark):
+    draw = random.Random(5)
+    rows = [("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=60)), f"l{i:03}") for i in range(130)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert identified(docs, learn(docs)).where("lang = lang_pred").count() == 130
+
+
 def test_pieces_equal_those_of_the_models_library(spark, data_dir, odd, none):
     import sentencepiece
 
