@@ -150,6 +150,35 @@ def _elements(found: Column, between: Column) -> Column:
     return F.flatten(F.transform(found, parts))
 
 
+def _with_further_mentions(pieces: Column) -> Column:
+    """``pieces`` (elements, tail) of a text, with an element for each further
+    mention of a name in it. Where a name was found after a title once, its
+    words are replaced wherever else they stand."""
+    def element(lead: Column, of: Column) -> Column:
+        return F.struct(lead.alias("lead"), *[of[n].alias(n) for n in ("value", "kind", "identity")])
+
+    def searched(names: Column) -> Column:
+        # In descending order, a longer name comes before one that it starts with.
+        words = F.sort_array(F.array_distinct(F.transform(names, lambda e: e["value"])), False)
+        pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+
+        def cut(text: Column, pattern: Column) -> Column:
+            return let(F.split(text, pattern, -1), lambda between: F.struct(
+                F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda word, i: element(
+                    F.get(between, i), F.get(F.filter(names, lambda e: e["value"] == word), F.lit(0)))).alias("elements"),
+                F.element_at(between, -1).alias("tail")))
+
+        def joined(pattern: Column) -> Column:
+            before = F.transform(pieces["elements"], lambda e: let(cut(e["lead"], pattern), lambda c: F.concat(
+                c["elements"], F.array(element(c["tail"], e)))))
+            return let(cut(pieces["tail"], pattern), lambda c: F.struct(
+                F.concat(F.flatten(before), c["elements"]).alias("elements"), c["tail"].alias("tail")))
+
+        return F.when(F.size(names) > 0, let(pattern, joined)).otherwise(pieces)
+
+    return let(F.filter(pieces["elements"], lambda e: e["kind"].rlike("^(?:given|surname)-")), searched)
+
+
 def _rendered(value: Column, kind: Column, surrogate: Column) -> Column:
     """``surrogate`` in the format of ``value``: a number's digits take the
     places of the digits they replace, and a hex secret in capitals gets
@@ -191,7 +220,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     number of replacements.
 
     Found are mail and IP addresses, phone, card and social security numbers,
-    access keys and hex secrets, and names after a title (see PATTERNS). A
+    access keys and hex secrets, and names after a title (see PATTERNS), with
+    every further mention of those names in the same text, spelled alike. A
     surrogate has the type, script, gender and format of what it replaces. It
     depends on ``key`` and the entity alone: the same entity has the same
     surrogate in all texts, however it is written, and different entities have
@@ -206,6 +236,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     pieces = let(F.split("text", ENTITY, -1), lambda between: F.struct(
         _elements(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), between).alias("elements"),
         F.element_at(between, -1).alias("tail")))
+    pieces = let(pieces, _with_further_mentions)
     rows = stored(docs.where(has_any).select(*columns, pieces.alias("__pieces"), F.monotonically_increasing_id().alias("__row")),
                   "texts-with-entities")
     mentions = rows.select("__row", F.posexplode("__pieces.elements")).select("__row", "pos", "col.*")

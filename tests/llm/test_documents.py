@@ -275,6 +275,14 @@ def test_surrogates_of_hex_secrets_in_any_case(spark):
     assert re.fullmatch("[0-9A-F]{32}", found[4]) and found[4] != letters.upper()
 
 
+def test_surrogates_of_names_without_their_title(spark):
+    rows = [(1, "Smith knew. Mr. John Smith came, a@b.test. John Smith-Lee and Smith's Smithy left. Smith"), (2, "Smith, 10.1.2.3")]
+    found = {r.doc_id: r for r in pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert re.fullmatch(r"(\w+) knew\. Mr\. (\w+) \1 came, \S+@\S+\. \2 \1-Lee and \1's Smithy left\. \1", found[1].text)
+    assert found[1].n_replaced == 8 and "John" not in found[1].text and not found[1].text.startswith("Smith")
+    assert found[2].text.startswith("Smith, ") and found[2].n_replaced == 1
+
+
 def test_surrogates_stay_distinct(spark):
     names = spark.range(3000).select(F.lit("given-latin-f").alias("kind"), F.concat(F.lit("N"), "id").alias("identity"))
     rows = surrogate_table(names.union(names), "key").collect()
