@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from arachne.llm.tables import SPACE, let, without
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "a an and are as at be by for from in is it not of on or that the this to was were which with you",
-    "als auf das dem den der des die ein eine er es für ich im in ist mit nicht sich sie und von zu",
-    "au avec ce dans de des du elle en est et il la le les ne par pas pour que qui sur un une",
-    "al como con de del el en es la las lo los no para pero por que se su un una y",
-)
+#: Frequent function words by language (ISO 639-1).
+STOP_WORDS = {
+    "en": "a an and are as at be by for from in is it not of on or that the this to was were which with you",
+    "de": "als auf das dem den der des die ein eine er es für ich im in ist mit nicht sich sie und von zu",
+    "fr": "au avec ce dans de des du elle en est et il la le les ne par pas pour que qui sur un une",
+    "es": "al como con de del el en es la las lo los no para pero por que se su un una y",
+}
 
 #: Words of a window that counts as repeated when found twice.
 WINDOW = 3
@@ -25,7 +25,8 @@ WINDOW = 3
 @dataclass(frozen=True)
 class Rule:
     """A text passes if ``least <= 100 * part / whole <= most``. Parts and
-    wholes name measures (see ``judged``), or ``one``; a whole of zero passes."""
+    wholes name measures (see ``judged``), ``one``, or ``n_listed_words``: the
+    words of a text whose language has stop words. A whole of zero passes."""
 
     name: str
     part: str
@@ -44,7 +45,7 @@ BASE = (
 PROSE = (
     Rule("word_length", "word_chars", "n_words", least=200, most=1500),
     Rule("symbols", "n_symbols", "n_words", most=10),
-    Rule("stop_words", "n_stop_words", "n_words", least=3),
+    Rule("stop_words", "n_stop_words", "n_listed_words", least=3),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=60),
 )
 
@@ -72,7 +73,7 @@ def _repeated_words(words: Column) -> Column:
 
 def _measures(text: Column) -> tuple[Column, dict]:
     """A struct that measures ``text``, and where each measure stands in it."""
-    stop_words = sorted({w for line in STOP_WORDS for w in line.split()})
+    stop_words = sorted({w for line in STOP_WORDS.values() for w in line.split()})
     words = F.filter(F.split(text, SPACE + "+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     parts = {
@@ -89,6 +90,13 @@ def _measures(text: Column) -> tuple[Column, dict]:
     return F.struct(*[c.alias(n) for n, c in parts.items()]), places
 
 
+def _has_stop_words(docs: DataFrame) -> Column:
+    """Whether a text's language has stop words; true where it isn't given."""
+    if "lang" not in {c.lower() for c in docs.columns}:
+        return F.lit(True)
+    return F.coalesce(F.lower(F.regexp_extract("lang", "^[^-_]*", 0)).isin(*STOP_WORDS), F.lit(True))
+
+
 def _broken(rules: Iterable[Rule], measure: dict[str, Column]) -> Column:
     """The names of the rules that a text breaks, in their order."""
 
@@ -111,17 +119,23 @@ def judged(docs: DataFrame, base: Iterable[Rule] = BASE, rules: Iterable[Rule] =
     function runs. Measures and verdict are one expression, so that a filter on
     ``kept`` measures each text once. ``kept`` is false if a base rule or any other is broken.
 
+    The share of stop words is judged in languages that have a list in
+    STOP_WORDS, by the column lang (``en`` or ``en-GB``). Texts in any other
+    language skip that rule and have to pass the rest. Where lang is null or
+    missing, the rule applies, so give lang for texts in other languages.
+
     Null and empty texts have no words and fail the base rules. Columns of
     ``docs`` named like a result are replaced; repeated rows are judged
     alike."""
     measures, places = _measures(F.coalesce("text", F.lit("")))
-    base, rules = list(base), list(rules)
+    base, rules, listed = list(base), list(rules), _has_stop_words(docs)
 
     def verdict(found: Column) -> Column:
         measure = {n: found[part][n].cast("long") for part, names in places.items() for n in names}
-        broken = _broken([*base, *rules], measure | {"one": F.lit(1)})
+        wholes = measure | {"one": F.lit(1), "n_listed_words": F.when(listed, measure["n_words"]).otherwise(0)}
+        broken = _broken([*base, *rules], wholes)
         return F.struct(*[c.alias(n) for n, c in measure.items()],
-                        (F.size(_broken(base, measure | {"one": F.lit(1)})) > 0).alias("base_failed"),
+                        (F.size(_broken(base, wholes)) > 0).alias("base_failed"),
                         broken.alias("broken_rules"), (F.size(broken) == 0).alias("kept"))
 
     results = [n for names in places.values() for n in names] + ["base_failed", "broken_rules", "kept"]

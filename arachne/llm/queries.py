@@ -61,7 +61,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and whether the quality rules keep it."""
-    return judged(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return judged(read_table(spark, folder, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

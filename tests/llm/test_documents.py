@@ -162,6 +162,15 @@ def test_quality_rules_tell_prose_from_junk(spark, data_dir):
     assert sum(r.kept for r in rows if r.quality == 0) == 0
 
 
+def test_quality_rules_need_stop_words_only_where_listed(spark):
+    text = " ".join(f"слово{i}" for i in range(80))
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, "EN-gb"), (4, text, None), (5, "слово", "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.broken_rules for r in judged(docs).collect()} == {
+        1: [], 2: ["stop_words"], 3: ["stop_words"], 4: ["stop_words"], 5: ["few_words"]}
+    assert {tuple(r.broken_rules) for r in judged(docs.drop("lang")).where("doc_id < 5").collect()} == {("stop_words",)}
+
+
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, segments=3, loss_tokens=40)])
 def test_packing_places_every_id_once(odd, limits):
     from tokenizers import Tokenizer
