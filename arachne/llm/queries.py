@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from arachne.llm.exact_duplicates import exact_duplicates, normalised
 from arachne.llm.language_id import identified, learn
+from arachne.llm.lexical_search import best_documents
 from arachne.llm.near_duplicates import near_duplicates
+from arachne.llm.odd_sketches import shingle_duplicates
 from arachne.llm.packing import pack
 from arachne.llm.piece_encoding import with_pieces
 from arachne.llm.quality_rules import judged
 from arachne.llm.sharding import balanced_shards, numbered
 from arachne.llm.surrogates import pseudonymised
 from arachne.llm.tables import stored
+from arachne.llm.whitening import fit_whitening, identity_error, is_whole, whitened
 from arachne.sources.tables import read_table
 
 #: Keys the surrogates of these jobs, so that runs agree. Pass a secret one to
@@ -81,3 +84,39 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal data and secrets replaced."""
     return pseudonymised(read_table(spark, folder, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def shingle_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share at least 80 % of their distinct four-word
+    shingles, directly or through others, and which of them stays."""
+    return shingle_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 16) -> DataFrame:
+    """Every embedding along the first principal components of all distinct
+    ones, with unit variance. Entries are rounded down to 64ths first, so that
+    sums over the corpus are exact; deviation is a row's squared distance from
+    the mean, times the squared number of fitted rows. There are no rows where
+    the embeddings don't differ."""
+    steps = F.transform("embedding", lambda c: (F.floor(c.cast("double") * 64) + 1_000_000).cast("long"))
+    rows = stored(read_table(spark, folder, "embeddings").where(is_whole(F.col("embedding"))).select(
+        "vec_id", steps.alias("x")), "embedding-steps")
+    distinct = stored(rows.select("x").distinct(), "distinct-embeddings")
+    model = fit_whitening(distinct, "x")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    error = identity_error(distinct, "x", model, components)
+    squares = F.zip_with("x", F.lit(model.sums), lambda x, s: (x * model.count - s) * (x * model.count - s))
+    explained = [float(v / model.variances.sum()) for v in model.variances[:components]]
+    return whitened(rows, "x", model, components).select(
+        "vec_id", F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.lit(explained)[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words, to
+    see where a benchmark may have leaked into the corpus."""
+    return best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
