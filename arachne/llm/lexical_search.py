@@ -65,23 +65,25 @@ def _each_term(counted: DataFrame) -> DataFrame:
         {"term": F.col("t.terms"), "times": F.col("t.counts")}).drop("t", "terms", "counts")
 
 
-def _postings(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """Where each asked term stands and with what impact, highest first:
-    (term, row, doc_id, impact). ``row`` tells documents apart."""
+def _postings(docs: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where each asked term stands and with what impact, (term, row, impact),
+    and the doc_id of each row. Every part of the index holds all postings of
+    its documents, highest impact first, so that a document's gains are summed
+    up where they are read."""
     marks = bytearray(MARKS)
     for r in asked.select(F.crc32("term") % MARKS).distinct().collect():
         marks[r[0]] = 1
     counted = _counted(docs.select(F.col("doc_id").alias("id"), "text"), bytes(marks)).where("length > 0")
     texts = stored(counted.withColumn("row", F.monotonically_increasing_id()), "term-counts")
     documents, words = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
-    found = _each_term(texts).withColumnRenamed("id", "doc_id").join(asked.select("term").distinct(), "term")
+    found = _each_term(texts.drop("id")).join(asked.select("term").distinct(), "term")
     known = found.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weight = F.floor(1000 * F.log((2.0 * documents + 2) / (2 * F.col("df") + 1)))
     size = F.expr(f"25 + (75 * length * {documents}L) div {max(words, 1)}L")
     impact = F.col("weight") * F.expr("(1000000000 * times) div (1000 * times + 8 * size)")
-    return found.join(known.select("term", weight.alias("weight")), "term").withColumn("size", size).select(
-        "term", "row", "doc_id", impact.alias("impact")).where("impact > 0").repartitionByRange(
-        F.desc("impact"), "row").sortWithinPartitions(F.desc("impact"))
+    index = found.join(known.select("term", weight.alias("weight")), "term").withColumn("size", size).select(
+        "term", "row", impact.alias("impact")).where("impact > 0").repartition("row").sortWithinPartitions(F.desc("impact"))
+    return stored(index, "postings"), texts.select("row", F.col("id").alias("doc_id"))
 
 
 def best_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
@@ -96,45 +98,47 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
 
     Postings are stored by falling impact and read from the top, every round
     down to a lower impact. What a document has gained so far is the least it
-    can score; each of the item's terms not yet met there can still add less
-    than the impact reached. Once an item's k-th best document is sure of more
-    than an unseen one could gain, only documents seen so far are followed,
-    and those that can't reach it any more are dropped. Rounds go on until all
-    postings are read, so the scores that remain are whole.
+    can score; each of the item's terms not yet met there can still add its own
+    highest impact, but less than the impact reached. Once an item's k-th best
+    document is sure of more than an unseen one could gain, only documents seen
+    so far are followed, and those that can't reach it any more are dropped.
+    Rounds go on until all postings are read, so the remaining scores are whole.
 
     Items that share an item_id are searched as one text; a repeated item
-    counts once, and one without terms or without item_id finds nothing. A null text has no
-    terms. Documents that repeat a doc_id are ranked each by themselves; a
+    counts once, and one without terms or without item_id finds nothing. A null
+    text has no terms. Documents that repeat a doc_id are ranked each by themselves; a
     null doc_id ranks last among equals. Other columns are ignored.
     """
-    asked = stored(_each_term(_counted(items.where("item_id is not null").select(F.col("item_id").alias("id"), "text").distinct())).groupBy(
+    named = items.where("item_id is not null").select(F.col("item_id").alias("id"), "text").distinct()
+    asked = stored(_each_term(_counted(named)).groupBy(
         F.col("id").alias("item"), "term").agg(F.sum("times").alias("times")), "asked-terms")
-    index = stored(_postings(docs, asked), "postings")
-    lowest, highest = index.agg(F.min("impact"), F.max("impact")).first()
-    total = asked.groupBy("item").agg(F.sum("times").alias("total"))
-    state, limits, above = None, total.select("item", F.lit(True).alias("open")), (highest or 0) + 1
+    index, documents = _postings(docs, asked)
+    tops = index.groupBy("term").agg(F.max("impact").alias("top"))
+    asked = stored(asked.join(tops, "term"), "found-terms")
+    above = (asked.agg(F.max("top")).first()[0] or 0) + 1
+    state, limits = None, asked.select("item").distinct().withColumn("open", F.lit(True))
     while above > 1:
-        least = above // DEEPER if above // DEEPER > (lowest or 0) else 1
+        least = above // DEEPER if limits.where("open").take(1) else 1
         read = index.where((F.col("impact") >= least) & (F.col("impact") < above))
         gain = [(F.col("times") * F.col("impact")).alias("score"), F.col("times").alias("met")]
-        new = read.join(asked.join(limits.where("open"), "item"), "term").select("item", "row", "doc_id", *gain)
+        new = read.join(asked.join(limits.where("open"), "item"), "term").select("item", "row", *gain)
         if state is not None:
             followed = state.join(limits.where("not open"), "item").select("item", "row")
             new = new.union(state).union(read.join(followed, "row").join(asked, ["item", "term"]).select(
-                "item", "row", "doc_id", *gain))
-        sums = stored(new.groupBy("item", "row", "doc_id").agg(F.sum("score").alias("score"), F.sum("met").alias("met")), "scores")
+                "item", "row", *gain))
+        sums = stored(new.groupBy("item", "row").agg(F.sum("score").alias("score"), F.sum("met").alias("met")), "scores")
         place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score")))
         sure = sums.select("item", "score", place.alias("place")).where(F.col("place") <= k).groupBy("item").agg(
             F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(0).alias("sure"))
-        limits = stored(total.join(sure, "item", "left").select(
-            "item", "total", F.coalesce("sure", F.lit(0)).alias("sure")).withColumn(
-            "open", F.col("total") * (least - 1) >= F.col("sure")), "limits")
+        rest = asked.groupBy("item").agg(F.sum(F.col("times") * F.least("top", F.lit(least - 1))).alias("rest"))
+        limits = stored(rest.join(sure, "item").withColumn("open", F.col("rest") >= F.col("sure")).union(
+            rest.join(sure, "item", "left_anti").select("item", "rest", F.lit(0), F.lit(True))), "limits")
         state = sums.join(limits, "item").where(
-            F.col("score") + (F.col("total") - F.col("met")) * (least - 1) >= F.col("sure")).select(sums.columns)
+            F.col("score") + F.col("rest") - F.col("met") * (least - 1) >= F.col("sure")).select(sums.columns)
         limits, above = limits.select("item", "open"), least
     if state is None:
         return docs.sparkSession.createDataFrame([], f"item_id {items.schema['item_id'].dataType.simpleString()}, rank int, "
                                                      f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score long")
     order = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"), "row")
-    return state.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return state.join(documents, "row").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         F.col("item").alias("item_id"), "rank", "doc_id", "score")

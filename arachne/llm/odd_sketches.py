@@ -30,14 +30,18 @@ SKETCH_BITS = 512
 _SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 #: Standard deviations by which an estimate may fall short of the wanted
-#: similarity before a pair is given up.
-MARGIN = 7
+#: similarity before a pair is given up: one similar pair in three million is.
+MARGIN = 5
 
 _random = np.random.default_rng(11)
 _FACTORS, _MIX, _BITS = (_random.integers(1 << 63, size=SAMPLES, dtype=np.uint64) * 2 + 1 for _ in range(3))
 _BAND = _random.integers(1 << 63, size=BANDS, dtype=np.uint64)
 _BLOCK = 1024
 
+#: Before whole buckets are searched, sets are compared in a few turns with
+#: the closest of their neighbours there.
+TURNS, CLOSEST = 3, 3
+
 
 def samples(hashes: np.ndarray) -> np.ndarray:
     """The MinHash samples of a set of shingle hashes: its smallest member
@@ -106,20 +110,13 @@ def _similar(a: Column, b: Column, words: int, percent: int) -> Column:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets that follow each other in the same bucket."""
-    bucket = at = np.empty(0, np.int64)
+    """Pairs of sets that follow each other in a bucket, of different groups."""
+    last = [np.empty(0, np.int64)] * 3
     for batch in batches:
-        bucket, at = (np.concatenate([old[-1:], batch.column(name).to_numpy()])
-                      for old, name in ((bucket, "bucket"), (at, "set")))
-        same = bucket[1:] == bucket[:-1]
-        yield pa.RecordBatch.from_arrays([pa.array(at[:-1][same]), pa.array(at[1:][same])], ["a", "b"])
-
-
-def _close(percent: int) -> Column:
-    """Whether two sets, left and right, can reach the similarity, by size and sketch."""
-    a, b = F.col("left.size"), F.col("right.size")
-    odd = reduce(add, [F.bit_count(F.col(f"left.{s}").bitwiseXOR(F.col(f"right.{s}"))) for s in _SKETCH])
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (odd <= most_odd_bits(percent / 100))
+        last = [np.concatenate([old[-1:], column.to_numpy()]) for old, column in zip(last, batch.columns)]
+        bucket, at, group = last
+        pair = (bucket[1:] == bucket[:-1]) & (group[1:] != group[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(at[:-1][pair]), pa.array(at[1:][pair])], ["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -129,34 +126,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> D
         _similar(F.col("left"), F.col("right"), words, percent)).select("a", "b")
 
 
+def _mixed(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """``entries`` (bucket, set) of buckets that hold several groups, with
+    each set's group and its bucket's largest one."""
+    grouped = stored(entries.join(groups, F.col("set") == F.col("node"), "left").select(
+        "bucket", "set", F.coalesce("component", "set").alias("group")), "bucket-groups")
+    largest = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    return stored(grouped.join(largest, "bucket").select("bucket", "set", "group", "largest"), "mixed-buckets")
+
+
 def _links(sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join the same sets as all similar pairs would.
 
-    First each set is compared with its neighbours in every bucket, which
-    joins nearly all of a large group at a cost in proportion to its size.
-    Then buckets that still hold several groups are searched in full: what
-    lies outside a bucket's largest group meets everything there that is not
-    yet joined to it. So no link between groups is missed, and a group's own
-    pairs are never listed."""
+    Each turn puts the sets of every bucket in another order and compares sets
+    with their closest neighbours, which joins nearly all of a large group at
+    a cost in proportion to its size. Buckets that still hold several groups
+    are searched in full at last: what lies outside a bucket's largest group
+    meets everything there that is not yet joined to it. So no link between
+    groups is missed, and a group's own pairs are never listed."""
     narrow = sets.select("set", "size", *_SKETCH)
-    entries = sets.select("set", F.explode("bands").alias("bucket"))
-    chains = entries.repartitionByRange("bucket", "set").sortWithinPartitions("bucket", "set").mapInArrow(
-        _neighbours, "a long, b long").distinct()
-    near = chains.join(narrow.alias("left"), F.col("a") == F.col("left.set")).join(
-        narrow.alias("right"), (F.col("b") == F.col("right.set")) & _close(percent)).select("a", "b")
-    first = stored(_confirmed(near, sets, words, percent), "neighbour-links")
-
-    groups = connected_components(first)
-    grouped = stored(entries.join(groups, F.col("set") == F.col("node"), "left").select(
-        "set", "bucket", F.coalesce("component", "set").alias("group")), "bucket-groups")
-    largest = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
-        F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = stored(grouped.join(largest, "bucket").join(narrow, "set"), "mixed-buckets")
+    left, right = narrow.alias("left"), narrow.alias("right")
+    odd = reduce(add, [F.bit_count(F.col(f"left.{s}").bitwiseXOR(F.col(f"right.{s}"))) for s in _SKETCH])
+    sizes = F.least("left.size", "right.size") * 100 >= F.greatest("left.size", "right.size") * percent
+    close = sizes & (odd <= most_odd_bits(percent / 100))
+
+    entries = sets.select(F.explode("bands").alias("bucket"), "set")
+    mixed, links = entries.withColumn("group", F.col("set")), None
+    for turn in range(TURNS):
+        order = ["bucket", F.xxhash64("set", F.lit(turn))]
+        pairs = mixed.select("bucket", "set", "group").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+            _neighbours, "a long, b long").distinct()
+        near = pairs.join(left, F.col("a") == F.col("left.set")).join(right, (F.col("b") == F.col("right.set")) & close)
+        closest = near.groupBy("b").agg(F.sort_array(F.collect_list(F.struct(odd.alias("odd"), "a"))).alias("near")).select(
+            F.explode(F.slice("near", 1, CLOSEST)["a"]).alias("a"), "b")
+        new = stored(_confirmed(closest, sets, words, percent), "neighbour-links")
+        links = new if links is None else links.union(new)
+        mixed = _mixed(entries if turn == 0 else mixed.select("bucket", "set"), connected_components(links))
+        if new.isEmpty():
+            break
     apart = F.expr("left.group <> right.group and (right.group = right.largest or left.set < right.set)")
-    rest = mixed.where("group <> largest").alias("left").join(
-        mixed.alias("right"), F.expr("left.bucket = right.bucket") & apart & _close(percent)).select(
+    whole = stored(mixed.join(narrow, "set"), "searched-buckets")
+    rest = whole.where("group <> largest").alias("left").join(
+        whole.alias("right"), F.expr("left.bucket = right.bucket") & apart & close).select(
         F.col("left.set").alias("a"), F.col("right.set").alias("b")).distinct()
-    return first.union(stored(_confirmed(rest, sets, words, percent), "group-links"))
+    return links.union(stored(_confirmed(rest, sets, words, percent), "group-links"))
 
 
 def shingle_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
