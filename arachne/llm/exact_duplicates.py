@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arachne.llm.tables import SPACE, stored, without
+from arachne.llm.tables import SPACE, set_aside, stored, without
 
 #: Bytes read in the first round, which separates most texts, and how much
 #: wider each further round reads.
@@ -82,9 +82,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     while not rows.isEmpty():
         split = rows.select("*", *_digit(start, width))
         last = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-        groups = split.groupBy("__group", *_KEYS).agg(
+        # Stored, because Spark splits a large group's join only between plain tables.
+        groups = stored(split.groupBy("__group", *_KEYS).agg(
             F.count(F.lit(1)).alias("group_size"), F.min("doc_id").alias("keep_id"),
-            F.min_by("__row", last).alias("__first"), F.min("__row").alias("__next"))
+            F.min_by("__row", last).alias("__first"), F.min("__row").alias("__next")), "groups")
         found = stored(split.join(groups, ["__group", *_KEYS]).select(
             *columns, "keep_id", "group_size", (F.col("__row") == F.col("__first")).alias("kept"), "__row",
             F.col("__next").alias("__group"), (F.col("__more") & (F.col("group_size") > 1)).alias("__open")), "split-texts")
@@ -95,5 +96,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    return exact_duplicates(docs).where("kept").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, all columns as they
+    were."""
+    texts, columns = set_aside(docs, "doc_id", "text")
+    return exact_duplicates(texts).where("kept").select(*columns)

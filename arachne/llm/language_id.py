@@ -29,7 +29,8 @@ _BLOCK = 1 << 16
 #: Tasks that share the sampled texts, whose number is bounded.
 _SAMPLE_TASKS = 24
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters and what else counts as part of a word, such as fractions.
+_WORDS = re.compile(r"[^\W\d_]+")
 
 
 def ngram_hashes(data: np.ndarray) -> np.ndarray:
@@ -84,8 +85,9 @@ class LanguageFilter:
 
     def predict(self, text: str | None, rates: np.ndarray) -> tuple[str, float]:
         """The language that contains most of the text's n-grams, and the
-        share it contains, both after taking off expected false claims."""
-        if not text or not self.languages or not _LETTER.search(text):
+        share it contains, both after taking off expected false claims. Of equal
+        languages, or if no n-gram is known, the first in the alphabet wins."""
+        if not text or not self.languages or not any(c.isalpha() for m in _WORDS.finditer(text) for c in m[0]):
             return UNKNOWN, 0.0
         total, hits = 0, np.zeros(len(self.languages))
         for hashes in _blocks(text):

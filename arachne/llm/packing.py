@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,7 +20,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 END_OF_TEXT = 0
 
 #: How byte-level BPE splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+
+#: Marks a text's end where a text spells it out.
+END_MARK = "<|endoftext|>"
+
+#: A run of Unicode white space that is too long for the pattern's look-ahead.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 #: Pieces a task holds to choose from while it fills sequences.
 _POOL = 1024
@@ -38,7 +45,20 @@ def byte_level_encoding(ranks: str) -> tiktoken.Encoding:
     that ``tokenizers`` gives for the same vocabulary."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=table,
-                             special_tokens={"<|endoftext|>": len(table)})
+                             special_tokens={END_MARK: len(table)})
+
+
+def encoded(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``. A very long run of white space is encoded by
+    itself, but for its last character, which belongs to what follows."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        last = run.end() == len(text) or text.startswith(END_MARK, run.end())
+        end = run.end() if last else run.end() - 1
+        for part in (text[at:run.start()], text[run.start():end]):
+            ids += encoding.encode(part, allowed_special="all")
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
 
 
 @dataclass(frozen=True)
@@ -137,7 +157,7 @@ def pack(docs: DataFrame, ranks: str | None = None, limits: Limits = Limits()) -
         packer = _Packer(limits, TaskContext.get().partitionId() << 40)
 
         def encode(text: str) -> bytes:
-            return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+            return np.array(encoded(encoding, text), "<u4").tobytes()
 
         def filled(keep: int) -> pa.RecordBatch:
             columns = list(zip(*packer.sequences(keep))) or [[]] * len(_SCHEMA)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arachne.llm.tables import SPACE, let, without
+from arachne.llm.tables import SPACE, let, set_aside, without
 
 #: Frequent function words by language (ISO 639-1).
 STOP_WORDS = {
@@ -142,3 +142,9 @@ def judged(docs: DataFrame, base: Iterable[Rule] = BASE, rules: Iterable[Rule] =
     docs = without(docs, *results)
     return docs.withColumn("__judged", let(measures, verdict)).select(
         *[f"`{c}`" for c in docs.columns], *[F.col(f"__judged.{n}").alias(n) for n in results])
+
+
+def without_rejected(docs: DataFrame) -> DataFrame:
+    """The documents that break no rule, all columns as they were."""
+    texts, columns = set_aside(docs, "text", "lang")
+    return judged(texts).where("kept").select(*columns)

@@ -29,6 +29,15 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with only the ``used`` columns and all others in one, out of the
+    way of what an operator adds; and the columns that restore ``df``."""
+    others = [c for c in df.columns if c not in used]
+    put_by = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("__others")] if others else []
+    back = [F.col("__others")[c].alias(c) if c in others else F.col(c) for c in df.columns]
+    return df.select(*[c for c in df.columns if c in used], *put_by), back
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row. Spark evaluates
     an expression again for every element when it stands inside a

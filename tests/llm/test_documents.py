@@ -199,6 +199,17 @@ def test_packing_places_every_id_once(odd, limits):
         assert sum(r.loss_tokens for r in pieces) <= limits.loss_tokens
 
 
+def test_packing_of_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 10**6 + "b", "\n" * 10**6, "  " + "ab" * 10**5, "é" + "\u3000 " * 10**5 + "<|endoftext|>" + "\t" * 10**5 + "x"]
+    rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(bytes(r.ids) for r in rows if r.doc_id == i), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_packing_pads_little(spark, data_dir, none):
     rows = queries.packed_documents(spark, os.path.join(data_dir, "sf0.01"))
     used = [r.n for r in rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
@@ -219,8 +230,8 @@ def test_languages_of_odd_rows(spark, odd, none):
     unlearned = learn(odd.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in identified(odd, unlearned).collect()} == {"und"}
     model = learn(spark.createDataFrame([("the cat sat", "en"), ("die Katze saß", "de"), (None, "fr")], "text string, lang string"))
-    asked = spark.createDataFrame([("the cat",), ("KATZE",), ("12 !",), (None,), ("",)], "text string")
-    assert [r.lang_pred for r in identified(asked, model).collect()] == ["en", "de", "und", "und", "und"]
+    asked = spark.createDataFrame([("the cat",), ("KATZE",), ("12 !",), ("½ + ² = ③",), (None,), ("",)], "text string")
+    assert [r.lang_pred for r in identified(asked, model).collect()] == ["en", "de", "und", "und", "und", "und"]
     assert identified(none, model).count() == 0
 
 
