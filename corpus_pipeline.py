@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arachne.llm.exact_duplicates import without_exact_duplicates
 from arachne.llm.near_duplicates import without_near_duplicates
 from arachne.llm.packing import pack
-from arachne.llm.quality_rules import judged
+from arachne.llm.quality_rules import without_rejected
 from arachne.llm.surrogates import pseudonymised
 from arachne.llm.tables import stored
 from arachne.sources.tables import read_table
@@ -25,7 +25,7 @@ SURROGATE_KEY = "corpus"
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break a quality rule go."""
-    return judged(docs).where("kept").select(docs.columns)
+    return without_rejected(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
