@@ -13,6 +13,9 @@ first rule that applies wins:
 * any other tag is ``<`` followed by a letter, ``/``, ``!`` or ``?``, through
   the next ``>``.
 
+An ``<a>`` tag's attributes are read on from its start, where a ``>`` inside
+quotes belongs to the value; its text still begins after the first ``>``.
+
 Everything between matches is text. Pieces are joined without a separator,
 so a word split by tags stays one word, and character references are
 decoded afterwards (named, decimal and hexadecimal; legacy names may omit
@@ -33,12 +36,12 @@ _TOKEN = re.compile(
 )
 
 # An <a> start tag: the name is exactly "a", then white space, "/" or ">".
-_ANCHOR = re.compile(r"<a(?=[\s/>])([^>]*)>", re.I)
+_ANCHOR = re.compile(r"<a(?=[\s/>])", re.I)
 
 # One attribute: name, optionally "=" and a double-quoted, single-quoted or
-# unquoted value (unquoted runs to white space; the tag body has no ">").
+# unquoted value (unquoted runs to white space or the tag's end).
 _ATTR = re.compile(
-    r"""([^\s"'/=][^\s"'/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'][^\s]*)))?"""
+    r"""([^\s"'/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?"""
 )
 
 
@@ -70,40 +73,36 @@ def visible_text(markup: str | None) -> str | None:
     return text_and_hrefs(markup)[0]
 
 
-def _href_of(tag_body: str) -> str | None:
-    for m in _ATTR.finditer(tag_body):
-        if m.group(1).lower() != "href":
-            continue
-        value = m.group(2)
-        if value is None:
-            value = m.group(3)
-        if value is None:
-            value = m.group(4)
-        if value is None:
-            # A bare attribute name: present, with an empty value.
-            value = ""
-        return _decode(value)
-    return None
+def _anchor(markup: str, at: int) -> tuple[str | None, int]:
+    """The decoded ``href`` of an ``<a>`` tag whose attributes start at ``at``,
+    and where the tag ends. A ``>`` inside quotes belongs to the value; a bare
+    ``href`` has an empty one."""
+    href = None
+    while at < len(markup) and markup[at] != ">":
+        m = _ATTR.match(markup, at)
+        if m and href is None and m[1].lower() == "href":
+            href = _decode(next((v for v in m.groups()[1:] if v is not None), ""))
+        at = m.end() if m else at + 1
+    return href, at
 
 
 def anchor_hrefs(markup: str | None) -> list[str] | None:
     """Decoded ``href`` values of every ``<a>`` tag outside comments and
     script, style and template content, in document order."""
-    if markup is None:
-        return None
-    anchors = (_ANCHOR.fullmatch(tag) for _, _, tag in _tokens(markup))
-    return [href for a in anchors if a and (href := _href_of(a.group(1))) is not None]
+    return text_and_hrefs(markup)[1]
 
 
 def text_and_hrefs(markup: str | None) -> tuple[str | None, list[str] | None]:
     """Both results of one scan: ``(visible_text, anchor_hrefs)``."""
     if markup is None:
         return None, None
-    parts, hrefs, last = [], [], 0
+    parts, hrefs, last, anchor_end = [], [], 0, 0
     for start, end, tag in _tokens(markup):
         parts.append(markup[last:start])
         last = end
-        if (a := _ANCHOR.fullmatch(tag)) and (href := _href_of(a.group(1))) is not None:
-            hrefs.append(href)
+        if start >= anchor_end and _ANCHOR.match(tag):
+            href, anchor_end = _anchor(markup, start + 2)
+            if href is not None:
+                hrefs.append(href)
     parts.append(markup[last:])
     return _decode("".join(parts)), hrefs

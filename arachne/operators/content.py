@@ -192,3 +192,18 @@ def match_keywords(pages: DataFrame, keywords: DataFrame) -> DataFrame:
         part = pages.withColumn("kw", F.explode(matched(F.col("_text")))).drop("_text")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def pages_for_specs(pages: DataFrame, specs: DataFrame) -> DataFrame:
+    """``pages`` (scannable, with ``status_code`` and ``_text``) paired with
+    the ``crawl_id`` of every spec whose keyword they mention and whose
+    error-page policy lets them be parsed. ``pages`` may be a stream."""
+    asked = specs.where(F.col("keyword").isNotNull()).select(
+        "crawl_id", F.lower("keyword").alias("kw"),
+        F.coalesce(F.col("parse_error_pages"), F.lit(False)).alias("_per"))
+    return (
+        match_keywords(pages, asked.select("kw").distinct())
+        .join(asked, "kw")
+        .where((F.col("status_code") < 400) | F.col("_per"))
+        .drop("kw", "_per")
+    )

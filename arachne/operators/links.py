@@ -158,3 +158,23 @@ def approx_distinct_targets(edges: DataFrame, rsd: float = 0.02,
         "src_host",
         F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias("approx_targets"),
     )
+
+
+def link_reach(pages: DataFrame, max_links: int = 3, precision: int = 12) -> DataFrame:
+    """From how many URLs each page and link target can be reached by
+    following at most ``max_links`` links, itself included: ``url,
+    reached_from``, an estimate.
+
+    Every URL starts with a sketch of itself and, once per link of the
+    allowed distance, adds the sketches of the pages that link to it. Sketches
+    have a fixed size and merge map-side, so neither a URL that half of the
+    web leads to nor a long way back costs more than others. ``precision`` is
+    the binary logarithm of a sketch's registers: at 12 the standard error is
+    1.6 %, and small numbers are nearly exact."""
+    edges = storage.reliable_checkpoint(flatten_links(pages).where("src_url <> dst_url").select("src_url", "dst_url").distinct())
+    urls = pages.select("url").union(edges.select("dst_url")).distinct()
+    reach = storage.reliable_checkpoint(urls.groupBy("url").agg(F.hll_sketch_agg("url", precision).alias("sketch")))
+    for _ in range(max_links):
+        passed = edges.join(reach.withColumnRenamed("url", "src_url"), "src_url").select(F.col("dst_url").alias("url"), "sketch")
+        reach = storage.reliable_checkpoint(reach.union(passed).groupBy("url").agg(F.hll_union_agg("sketch").alias("sketch")))
+    return reach.select("url", F.hll_sketch_estimate("sketch").alias("reached_from"))

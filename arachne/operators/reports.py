@@ -190,9 +190,10 @@ def cap_pressure(crawl: DataFrame, seeds: DataFrame, specs: DataFrame) -> DataFr
 # --- page logs of timed runs ---------------------------------------------
 
 def status_label(status_code: Column, error: Column) -> Column:
-    """``ERR`` for an exception, ``OK`` below 400, ``FAIL`` otherwise."""
+    """``ERR`` for an exception or without a status, ``OK`` below 400, ``FAIL``
+    otherwise."""
     return (
-        F.when(error.isNotNull(), F.lit("ERR"))
+        F.when(error.isNotNull() | status_code.isNull(), F.lit("ERR"))
         .when(status_code < 400, F.lit("OK"))
         .otherwise(F.lit("FAIL"))
     )
@@ -201,16 +202,16 @@ def status_label(status_code: Column, error: Column) -> Column:
 def log_line(label: Column, status_code: Column, error: Column, url: Column,
              keyword_found: Column, links: Column) -> Column:
     """One crawl-log line, as in ``  OK   200  <url>  keyword=YES  links=4``
-    or ``  ERR  ---  <url>  <exception>``. A missing status (a malformed
-    entry with neither status nor error) is shown as ``---``."""
+    or ``  ERR  ---  <url>  <exception>``. An entry with neither status nor
+    error is shown with ``MissingStatus`` as its error."""
     page = F.concat(
         F.lit("  "), F.rpad(label, 4, " "), F.lit(" "),
-        F.coalesce(status_code.cast("string"), F.lit("---")),
+        status_code.cast("string"),
         F.lit("  "), url, F.lit("  keyword="),
         F.when(keyword_found, F.lit("YES")).otherwise(F.lit("NO")),
         F.lit("  links="), links.cast("string"),
     )
-    err = F.concat(F.lit("  ERR  ---  "), url, F.lit("  "), error)
+    err = F.concat(F.lit("  ERR  ---  "), url, F.lit("  "), F.coalesce(error, F.lit("MissingStatus")))
     return F.when(label == "ERR", err).otherwise(page)
 
 

@@ -21,14 +21,17 @@ all pages stay distributed.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arachne.operators import content, frontier
+from arachne.operators import content, frontier, reports
 from arachne.plans import storage
-from arachne.schemas import CRAWL_PAGE
+from arachne.schemas import BENCH_RUNS, CRAWL_PAGE
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -135,7 +138,8 @@ def _unfetched(kept: DataFrame, depth: int) -> DataFrame:
 def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher: Fetcher,
               work_dir: str, salt_buckets: int = 64, cap: bool = True,
               max_levels: int | None = None, distances_only: bool = False,
-              choose=frontier.cap_frontier) -> DataFrame:
+              choose=frontier.cap_frontier,
+              on_level: Callable[[int], None] = lambda depth: None) -> DataFrame:
     """Run every valid crawl spec; returns the crawl table
     ``crawl_id, url, depth, status_code, error, keyword_found, links``.
 
@@ -146,7 +150,8 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
     rest can be resumed later). With ``distances_only`` a crawl's last level
     is recorded without being fetched (its pages' links would not be
     followed), so only ``crawl_id``, ``url`` and ``depth`` of those rows are
-    meaningful. ``choose`` applies the cap to a level's candidates.
+    meaningful. ``choose`` applies the cap to a level's candidates;
+    ``on_level`` is told the depth of each level once it is committed.
     """
     specs_path = storage.step(spark, f"{work_dir}/specs",
                               lambda: frontier.valid_specs(specs).select(*_SPEC_COLUMNS))
@@ -195,6 +200,7 @@ def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher:
             else:
                 level = fetch_level(kept, valid, fetcher, depth, partitions)
             level_path = storage.write_attempt(level, _level_path(work_dir, depth))
+            on_level(depth)
         level_paths.append(level_path)
         levels.append(spark.read.schema(CRAWL_PAGE).parquet(level_path))
         depth += 1
@@ -213,12 +219,41 @@ def frontier_at(spark: SparkSession, work_dir: str, depth: int) -> DataFrame | N
 def crawl_snapshot(spark: SparkSession, specs: DataFrame, starts: DataFrame,
                    fetches: DataFrame, work_dir: str | None = None,
                    cap: bool = True, distances_only: bool = False,
-                   choose=frontier.cap_frontier) -> DataFrame:
+                   choose=frontier.cap_frontier,
+                   on_level: Callable[[int], None] = lambda depth: None) -> DataFrame:
     """Run the crawls over the stored web of ``fetches``."""
     work_dir = work_dir or storage.new_work_dir(spark, "crawl")
     fetcher = SnapshotFetcher.materialized(spark, fetches, f"{work_dir}/snapshot_index")
     return run_crawl(spark, specs, starts, fetcher, work_dir, cap=cap,
-                     distances_only=distances_only, choose=choose)
+                     distances_only=distances_only, choose=choose, on_level=on_level)
+
+
+def timed_crawls(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetches: DataFrame,
+                 num_runs: int, work_dir: str) -> DataFrame:
+    """Run every valid crawl ``num_runs`` times, each time anew, and return one
+    run record per crawl and run.
+
+    The crawls of a run share their levels, so each crawl's time ends when the
+    last level it has pages in is committed; one that fetches nothing ends
+    with the first level. Run ids are hashes of a fresh id of this call, so
+    they differ from those of all other calls."""
+    call, paths = uuid.uuid4().hex, []
+    for run in range(1, num_runs + 1):
+        started, clock, ends = datetime.now(timezone.utc), time.perf_counter(), []
+        crawl = crawl_snapshot(spark, specs, starts, fetches, f"{work_dir}/run={run}",
+                               on_level=lambda depth: ends.append(time.perf_counter() - clock))
+        ends = ends or [time.perf_counter() - clock]
+        valid = frontier.valid_specs(specs)
+        last = crawl.groupBy("crawl_id").agg(F.max("depth").alias("last"))
+        record = reports.crawl_totals(crawl, valid).join(last, "crawl_id", "left").join(valid.select("crawl_id", "mode"), "crawl_id")
+        paths.append(storage.write_attempt(record.select(
+            F.xxhash64(F.lit(call), "crawl_id", F.lit(run)).bitwiseAND(F.lit((1 << 63) - 1)).alias("run_id"), "crawl_id",
+            F.concat(F.lit("crawl-"), "crawl_id").alias("workload"),
+            F.when(F.lower(F.trim("mode")) == "async", "async").otherwise("sync").alias("mode"),
+            F.lit(spark.sparkContext.defaultParallelism).alias("cores"), F.lit(run).alias("run"),
+            F.lit(started).alias("started_ts"), F.lit(ends)[F.coalesce("last", F.lit(0))].alias("elapsed_s"),
+            "total_pages", "total_hits"), f"{work_dir}/records"))
+    return spark.read.schema(BENCH_RUNS).parquet(*paths) if paths else spark.createDataFrame([], BENCH_RUNS)
 
 
 def crawl_one(spark: SparkSession, fetcher: Fetcher, start_url: str, keyword: str,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arachne.functions import columns as C
-from arachne.operators import content, frontier, links, ranking, reports, scaling, snapshot
+from arachne.operators import content, frontier, links, ranking, reports, scaling, snapshot, substrings
 from arachne.plans import storage
 from arachne.plans.crawl import (
     SnapshotFetcher,
@@ -28,11 +28,13 @@ from arachne.plans.crawl import (
     parse_parallelism,
     recorded,
     run_crawl,
+    timed_crawls,
 )
 from arachne.plans.snapshot_table import read_snapshot, upsert_snapshot
 from arachne.sinks import writers
 from arachne.sources import fetch as http
-from arachne.sources.tables import read_table
+from arachne.sources import run_logs
+from arachne.sources.tables import read_table, table_path
 
 DEFAULT_KEYWORD = "lumen"
 
@@ -144,12 +146,9 @@ def page_analysis(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWO
 def keyword_match(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Which snapshot pages mention ``keyword`` in their visible text.
 
-    A page is searched when its status is below 400, its Content-Type
-    contains ``text/html`` and it has a body; only those bodies are
-    scanned, for text alone."""
+    Only bodies of pages that are parsed are scanned, for text alone."""
     snap = latest_snapshot(spark, folder)
-    searched = ((F.col("status_code") < 400) & content.is_html(F.col("content_type"))
-                & F.col("html").isNotNull())
+    searched = content.parsed(*map(F.col, ("status_code", "error", "content_type", "html")))
     text = C.visible_text(F.when(searched, F.col("html")))
     return snap.select("url", content.keyword_in(text, keyword).alias("keyword_found"))
 
@@ -179,19 +178,31 @@ def keyword_pages(spark: SparkSession, folder: str) -> DataFrame:
     is scanned once, its text stored, however many keywords there are, and tested against each distinct keyword, then joined
     back to the specs that asked for it.
     """
+    pages = storage.write_attempt(_searchable(spark, folder), storage.new_work_dir(spark, "page-texts"))
+    return content.pages_for_specs(spark.read.parquet(pages), read_table(spark, folder, "crawl_specs")).select("crawl_id", "url")
+
+
+def _searchable(spark, folder):
+    """Snapshot pages that can be parsed, with their text."""
+    scanned = content.scan_responses(latest_snapshot(spark, folder))
+    return scanned.where(F.col("_scannable")).select("url", "status_code", "_text")
+
+
+def keyword_index(spark: SparkSession, folder: str, index_dir: str | None = None) -> DataFrame:
+    """Snapshot pages that match each crawl spec's keyword, answered from an
+    index of all page text: ``crawl_id, url``.
+
+    The index is written under ``index_dir`` before any keyword is looked at;
+    where that folder holds one already, it is used as it is. So new keywords
+    cost a look-up, not another scan of the pages."""
+    index = _out(spark, index_dir, "keyword-index")
+    if not substrings.is_index(spark, index):
+        substrings.write_index(_searchable(spark, folder), index)
     specs = read_table(spark, folder, "crawl_specs").where(F.col("keyword").isNotNull()).select(
-        "crawl_id", "keyword",
+        "crawl_id", substrings.lower_cased(F.col("keyword")).alias("kw"),
         F.coalesce(F.col("parse_error_pages"), F.lit(False)).alias("per"))
-    scanned = content.scan_responses(latest_snapshot(spark, folder))
-    pages = scanned.where(F.col("_scannable")).select("url", "status_code", "_text")
-    pages = spark.read.parquet(storage.write_attempt(pages, storage.new_work_dir(spark, "page-texts")))
-    wanted = specs.select(F.lower("keyword").alias("kw")).distinct()
-    matches = content.match_keywords(pages, wanted)
-    return (
-        matches.join(specs.withColumn("kw", F.lower("keyword")), "kw")
-        .where((F.col("status_code") < 400) | F.col("per"))
-        .select("crawl_id", "url")
-    )
+    found = substrings.pages_containing(spark, index, specs.select("kw").distinct())
+    return found.join(specs, "kw").where((F.col("status_code") < 400) | F.col("per")).select("crawl_id", "url")
 
 
 def page_search(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -292,6 +303,12 @@ def link_rank(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.link_rank(page_analysis(spark, folder, ""))
 
 
+def link_reach(spark: SparkSession, folder: str, max_links: int = 3) -> DataFrame:
+    """From about how many URLs each URL can be reached within ``max_links``
+    links, to see which pages crawls will hardly ever find."""
+    return links.link_reach(page_analysis(spark, folder, ""), max_links)
+
+
 def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct link targets per source host."""
     return links.approx_distinct_targets(_edges(spark, folder))
@@ -603,21 +620,48 @@ def run_log_export(spark: SparkSession, folder: str, out_dir: str | None = None)
     return stored.select("run_id", "line_no", "line")
 
 
+def run_log_import(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The page rows of every logged run, read back from the text log that
+    ``run_log_export`` writes. Pages, one record per run, and lines that fit
+    no form of the log are stored under ``out_dir``."""
+    out = _out(spark, out_dir, "run-log-import")
+    run_log_export(spark, folder, f"{out}/export")
+    return run_logs.import_run_logs(spark, f"{out}/export/log", f"{out}/imported")
+
+
 # --- scaling reports ----------------------------------------------------------
 
-def benchmark_scaling(spark: SparkSession, folder: str, out_dir: str | None = None,
-                      run_start: datetime | None = None) -> DataFrame:
-    """The scaling report, written as rounded CSV and full-precision JSON
-    lines under the run's start time."""
-    runs = _runs(spark, folder)
+def _scaling_outputs(spark, runs, out, run_start):
     report = scaling.scaling_report(runs)
-    out = _out(spark, out_dir, "benchmark")
     run_ts = writers.run_timestamp(run_start or datetime.now(timezone.utc))
     writers.write_scaling_csv(scaling.run_times_wide(report, runs), f"{out}/{run_ts}/csv")
     writers.write_scaling_json(report, f"{out}/{run_ts}/json")
     return writers.read_scaling_json(spark, f"{out}/{run_ts}/json")
 
 
+def benchmark_scaling(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      run_start: datetime | None = None) -> DataFrame:
+    """The scaling report, written as rounded CSV and full-precision JSON
+    lines under the run's start time."""
+    return _scaling_outputs(spark, _runs(spark, folder), _out(spark, out_dir, "benchmark"), run_start)
+
+
+def crawl_benchmark(spark: SparkSession, folder: str, num_runs: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Run every requested crawl ``num_runs`` times over the stored web and
+    return one record per crawl and run, with its time, pages and hits.
+
+    Records are added to the run history ``bench_runs`` in ``out_dir``, which
+    keeps those of earlier calls, so ``benchmark_scaling(spark, out_dir)``
+    reports on all of them. The report of these runs alone is written too."""
+    specs, starts = _specs_starts(spark, folder)
+    out = _out(spark, out_dir, "crawl-benchmark")
+    started = datetime.now(timezone.utc)
+    records = timed_crawls(spark, specs, starts, _fetches(spark, folder), num_runs, storage.new_work_dir(spark, "timed-crawls"))
+    records.write.mode("append").parquet(table_path(out, "bench_runs"))
+    _scaling_outputs(spark, records, f"{out}/reports", started)
+    return records
+
+
 def run_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per configuration: run count, ordered run times, mean and sample standard deviation."""
     return scaling.run_time_stats(_runs(spark, folder))
@@ -726,6 +770,21 @@ def fetch_status_stream(spark: SparkSession, folder: str, out_dir: str | None =
     return streams.read_fetch_status(spark, f"{out}/counts")
 
 
+def keyword_watch(spark: SparkSession, folder: str, out_dir: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
+    """When each page first mentioned each requested keyword, and how many of
+    its fetches did, kept current by a streaming query over the fetch log.
+
+    Called again with the same ``out_dir``, it goes on with the fetches that
+    came since. ``max_files`` bounds the files read per micro-batch."""
+    from arachne.streaming import jobs as streams
+
+    out = _out(spark, out_dir, "keyword-watch")
+    stream = streams.read_table_stream(spark, folder, "fetches", max_files)
+    streams.run_keyword_watch_stream(stream, read_table(spark, folder, "crawl_specs"), f"{out}/checkpoint", f"{out}/mentions")
+    return streams.read_keyword_watch(spark, f"{out}/mentions")
+
+
 def snapshot_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The snapshot table kept current by a streaming query over the fetch
     log; returns the final table."""

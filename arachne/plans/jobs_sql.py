@@ -131,11 +131,11 @@ WHERE s.url IS NOT NULL AND c.keyword IS NOT NULL
 
 STATUS_LABELS_SQL = """
 SELECT run_id, seq, label,
-       CASE WHEN label = 'ERR' THEN '  ERR  ---  ' || url || '  ' || error
-            ELSE '  ' || rpad(label, 4, ' ') || ' ' || coalesce(status_code::VARCHAR, '---') || '  ' || url
+       CASE WHEN label = 'ERR' THEN '  ERR  ---  ' || url || '  ' || coalesce(error, 'MissingStatus')
+            ELSE '  ' || rpad(label, 4, ' ') || ' ' || status_code::VARCHAR || '  ' || url
                  || '  keyword=' || CASE WHEN keyword_found THEN 'YES' ELSE 'NO' END
                  || '  links=' || links_found::VARCHAR END AS line
-FROM (SELECT *, CASE WHEN error IS NOT NULL THEN 'ERR' WHEN status_code < 400 THEN 'OK'
+FROM (SELECT *, CASE WHEN error IS NOT NULL OR status_code IS NULL THEN 'ERR' WHEN status_code < 400 THEN 'OK'
                      ELSE 'FAIL' END AS label FROM run_pages)"""
 
 LOG_DEPTH_SECTIONS_SQL = """

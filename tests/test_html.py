@@ -34,6 +34,13 @@ def test_anchor_rules():
     assert anchor_hrefs('<a\nhref="/nl">') == ["/nl"]
 
 
+def test_quoted_values_may_hold_the_end_of_a_tag():
+    html = '<a title="x > y" href="/a>b">one</a><a href=it\'s>two</a><a title=\'<a href="/no">\' href=/c>three'
+    assert anchor_hrefs(html) == ["/a>b", "it's", "/c"]
+    assert visible_text('<a title="x > y">z</a>') == ' y">z'
+    assert anchor_hrefs('<a href="/cut off><b>') == [""]
+
+
 def test_one_scan_matches_separate_helpers():
     html = '<p>Hi <a href="/x">there</a></p><script>y</script><a HREF="#top">t</a>'
     assert text_and_hrefs(html) == (visible_text(html), anchor_hrefs(html))

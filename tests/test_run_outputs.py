@@ -19,7 +19,7 @@ def folder(request, data_dir):
 
 
 def _label(status, error):
-    return "ERR" if error is not None else ("OK" if status is not None and status < 400 else "FAIL")
+    return "ERR" if error is not None or status is None else "OK" if status < 400 else "FAIL"
 
 
 def test_run_log_export(spark, folder, scratch):
@@ -42,8 +42,8 @@ def test_run_log_export(spark, folder, scratch):
             lines.append(f"[DEPTH {d}] Processing {len(sec)} URLs")
             for _, _, _, url, st, err, kw, lf in sec:
                 lab = _label(st, err)
-                lines.append(f"  ERR  ---  {url}  {err}" if lab == "ERR" else
-                             f"  {lab:<4} {'---' if st is None else st}  {url}  keyword={'YES' if kw else 'NO'}  links={lf}")
+                lines.append(f"  ERR  ---  {url}  {err or 'MissingStatus'}" if lab == "ERR" else
+                             f"  {lab:<4} {st}  {url}  keyword={'YES' if kw else 'NO'}  links={lf}")
         t = "n/a" if el is None else str(Decimal(repr(el)).quantize(Decimal("0.01"), ROUND_HALF_UP))
         lines.append(f"Finished: {t}s | Pages: {'' if tp is None else tp} | Hits: {'' if th is None else th}")
         for i, line in enumerate(lines):

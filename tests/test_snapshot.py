@@ -57,15 +57,14 @@ def test_text_search_and_page_analysis_gates(spark, scratch):
     from arachne.plans import jobs
     from helpers import page
 
-    # A malformed row (status and error both set) is searched for text but
-    # is not a parsed page.
+    # A malformed row (status and error both set) is not a parsed page.
     rows = [fetch_row(1, "http://m.test/a", status=200, error="ChunkedEncodingError",
                       html=page([], "Lumen here")),
             fetch_row(2, "http://m.test/b", status=200, html=page([], "LUMEN")),
             fetch_row(3, "http://m.test/c", status=404, html=page([], "lumen"))]
     fetches_df(spark, rows).write.parquet(f"{scratch}/fetches.parquet")
     match = {r.url: r.keyword_found for r in jobs.keyword_match(spark, scratch).collect()}
-    assert match == {"http://m.test/a": True, "http://m.test/b": True, "http://m.test/c": False}
+    assert match == {"http://m.test/a": False, "http://m.test/b": True, "http://m.test/c": False}
     analysis = {r.url: r.keyword_found for r in jobs.page_analysis(spark, scratch).collect()}
     assert analysis == {"http://m.test/a": False, "http://m.test/b": True, "http://m.test/c": False}
     errors = {r.url: r.is_error_page for r in jobs.http_error_gate(spark, scratch).collect()}
