@@ -64,6 +64,12 @@ def text_and_abs_urls(base: pd.Series, html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"text": texts, "abs_urls": urls})
 
 
+@pandas_udf(_STRINGS)
+def abs_urls(base: pd.Series, html: pd.Series) -> pd.Series:
+    """The resolved anchor URLs of each page (null stays null)."""
+    return pd.Series([_urls.resolve_all(b, _html.anchor_hrefs(h)) for b, h in zip(base, html)], dtype=object)
+
+
 # Scanning is deterministic, but declaring the UDFs otherwise stops the
 # optimizer from inlining one scan into several consumers, which would run
 # the Python pass once per consumer.
@@ -71,6 +77,7 @@ visible_text = visible_text.asNondeterministic()
 anchor_hrefs = anchor_hrefs.asNondeterministic()
 resolve_hrefs = resolve_hrefs.asNondeterministic()
 text_and_abs_urls = text_and_abs_urls.asNondeterministic()
+abs_urls = abs_urls.asNondeterministic()
 
 
 # A resolved URL: scheme, optional authority, path and optional query.

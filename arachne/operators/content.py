@@ -107,6 +107,15 @@ def analyze_pages(responses: DataFrame, keyword, parse_error_pages=False,
     return apply_policy(scan_responses(responses), keyword, parse_error_pages, keep)
 
 
+def linked_pages(responses: DataFrame) -> DataFrame:
+    """``url, status_code, error, links`` as in :func:`analyze_pages`, for jobs
+    that need no keyword: page text never leaves the Python pass."""
+    is_parsed = parsed(*map(F.col, ("status_code", "error", "content_type", "html")))
+    urls = C.abs_urls(F.col("url"), F.when(is_parsed, F.col("html")))
+    return responses.select("url", "status_code", "error", urls.alias("_urls")).select(
+        "url", "status_code", "error", F.coalesce(C.web_links(F.col("_urls")), _empty_links()).alias("links"))
+
+
 def page_texts(pages: DataFrame) -> DataFrame:
     """Visible text of each page with a body: ``fetch_id, text``."""
     return pages.where(F.col("html").isNotNull()).select(

@@ -29,7 +29,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arachne.operators import content, frontier, reports
+from arachne.operators import content, frontier, reports, snapshot
 from arachne.plans import storage
 from arachne.schemas import BENCH_RUNS, CRAWL_PAGE
 
@@ -76,6 +76,42 @@ class SnapshotFetcher:
         )
 
 
+class ParsedSnapshot:
+    """The stored web, parsed once for a set of crawls.
+
+    Page bodies are read a single time, however deep the crawls go: into one
+    table of pages with their links and one of the pages that mention each
+    crawl's keyword. Levels are then answered by joins with these."""
+
+    def __init__(self, pages: DataFrame, mentions: DataFrame):
+        self.pages, self.mentions = pages, mentions
+
+    @classmethod
+    def materialized(cls, spark: SparkSession, fetches: DataFrame, specs: DataFrame, path: str) -> "ParsedSnapshot":
+        """Both tables, stored under ``path`` (reused when already committed
+        there, as on a restart)."""
+        columns = ("fetch_id", "url", "fetched_ts", "status_code", "error", "content_type", "html")
+        scanned = spark.read.parquet(storage.step(spark, f"{path}/pages", lambda: content.scan_responses(
+            snapshot.latest_fetches(fetches.select(*columns), parse_parallelism(spark)))))
+        keywords = specs.select(F.lower("keyword").alias("kw")).where("kw is not null").distinct()
+        mentions = storage.step(spark, f"{path}/mentions", lambda: content.match_keywords(
+            scanned.where("_scannable").select("url", "_text"), keywords))
+        return cls(scanned.select("url", "status_code", "error", "_scannable", "_links"), spark.read.parquet(mentions))
+
+    def level(self, kept: DataFrame, specs: DataFrame) -> DataFrame:
+        """Page records of the URLs ``kept`` (crawl_id, url) of each crawl. A
+        URL that was never fetched answers 404."""
+        asked = kept.select("crawl_id", "url").join(specs.select(
+            "crawl_id", F.lower("keyword").alias("kw"), F.coalesce("parse_error_pages", F.lit(False)).alias("per")), "crawl_id")
+        found = asked.join(self.pages.withColumn("stored", F.lit(True)), "url", "left").join(
+            self.mentions.withColumn("mentioned", F.lit(True)), ["url", "kw"], "left")
+        parsed = F.coalesce(F.col("_scannable") & ((F.col("status_code") < 400) | F.col("per")), F.lit(False))
+        return found.select(
+            "crawl_id", "url", F.when(F.col("stored").isNull(), 404).otherwise(F.col("status_code")).alias("status_code"), "error",
+            (parsed & F.col("mentioned").isNotNull()).alias("keyword_found"),
+            F.when(parsed, F.col("_links")).otherwise(F.array().cast("array<string>")).alias("links"))
+
+
 def recorded(fetcher: Fetcher, work_dir: str) -> Fetcher:
     """``fetcher`` with its responses written under ``work_dir`` and read
     back. A live page may answer differently when asked again, so a lost
@@ -95,10 +131,13 @@ def parse_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
-def fetch_level(kept: DataFrame, specs: DataFrame, fetcher: Fetcher, depth: int,
+def fetch_level(kept: DataFrame, specs: DataFrame, fetcher: Fetcher | ParsedSnapshot, depth: int,
                 partitions: int) -> DataFrame:
     """Fetch and analyse one level: each distinct URL is fetched and scanned
     once, then judged per crawl with its keyword and error-page policy."""
+    if isinstance(fetcher, ParsedSnapshot):
+        return fetcher.level(kept, specs).select(
+            "crawl_id", "url", F.lit(depth).cast("int").alias("depth"), "status_code", "error", "keyword_found", "links")
     urls = kept.select("url").distinct()
     # Round-robin, so the spread is never elided as already satisfied by an
     # upstream hash partitioning (which adaptive execution may coalesce).
@@ -135,7 +174,7 @@ def _unfetched(kept: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher: Fetcher,
+def run_crawl(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetcher: Fetcher | ParsedSnapshot,
               work_dir: str, salt_buckets: int = 64, cap: bool = True,
               max_levels: int | None = None, distances_only: bool = False,
               choose=frontier.cap_frontier,
@@ -223,7 +262,7 @@ def crawl_snapshot(spark: SparkSession, specs: DataFrame, starts: DataFrame,
                    on_level: Callable[[int], None] = lambda depth: None) -> DataFrame:
     """Run the crawls over the stored web of ``fetches``."""
     work_dir = work_dir or storage.new_work_dir(spark, "crawl")
-    fetcher = SnapshotFetcher.materialized(spark, fetches, f"{work_dir}/snapshot_index")
+    fetcher = ParsedSnapshot.materialized(spark, fetches, frontier.valid_specs(specs), f"{work_dir}/parsed")
     return run_crawl(spark, specs, starts, fetcher, work_dir, cap=cap,
                      distances_only=distances_only, choose=choose, on_level=on_level)
 

@@ -252,8 +252,12 @@ def normalized_links(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the link graph of the snapshot ----------------------------------------
 
+def _linked(spark, folder):
+    return content.linked_pages(latest_snapshot(spark, folder))
+
+
 def _edges(spark, folder):
-    return links.flatten_links(page_analysis(spark, folder, ""))
+    return links.flatten_links(_linked(spark, folder))
 
 
 def _stored_urls(spark, folder):
@@ -282,7 +286,7 @@ def inlink_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlink_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot page: web links, distinct targets and dangling links."""
-    return links.outlink_counts(page_analysis(spark, folder, ""), _stored_urls(spark, folder))
+    return links.outlink_counts(_linked(spark, folder), _stored_urls(spark, folder))
 
 
 def host_link_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +296,7 @@ def host_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links from healthy pages to missing or failing targets."""
-    healthy = page_analysis(spark, folder, "").where(F.col("status_code") < 400)
+    healthy = _linked(spark, folder).where(F.col("status_code") < 400)
     return links.broken_links(links.flatten_links(healthy),
                               _latest(spark, folder, "status_code", "error"))
 
@@ -300,13 +304,13 @@ def broken_links(spark: SparkSession, folder: str) -> DataFrame:
 def link_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of every stored or linked URL, to see which pages matter most
     and which unfetched ones to fetch first."""
-    return ranking.link_rank(page_analysis(spark, folder, ""))
+    return ranking.link_rank(_linked(spark, folder))
 
 
 def link_reach(spark: SparkSession, folder: str, max_links: int = 3) -> DataFrame:
     """From about how many URLs each URL can be reached within ``max_links``
     links, to see which pages crawls will hardly ever find."""
-    return links.link_reach(page_analysis(spark, folder, ""), max_links)
+    return links.link_reach(_linked(spark, folder), max_links)
 
 
 def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -523,9 +527,9 @@ def crawl_entry(spark: SparkSession, folder: str,
                 start_url: str = "https://www.hubnest.test/", keyword: str = "lumen",
                 max_depth: int = 2, max_urls: int | None = 100,
                 parse_error_pages: bool = False, out_dir: str | None = None,
-                run_start: datetime | None = None) -> DataFrame:
-    """Crawl from one start URL over the stored web and report pages and
-    hits per depth. Results, log rows and depth statistics are filed under
+                run_start: datetime | None = None, fetcher=None) -> DataFrame:
+    """Crawl from one start URL over the stored web, or with a ``fetcher`` such
+    as ``http_fetcher()`` over the live one, and report pages and hits per depth. Results, log rows and depth statistics are filed under
     the run's start time in ``out_dir``.
 
     Each run works in a folder of its own, named by its start time and all
@@ -536,7 +540,10 @@ def crawl_entry(spark: SparkSession, folder: str,
     run_ts = writers.run_timestamp(run_start or datetime.now(timezone.utc))
     asked = repr((folder, start_url, keyword, max_depth, max_urls, parse_error_pages))
     run = f"run_ts={run_ts}/crawl={hashlib.sha256(asked.encode()).hexdigest()[:16]}"
-    fetcher = SnapshotFetcher.materialized(spark, _fetches(spark, folder), f"{out}/work/{run}/snapshot_index")
+    if fetcher is None:
+        fetcher = SnapshotFetcher.materialized(spark, _fetches(spark, folder), f"{out}/work/{run}/snapshot_index")
+    else:
+        fetcher = recorded(fetcher, f"{out}/work/{run}")
     crawl = crawl_one(spark, fetcher, start_url, keyword, max_depth, max_urls,
                       parse_error_pages, work_dir=f"{out}/work/{run}")
     writers.write_run_partition(reports.crawl_results(crawl).drop("crawl_id"), f"{out}/results", run_ts)

@@ -82,6 +82,10 @@ def default_transport() -> Transport:
         return urllib_transport()
 
 
+#: Pages that leave a task together; bounds the bodies it holds.
+_SLICE = 50
+
+
 def _fetch_one(transport: Transport, url: str, timeout_s: float) -> dict:
     try:
         status, ctype, body = transport(url, timeout_s)
@@ -110,14 +114,12 @@ def fetch_pages(frontier: DataFrame, transport: Transport | None = None,
         pool = ThreadPoolExecutor(max_concurrent) if max_concurrent > 1 else None
         try:
             for pdf in batches:
-                urls = pdf["url"].tolist()
-                if pool is None:
-                    rows = [_fetch_one(get, u, timeout_s) for u in urls]
-                else:
-                    rows = list(pool.map(lambda u: _fetch_one(get, u, timeout_s), urls))
-                out = pd.DataFrame(rows, columns=RESPONSE.fieldNames())
-                out["status_code"] = out["status_code"].astype("Int32")
-                yield out
+                for at in range(0, len(pdf), _SLICE):
+                    urls = pdf["url"].iloc[at:at + _SLICE].tolist()
+                    rows = list((pool.map if pool else map)(lambda u: _fetch_one(get, u, timeout_s), urls))
+                    out = pd.DataFrame(rows, columns=RESPONSE.fieldNames())
+                    out["status_code"] = out["status_code"].astype("Int32")
+                    yield out
         finally:
             if pool is not None:
                 pool.shutdown(wait=True)

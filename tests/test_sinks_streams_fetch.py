@@ -44,6 +44,14 @@ def test_json_round_trip_keeps_infinity(spark, scratch):
     assert back[("sync", 1)].run_times == [10.125, 10.0]
 
 
+def test_run_partition_without_rows_replaces_the_old_one(spark, scratch):
+    df = spark.range(3)
+    for run in ("2026-03-01_00-00-00", "2026-03-02_00-00-00"):
+        writers.write_run_partition(df, f"{scratch}/out", run)
+    writers.write_run_partition(df.where("id > 5"), f"{scratch}/out", "2026-03-02_00-00-00")
+    assert {r.run_ts for r in spark.read.parquet(f"{scratch}/out").collect()} == {"2026-03-01_00-00-00"}
+
+
 def test_run_partition_leaves_other_runs(spark, scratch):
     df = spark.createDataFrame([(1,)], "x int")
     writers.write_run_partition(df, f"{scratch}/out", "2026-03-01_00-00-00")
@@ -143,14 +151,17 @@ def test_fetch_modes_give_same_rows(spark):
     assert len(errors) == 10 and all(r[1] is None and r[2] == "ConnectionError" for r in errors)
 
 
-def test_concurrency_is_bounded_per_task():
-    transport = FakeTransport({}, delay=0.01)
-    rows = [http._fetch_one(transport, f"http://f.test/{i}", 1.0) for i in range(3)]
-    assert all(r["error"] == "ConnectionError" for r in rows)
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(10) as pool:
-        list(pool.map(lambda u: http._fetch_one(transport, u, 1.0), [f"u{i}" for i in range(50)]))
-    assert transport.peak <= 10
+def test_requests_in_flight_are_bounded(spark):
+    class Counting(FakeTransport):
+        def __call__(self, url, timeout):
+            status, kind, _ = super().__call__(url, timeout)
+            return status, kind, str(self.peak)
+
+    urls = [f"http://f.test/{i}" for i in range(120)]
+    frontier = spark.createDataFrame([(u,) for u in urls], "url string")
+    for most in (1, 10):
+        rows = http.fetch_pages(frontier, Counting(dict.fromkeys(urls, "")), max_concurrent=most, partitions=1).collect()
+        assert len(rows) == 120 and max(int(r.html) for r in rows) == most
 
 
 def test_crawl_over_live_fetcher(spark):
