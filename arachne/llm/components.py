@@ -49,13 +49,13 @@ def _stars(links: DataFrame) -> DataFrame:
     """One round: hang every node's larger neighbours on its smallest one,
     then every node and its smaller neighbours on the smallest of those.
 
-    Smallest neighbours are stored before they are joined, because Spark
-    spreads the links of one node over tasks only between plain tables."""
+    Smallest neighbours are stored before they are joined to all links, because
+    Spark spreads the links of one node over tasks only between plain tables."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest")
     large = stored(both.join(lowest, "a").where("b > a").select(
         F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "large-stars")
-    lowest = stored(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
+    lowest = large.groupBy("a").agg(F.min("b").alias("low"))
     small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return small.union(lowest.select("a", F.col("low").alias("b"))).distinct()
 

@@ -40,7 +40,7 @@ _BLOCK = 1024
 
 #: Before whole buckets are searched, sets are compared in a few turns with
 #: the closest of their neighbours there.
-TURNS, CLOSEST = 3, 3
+TURNS, CLOSEST = 2, 3
 
 
 def samples(hashes: np.ndarray) -> np.ndarray:
