@@ -178,3 +178,30 @@ def link_reach(pages: DataFrame, max_links: int = 3, precision: int = 12) -> Dat
         passed = edges.join(reach.withColumnRenamed("url", "src_url"), "src_url").select(F.col("dst_url").alias("url"), "sketch")
         reach = storage.reliable_checkpoint(reach.union(passed).groupBy("url").agg(F.hll_union_agg("sketch").alias("sketch")))
     return reach.select("url", F.hll_sketch_estimate("sketch").alias("reached_from"))
+
+
+# A URL with a query: what comes before it, the query, and the fragment.
+_QUERY = r"(?s)^([^?#]*)\?([^#]*)(.*)$"
+
+
+def url_parameters(pages: DataFrame) -> DataFrame:
+    """Per host and URL parameter, whether it ever changes what a page says:
+    ``host, name, groups, differing, ignorable``.
+
+    ``pages`` has one row per url with its ``host`` and ``text``. Pages whose
+    URLs are equal but for one parameter form a group; only groups of two or
+    more count. ``differing`` are those whose pages don't all have the same
+    text; a parameter without any can be ignored. Texts meet as digests, which
+    are combined map-side, so a host of any size is no burden to one task."""
+    def name(piece: Column) -> Column:
+        return F.substring_index(piece, "=", 1)
+
+    split = pages.where(F.col("url").rlike(_QUERY)).select(
+        "host", F.sha2("text", 256).alias("text"), F.regexp_extract("url", _QUERY, 1).alias("before"),
+        F.split(F.regexp_extract("url", _QUERY, 2), "&").alias("pieces"), F.regexp_extract("url", _QUERY, 3).alias("after"))
+    named = split.withColumn("name", F.explode(F.array_distinct(F.transform("pieces", name)))).where("name <> ''")
+    rest = F.filter("pieces", lambda piece: name(piece) != F.col("name")).alias("rest")
+    groups = named.groupBy("host", "name", "before", rest, "after").agg(
+        F.count(F.lit(1)).alias("pages"), (F.min("text") != F.max("text")).alias("differs")).where("pages > 1")
+    return groups.groupBy("host", "name").agg(
+        F.count(F.lit(1)).alias("groups"), F.count_if("differs").alias("differing")).withColumn("ignorable", F.col("differing") == 0)

@@ -313,6 +313,14 @@ def link_reach(spark: SparkSession, folder: str, max_links: int = 3) -> DataFram
     return links.link_reach(_linked(spark, folder), max_links)
 
 
+def url_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Which URL parameters of each host never change what a page says, such as
+    session ids, so that crawls can ignore them."""
+    usable = content.parsed(*map(F.col, ("status_code", "error", "content_type", "html")))
+    pages = latest_snapshot(spark, folder, ("host",)).where(usable & F.col("url").contains("?"))
+    return links.url_parameters(pages.select("url", F.lower("host").alias("host"), C.visible_text(F.col("html")).alias("text")))
+
+
 def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct link targets per source host."""
     return links.approx_distinct_targets(_edges(spark, folder))
