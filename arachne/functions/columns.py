@@ -70,6 +70,12 @@ def abs_urls(base: pd.Series, html: pd.Series) -> pd.Series:
     return pd.Series([_urls.resolve_all(b, _html.anchor_hrefs(h)) for b, h in zip(base, html)], dtype=object)
 
 
+@pandas_udf(_STRINGS)
+def text_blocks(html: pd.Series) -> pd.Series:
+    """Blocks of visible text of each HTML body (null stays null)."""
+    return pd.Series([_html.text_blocks(h) for h in html], dtype=object)
+
+
 # Scanning is deterministic, but declaring the UDFs otherwise stops the
 # optimizer from inlining one scan into several consumers, which would run
 # the Python pass once per consumer.

@@ -45,6 +45,12 @@ _ATTR = re.compile(
 )
 
 
+# Start and end tags at which a page's text falls into blocks.
+_BLOCK = re.compile(
+    r"</?(?:address|article|aside|blockquote|body|dd|div|dl|dt|footer|form|h[1-6]|head|header|li|main|nav|ol|p|pre"
+    r"|section|table|td|th|title|tr|ul)(?=[\s/>])", re.I)
+
+
 def _decode(s: str) -> str:
     return _html.unescape(s) if "&" in s else s
 
@@ -106,3 +112,19 @@ def text_and_hrefs(markup: str | None) -> tuple[str | None, list[str] | None]:
                 hrefs.append(href)
     parts.append(markup[last:])
     return _decode("".join(parts)), hrefs
+
+
+def text_blocks(markup: str | None) -> list[str] | None:
+    """Visible text of ``markup`` cut at block tags, each block with runs of
+    white space as one space; empty blocks are left out."""
+    if markup is None:
+        return None
+    blocks, last = [[]], 0
+    for start, end, tag in _tokens(markup):
+        blocks[-1].append(markup[last:start])
+        last = end
+        if _BLOCK.match(tag):
+            blocks.append([])
+    blocks[-1].append(markup[last:])
+    texts = (re.sub(r"[ \t\n\f\r]+", " ", _decode("".join(b))).strip(" ") for b in blocks)
+    return [t for t in texts if t]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from arachne.functions import columns as C
+from arachne.plans import storage
 
 def _empty_links() -> Column:
     return F.array().cast("array<string>")
@@ -216,3 +217,23 @@ def pages_for_specs(pages: DataFrame, specs: DataFrame) -> DataFrame:
         .where((F.col("status_code") < 400) | F.col("_per"))
         .drop("kw", "_per")
     )
+
+
+def main_text(blocks: DataFrame, min_pages: int = 5) -> DataFrame:
+    """Each page's text without what its host repeats: ``url, main_text,
+    removed``.
+
+    ``blocks`` is a stored table with one row per url: its ``host`` and the
+    array ``blocks`` of its text. A block that at least ``min_pages`` pages of
+    the host have, such as a menu, is taken out and counted in ``removed``.
+    Pages per block are summed map-side, and only the blocks that repeat are
+    joined back, so no task gathers a host's pages."""
+    digest = F.sha2("block", 256).alias("digest")
+    each = blocks.select("host", F.explode(F.array_distinct("blocks")).alias("block")).select("host", digest)
+    repeated = storage.reliable_checkpoint(each.groupBy("host", "digest").agg(F.count(F.lit(1)).alias("pages")).where(
+        F.col("pages") >= min_pages).select("host", "digest", F.lit(True).alias("repeated")))
+    placed = blocks.select("url", "host", F.posexplode_outer("blocks").alias("pos", "block")).withColumn("digest", digest)
+    own = F.when(F.col("repeated").isNull() & F.col("block").isNotNull(), F.struct("pos", "block"))
+    return placed.join(repeated, ["host", "digest"], "left").groupBy("url").agg(
+        F.array_sort(F.collect_list(own)).alias("own"), F.count("repeated").alias("removed")).select(
+        "url", F.array_join(F.col("own.block"), "\n").alias("main_text"), "removed")

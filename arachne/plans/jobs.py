@@ -219,6 +219,16 @@ def page_search(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     return ranking.best_matches(index, texts.count(), read_table(spark, folder, "crawl_specs"))
 
 
+def main_text(spark: SparkSession, folder: str, min_pages: int = 5) -> DataFrame:
+    """What each snapshot page itself says, without menus, footers and other
+    text that at least ``min_pages`` pages of its host repeat."""
+    usable = content.parsed(*map(F.col, ("status_code", "error", "content_type", "html")))
+    blocks = latest_snapshot(spark, folder, ("host",)).where(usable).select(
+        "url", F.lower("host").alias("host"), C.text_blocks(F.col("html")).alias("blocks"))
+    path = storage.write_attempt(blocks, storage.new_work_dir(spark, "text-blocks"))
+    return content.main_text(spark.read.parquet(path), min_pages)
+
+
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every stored HTML body, one row per fetch."""
     pages = _fetches(spark, folder).select("fetch_id", "html").where(F.col("html").isNotNull())
