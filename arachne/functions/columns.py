@@ -70,6 +70,17 @@ def abs_urls(base: pd.Series, html: pd.Series) -> pd.Series:
     return pd.Series([_urls.resolve_all(b, _html.anchor_hrefs(h)) for b, h in zip(base, html)], dtype=object)
 
 
+@pandas_udf(StructType([StructField("abs_urls", _STRINGS), StructField("texts", _STRINGS)]))
+def link_texts(base: pd.Series, html: pd.Series) -> pd.DataFrame:
+    """The resolved URL and the visible text of each page's anchors."""
+    urls, texts = [], []
+    for b, h in zip(base, html):
+        hrefs, found = _html.anchor_texts(h)
+        urls.append(_urls.resolve_all(b, hrefs))
+        texts.append(found)
+    return pd.DataFrame({"abs_urls": urls, "texts": texts})
+
+
 @pandas_udf(_STRINGS)
 def text_blocks(html: pd.Series) -> pd.Series:
     """Blocks of visible text of each HTML body (null stays null)."""
@@ -84,6 +95,7 @@ anchor_hrefs = anchor_hrefs.asNondeterministic()
 resolve_hrefs = resolve_hrefs.asNondeterministic()
 text_and_abs_urls = text_and_abs_urls.asNondeterministic()
 abs_urls = abs_urls.asNondeterministic()
+link_texts = link_texts.asNondeterministic()
 
 
 # A resolved URL: scheme, optional authority, path and optional query.

@@ -38,6 +38,9 @@ _TOKEN = re.compile(
 # An <a> start tag: the name is exactly "a", then white space, "/" or ">".
 _ANCHOR = re.compile(r"<a(?=[\s/>])", re.I)
 
+# A start or end tag of an anchor.
+_ANCHOR_EDGE = re.compile(r"</?a(?=[\s/>])", re.I)
+
 # One attribute: name, optionally "=" and a double-quoted, single-quoted or
 # unquoted value (unquoted runs to white space or the tag's end).
 _ATTR = re.compile(
@@ -114,6 +117,33 @@ def text_and_hrefs(markup: str | None) -> tuple[str | None, list[str] | None]:
     return _decode("".join(parts)), hrefs
 
 
+def anchor_texts(markup: str | None) -> tuple[list[str], list[str]] | tuple[None, None]:
+    """The decoded ``href`` of every anchor as in :func:`anchor_hrefs`, and the
+    visible text from the end of its tag to the next start or end tag of an
+    anchor, or to the end of the page."""
+    if markup is None:
+        return None, None
+    hrefs, texts, href, parts, last, anchor_end = [], [], None, [], 0, 0
+
+    def close():
+        if href is not None:
+            hrefs.append(href)
+            texts.append(_decode("".join(parts)))
+
+    for start, end, tag in _tokens(markup):
+        parts.append(markup[last:start])
+        last = max(last, end)
+        if start >= anchor_end and _ANCHOR_EDGE.match(tag):
+            close()
+            href, parts = None, []
+            if _ANCHOR.match(tag):
+                href, anchor_end = _anchor(markup, start + 2)
+                last = max(last, anchor_end + 1)
+    parts.append(markup[last:])
+    close()
+    return hrefs, texts
+
+
 def text_blocks(markup: str | None) -> list[str] | None:
     """Visible text of ``markup`` cut at block tags, each block with runs of
     white space as one space; empty blocks are left out."""

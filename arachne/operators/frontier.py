@@ -142,7 +142,7 @@ def share_frontier(candidates: DataFrame, caps: DataFrame, salt_buckets: int = 6
 
 
 def rank_in_order(rows: DataFrame, group, order: str, partitions: int,
-                  name: str = "rank") -> DataFrame:
+                  name: str = "rank", kind: str = "int") -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order`` within
     its group (one column name or a list of them), without putting any
     group into one task.
@@ -152,7 +152,8 @@ def rank_in_order(rows: DataFrame, group, order: str, partitions: int,
     starting offset within its group, and a row's rank is that offset plus
     its position inside the partition. The partitioned rows are checkpointed
     so both uses see the same partitioning. ``order`` values must be
-    distinct within a group.
+    distinct within a group. ``kind`` is the rank's type: groups of over two
+    thousand million rows need ``bigint``.
     """
     keys = [group] if isinstance(group, str) else list(group)
     parts = storage.reliable_checkpoint(
@@ -169,6 +170,25 @@ def rank_in_order(rows: DataFrame, group, order: str, partitions: int,
     inside = Window.partitionBy(*keys, "_pid").orderBy(order)
     return (
         parts.join(offsets, [*keys, "_pid"])
-        .withColumn(name, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.row_number().over(inside)).cast(kind))
         .drop("_pid", "_offset")
     )
+
+
+def fetch_schedule(urls: DataFrame, max_concurrent: int, partitions: int) -> DataFrame:
+    """Give each distinct URL of ``urls`` (url, host) a time ``slot``, from 0, so
+    that no slot has more than ``max_concurrent`` URLs or two of one host, in
+    as few slots as that allows.
+
+    That number is the busiest host's count of URLs or, if larger, what
+    ``max_concurrent`` at a time takes. URLs in order of host are dealt to the
+    slots in turns: a host's URLs follow each other and are no more than the
+    slots, so they never meet."""
+    if max_concurrent < 1:
+        raise ValueError(f"max_concurrent must be at least 1, got {max_concurrent!r}")
+    per_host = urls.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    busiest, total = per_host.agg(F.max("n"), F.sum("n")).first()
+    slots = max(busiest or 1, -(-(total or 0) // max_concurrent))
+    ordered = urls.select(F.lit(0).alias("_all"), F.struct("host", "url").alias("_order"))
+    return rank_in_order(ordered, "_all", "_order", partitions, "_rank", "bigint").select(
+        "_order.url", "_order.host", ((F.col("_rank") - 1) % slots).alias("slot"))

@@ -448,3 +448,16 @@ def crawl_parents(crawl: DataFrame) -> DataFrame:
     return crawl.select("crawl_id", "url", "depth", "keyword_found").join(
         linked, ["crawl_id", "depth", "url"], "left"
     ).select("crawl_id", "url", "depth", "keyword_found", "parent")
+
+
+def crawl_drift(then: DataFrame, now: DataFrame) -> DataFrame:
+    """What two crawl tables of the same crawls disagree on: URLs that only one
+    of them fetched (``gained`` now, or ``lost``), and URLs whose depth or
+    keyword hit ``changed``."""
+    def told(crawl: DataFrame, name: str) -> DataFrame:
+        return crawl.select("crawl_id", "url", F.col("depth").alias(f"{name}_depth"), F.col("keyword_found").alias(f"{name}_found"))
+
+    change = F.when(F.col("then_depth").isNull(), "gained").when(F.col("now_depth").isNull(), "lost").otherwise("changed")
+    same = F.col("then_depth").eqNullSafe(F.col("now_depth")) & F.col("then_found").eqNullSafe(F.col("now_found"))
+    return told(then, "then").join(told(now, "now"), ["crawl_id", "url"], "full").where(~same).select(
+        "crawl_id", "url", change.alias("change"), "then_depth", "now_depth", "then_found", "now_found")

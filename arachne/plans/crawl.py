@@ -26,7 +26,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arachne.operators import content, frontier, reports, snapshot
@@ -105,13 +105,66 @@ class ParsedSnapshot:
             "crawl_id", F.lower("keyword").alias("kw"), F.coalesce("parse_error_pages", F.lit(False)).alias("per")), "crawl_id")
         found = asked.join(self.pages.withColumn("stored", F.lit(True)), "url", "left").join(
             self.mentions.withColumn("mentioned", F.lit(True)), ["url", "kw"], "left")
+        return self.records(found, F.col("stored").isNotNull())
+
+    @staticmethod
+    def records(found: DataFrame, stored: Column) -> DataFrame:
+        """Page records of URLs joined with what is stored of them."""
         parsed = F.coalesce(F.col("_scannable") & ((F.col("status_code") < 400) | F.col("per")), F.lit(False))
         return found.select(
-            "crawl_id", "url", F.when(F.col("stored").isNull(), 404).otherwise(F.col("status_code")).alias("status_code"), "error",
+            "crawl_id", "url", F.when(~stored, 404).otherwise(F.col("status_code")).alias("status_code"), "error",
             (parsed & F.col("mentioned").isNotNull()).alias("keyword_found"),
             F.when(parsed, F.col("_links")).otherwise(F.array().cast("array<string>")).alias("links"))
 
 
+class ParsedHistory(ParsedSnapshot):
+    """The stored web as it was at a moment of each crawl's own.
+
+    ``pages`` and ``mentions`` hold every fetch, not only the latest of its URL,
+    with the ``fetch_id`` in both; ``moments`` has (crawl_id, moment). A URL
+    answers with its latest fetch up to the crawl's moment, found by a narrow
+    aggregate that combines map-side, and with 404 when there was none."""
+
+    def __init__(self, pages: DataFrame, mentions: DataFrame, moments: DataFrame):
+        super().__init__(pages, mentions)
+        self.moments = moments
+
+    @staticmethod
+    def parsed(spark: SparkSession, fetches: DataFrame, specs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+        """The pages and mentions of all fetches, each parsed once and stored
+        under ``path``."""
+        columns = ("fetch_id", "url", "fetched_ts", "status_code", "error", "content_type", "html")
+        scanned = spark.read.parquet(storage.step(spark, f"{path}/pages", lambda: content.scan_responses(
+            snapshot.dedupe_fetches(fetches.select(*columns), parse_parallelism(spark)))))
+        keywords = specs.select(F.lower("keyword").alias("kw")).where("kw is not null").distinct()
+        mentions = storage.step(spark, f"{path}/mentions", lambda: content.match_keywords(
+            scanned.where("_scannable").select("fetch_id", "_text"), keywords))
+        return scanned.drop("_text", "content_type"), spark.read.parquet(mentions)
+
+    def level(self, kept: DataFrame, specs: DataFrame) -> DataFrame:
+        asked = kept.select("crawl_id", "url").join(self.moments, "crawl_id")
+        latest = asked.join(self.pages.select("url", "fetched_ts", "fetch_id"), "url").where("fetched_ts <= moment").groupBy(
+            "crawl_id", "url").agg(F.max(F.struct("fetched_ts", "fetch_id"))["fetch_id"].alias("fetch_id"))
+        answers = latest.join(self.pages.drop("url", "fetched_ts"), "fetch_id")
+        found = kept.select("crawl_id", "url").join(specs.select(
+            "crawl_id", F.lower("keyword").alias("kw"), F.coalesce("parse_error_pages", F.lit(False)).alias("per")), "crawl_id").join(
+            answers, ["crawl_id", "url"], "left").join(
+            self.mentions.withColumn("mentioned", F.lit(True)), ["fetch_id", "kw"], "left")
+        return self.records(found, F.col("fetch_id").isNotNull())
+
+
+def crawls_then_and_now(spark: SparkSession, specs: DataFrame, starts: DataFrame, fetches: DataFrame,
+                        work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every valid crawl over the web as stored when it was submitted, and over
+    the web as stored now. Page bodies are parsed once for both."""
+    valid = frontier.valid_specs(specs)
+    pages, mentions = ParsedHistory.parsed(spark, fetches, valid, f"{work_dir}/parsed")
+    moments = {"then": F.col("submitted_ts"), "now": F.lit(datetime(9999, 1, 1, tzinfo=timezone.utc))}
+    then, now = (run_crawl(spark, specs, starts, ParsedHistory(pages, mentions, valid.select("crawl_id", moment.alias("moment"))),
+                           f"{work_dir}/{name}") for name, moment in moments.items())
+    return then, now
+
+
 def recorded(fetcher: Fetcher, work_dir: str) -> Fetcher:
     """``fetcher`` with its responses written under ``work_dir`` and read
     back. A live page may answer differently when asked again, so a lost

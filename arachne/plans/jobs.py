@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arachne.functions import columns as C
-from arachne.operators import content, frontier, links, ranking, reports, scaling, snapshot, substrings
+from arachne.operators import content, frontier, intervals, links, ranking, reports, scaling, shifts, snapshot, substrings
 from arachne.plans import storage
 from arachne.plans.crawl import (
     SnapshotFetcher,
     crawl_one,
     crawl_snapshot,
+    crawls_then_and_now,
     frontier_at,
     parse_parallelism,
     recorded,
@@ -289,6 +290,29 @@ def unvisited_targets(spark: SparkSession, folder: str) -> DataFrame:
     return links.unvisited_targets(_edges(spark, folder), _fetches(spark, folder))
 
 
+def fetch_schedule(spark: SparkSession, folder: str, max_concurrent: int = 10) -> DataFrame:
+    """When to fetch every linked URL that was never fetched: time slots with at
+    most ``max_concurrent`` URLs and one URL per host, as few as possible."""
+    found = unvisited_targets(spark, folder).select("url", links.url_host(F.col("url")).alias("host"))
+    path = storage.write_attempt(found, storage.new_work_dir(spark, "unvisited"))
+    return frontier.fetch_schedule(spark.read.parquet(path), max_concurrent, parse_parallelism(spark))
+
+
+def link_text_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs never fetched whose links' own text mentions a crawl spec's keyword,
+    with these links and the pages they stand on, to fetch the most promising
+    first. Only links to such URLs are searched."""
+    usable = content.parsed(*map(F.col, ("status_code", "error", "content_type", "html")))
+    pages = latest_snapshot(spark, folder).where(usable).select("url", C.link_texts(F.col("url"), F.col("html")).alias("found"))
+    anchors = pages.select(F.col("url").alias("src_url"), F.explode(F.arrays_zip("found.abs_urls", "found.texts")).alias("link")).where(
+        C.is_web_url(F.col("link.abs_urls"))).select("src_url", C.normalize_url(F.col("link.abs_urls")).alias("url"), F.col("link.texts").alias("_text"))
+    unfetched = anchors.join(_fetches(spark, folder).select("url"), "url", "left_anti")
+    path = storage.write_attempt(unfetched, storage.new_work_dir(spark, "link-texts"))
+    asked = read_table(spark, folder, "crawl_specs").where(F.col("keyword").isNotNull()).select("crawl_id", F.lower("keyword").alias("kw"))
+    return content.match_keywords(spark.read.parquet(path), asked.select("kw").distinct()).join(asked, "kw").groupBy(
+        "crawl_id", "url").agg(F.count(F.lit(1)).alias("links"), F.count_distinct("src_url").alias("source_pages"))
+
+
 def inlink_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per linked URL: linking pages, links and whether it is stored."""
     return links.inlink_counts(_edges(spark, folder), _stored_urls(spark, folder))
@@ -460,6 +484,13 @@ def crawl_revisit_cost(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crawl_revisit_cost(_crawl(spark, folder), frontier.seed_frontier(specs, starts))
 
 
+def crawl_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which results of the requested crawls are out of date: each crawl over the
+    web as stored when it was requested, against the same crawl now."""
+    specs, starts = _specs_starts(spark, folder)
+    return reports.crawl_drift(*crawls_then_and_now(spark, specs, starts, _fetches(spark, folder), storage.new_work_dir(spark, "drift")))
+
+
 def cap_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl and depth: candidates, URLs kept and URLs the cap cut."""
     specs, starts = _specs_starts(spark, folder)
@@ -730,6 +761,18 @@ def speedup_gap(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.speedup_gap(scaling.scaling_report(_runs(spark, folder)))
 
 
+def speedup_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each configuration's speedup can be trusted, given how much its
+    run times vary."""
+    return intervals.speedup_intervals(_runs(spark, folder))
+
+
+def run_time_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When a configuration's run times changed lastingly, such as after a
+    slow-down."""
+    return shifts.run_time_shifts(_runs(spark, folder), parse_parallelism(spark))
+
+
 def scaling_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Change in time and serial fraction from one core count to the next."""
     return scaling.scaling_trend(scaling.scaling_report(_runs(spark, folder)))
