@@ -8,6 +8,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 #: Stands for a space inside pieces; a marked word starts with it.
 MARK = "▁"
 
-#: Marked words whose ids a task remembers, and texts it takes in at once.
+#: Marked words, and pairs of pieces, that a task remembers, and texts it takes in at once.
 _REMEMBERED, _TEXTS = 700_000, 256
 
 
@@ -57,16 +58,27 @@ class PieceEncoder:
         self._words: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text by the definition of BPE: join the
-        neighbours that make the best-scored piece, the first of equals,
-        until none are left to join."""
-        parts = list(text)
-        while True:
-            pairs = [(-self._score[p], i) for i, p in enumerate(map("".join, zip(parts, parts[1:]))) if p in self._score]
-            if not pairs:
-                return parts
-            _, i = min(pairs)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        """The pieces of a text by the definition of BPE: join the neighbours
+        that make the best-scored piece, the first of equals, until none are
+        left to join. Pairs wait in a queue, so long texts take little more
+        than proportional time; a pair that has changed meanwhile is passed
+        over."""
+        score, parts, end = self._score, list(text), len(text)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        queue = [(-score[p], i, p) for i, p in enumerate(map("".join, zip(parts, parts[1:]))) if p in score]
+        heapify(queue)
+        while queue:
+            _, i, piece = heappop(queue)
+            j = after[i]
+            if j == end or not parts[i] or parts[i] + parts[j] != piece:
+                continue
+            parts[i], parts[j], after[i] = piece, "", after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < end and (pair := parts[left] + parts[after[left]]) in score:
+                    heappush(queue, (-score[pair], left, pair))
+        return [p for p in parts if p]
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether BPE leaves ``piece`` whole and apart after ``before``."""
@@ -107,6 +119,8 @@ class PieceEncoder:
         """The ids of each text as 32-bit numbers."""
         if len(self._words) > _REMEMBERED:
             self._words.clear()
+        if len(self._follows) > _REMEMBERED:
+            self._follows.clear()
         marked = []
         for text in texts:
             words = text.replace(MARK, " ").split(" ") if text else []

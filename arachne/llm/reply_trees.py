@@ -65,15 +65,18 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Null roles and texts count as empty, null scores as zero; a line break in
     a role becomes a space. A message whose parent is missing, or that is its
-    own ancestor, hangs on no root and is in no path. Messages without a tree
-    or node can't be placed and are left out; other columns are ignored."""
+    own ancestor, hangs on no root and is in no path. A message delivered
+    several times counts once; of different ones with the same node, the first
+    in order of parent, score and text does. Messages without a tree or node
+    can't be placed and are left out; other columns are ignored."""
     role = F.regexp_replace(escaped(F.coalesce("role", F.lit(""))), "\n", " ")
     head = F.concat(F.lit(OPEN), role, F.lit("\n"))
     text = escaped(F.coalesce("text", F.lit("")))
-    turns = stored(messages.where("tree is not null and node is not null").select(
-        "tree", "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
+    turns = stored(messages.where("tree is not null and node is not null").groupBy("tree", "node").agg(F.min(F.struct(
+        "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
         F.concat(head, text, F.lit(CLOSE)).alias("turn"), (F.col("role") == "assistant").alias("speaks"),
-        F.char_length(head).alias("head"), F.char_length(text).cast("long").alias("said")), "turns")
+        F.char_length(head).alias("head"), F.char_length(text).cast("long").alias("said"))).alias("m")).select(
+        "tree", "node", "m.*"), "turns")
     turns = turns.withColumn("length", F.col("head") + F.col("said") + len(CLOSE))
     levels, paths = _ancestors(turns)
 

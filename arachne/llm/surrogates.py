@@ -31,6 +31,15 @@ SYLLABLES = {
     "cyrillic": "ба да фе га ли ко ла ме но па ри со та ве ни зу",
 }
 
+#: Offices and degrees that may stand between a title and a name. They are
+#: no names themselves: "Mr. President".
+OFFICES = (r"President|Chairman|Chancellor|Speaker|Secretary|Minister(?:in)?|Ambassador|Senator|Mayor|Judge|Justice|Director"
+           r"|Professor(?:in)?|Doctor|Doktor|Dr\.|Präsident(?:in)?|Kanzler(?:in)?|Bundeskanzler(?:in)?|Direktor(?:in)?"
+           r"|Président|Présidente|Ministre|Presidente|Presidenta|Ministro|Ministra|Президент|Министр|Профессор")
+
+#: Country codes of phone numbers: one or two digits as listed, else three.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 
 #: Each kind of entity and how it looks, in order of preference.
@@ -43,7 +52,8 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
              r"|(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)|(?<![\d.-])\d{3}(?<dash>[.-])\d{3}\k<dash>\d{4}(?![\d-])",
-    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{'|'.join(TITLES.values())}) ){_NAME}(?: {_NAME})?",
+    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{'|'.join(TITLES.values())}) (?:(?:{OFFICES}) )?)"
+            rf"(?!(?:{OFFICES})(?!\p{{L}})){_NAME}(?: {_NAME})?",
 }
 
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -54,7 +64,7 @@ HINT = (r"[@0-9]|[MFHSг](?:rs?|s|iss|me|adame|onsieur|rau|err|eñora?|ra|осп
         r"|AKIA|gh[pousr]_|sk-|[A-Fa-f]{32}")
 
 #: Digits at the end of a number that identify its owner. What stands before
-#: them, such as a country's code, is kept.
+#: them is kept. Phone numbers with another country code than 1 count whole.
 DIGITS = {"phone": 10, "card": 16, "ssn": 9}
 
 
@@ -102,7 +112,7 @@ def _surrogate(key: str, attempt: int) -> Column:
     def drawn(digest: Column) -> Column:
         padded = lambda below, width: F.lpad(_number(digest, below).cast("string"), width, "0")
         octet = lambda at: F.conv(F.substring(digest, at, 2), 16, 10)
-        grown = F.lit(attempt)
+        grown, code = F.lit(attempt), F.regexp_extract(identity, COUNTRY_CODE, 0)
         longer = F.concat(digest, F.sha2(digest, 256))
         secret = F.when(identity.rlike("^[0-9a-f]+$"), F.substr(longer, F.lit(1), F.length(identity))).otherwise(
             F.concat(F.substring(identity, 1, 4), F.substr(
@@ -116,7 +126,8 @@ def _surrogate(key: str, attempt: int) -> Column:
             (kind == "ip", F.concat_ws(".", 240 + _number(digest, 16), octet(17), octet(19), octet(21))),
             (kind == "card", _with_check_digit(F.concat(F.substring(identity, 1, 1), padded(10**14, 14)))),
             (kind == "ssn", F.concat(F.lit("9"), padded(10**8, 8))),
-            (kind == "phone", (_number(digest, 8 * 10**9) + 2 * 10**9).cast("string")),
+            (kind == "phone", F.when(identity.startswith("+"), F.concat(code, F.substr(
+                F.translate(digest, "abcdef", "234567"), F.lit(1), F.length(identity) - F.length(code)))).otherwise((_number(digest, 8 * 10**9) + 2 * 10**9).cast("string"))),
             *names,
             *[(kind == f"surname-{script}", F.initcap(_invented(digest, grown + 4, script))) for script in SYLLABLES]])
 
@@ -126,20 +137,23 @@ def _surrogate(key: str, attempt: int) -> Column:
 def _elements(found: Column, between: Column) -> Column:
     """The entities of a text in order, each with the text that leads to it.
     The words of a name are entities of their own, so that a surname alone
-    still refers to the same person."""
+    still refers to the same person. A number that looks like a card's but has
+    no valid check digit is of no kind, and stays."""
     women = "|".join(t for (_, gender), t in TITLES.items() if gender == "f")
 
     def parts(value: Column, i: Column) -> Column:
         lead = F.get(between, i)
         script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-        gender = F.when(lead.rlike(f"(?:{women}) $"), "f").otherwise("m")
+        gender = F.when(lead.rlike(f"(?:{women}) (?:(?:{OFFICES}) )?$"), "f").otherwise("m")
         part = lambda lead, value, kind, identity: F.struct(
             lead.alias("lead"), value.alias("value"), kind.alias("kind"), identity.alias("identity"))
         surname = F.substring_index(value, " ", -1)
         given = F.substring_index(value, " ", 1)
         of_surname = lambda lead: part(lead, surname, F.concat(F.lit("surname-"), script), surname)
         simple = [(value.rlike(f"^(?:{PATTERNS[k]})$"), F.array(part(
-            lead, value, F.lit(k), F.right(_digits(value), F.lit(DIGITS[k])) if k in DIGITS else
+            lead, value, F.when(let(_digits(value), lambda d: _with_check_digit(F.left(d, F.lit(15))) == d), k) if k == "card" else F.lit(k),
+            F.when(value.rlike(r"^\+(?!1)"), F.concat(F.lit("+"), _digits(value))).otherwise(
+                F.right(_digits(value), F.lit(DIGITS[k]))) if k in DIGITS else
             F.lower(value) if k == "email" else
             F.when(value.rlike("^[0-9A-Fa-f]+$"), F.lower(value)).otherwise(value) if k == "secret" else value)))
             for k in PATTERNS if k != "name"]
@@ -183,10 +197,12 @@ def _rendered(value: Column, kind: Column, surrogate: Column) -> Column:
     """``surrogate`` in the format of ``value``: a number's digits take the
     places of the digits they replace, and a hex secret in capitals gets
     capitals; anything else stands as it is."""
+    number = _digits(surrogate)
+
     def character(c: Column, i: Column) -> Column:
         after = F.length(_digits(F.substr(value, i + 2, F.length(value))))
-        own = c.rlike(r"\d") & (after < F.length(surrogate))
-        return F.when(own, F.substr(surrogate, F.length(surrogate) - after, F.lit(1))).otherwise(c)
+        own = c.rlike(r"\d") & (after < F.length(number))
+        return F.when(own, F.substr(number, F.length(number) - after, F.lit(1))).otherwise(c)
 
     digits = F.array_join(F.transform(F.split(value, ""), character), "")
     capitals = (kind == "secret") & value.rlike("^[0-9]*[A-F][0-9A-F]*$")
@@ -240,11 +256,13 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     rows = stored(docs.where(has_any).select(*columns, pieces.alias("__pieces"), F.monotonically_increasing_id().alias("__row")),
                   "texts-with-entities")
     mentions = rows.select("__row", F.posexplode("__pieces.elements")).select("__row", "pos", "col.*")
-    table = surrogate_table(mentions.select("kind", "identity"), key)
-    replaced = mentions.join(table, ["kind", "identity"]).select("__row", F.struct(
-        "pos", F.concat("lead", _rendered(F.col("value"), F.col("kind"), F.col("surrogate"))).alias("text")).alias("part"))
+    known = mentions.where("kind is not null")
+    part = lambda text, new: F.struct("pos", F.concat("lead", text).alias("text"), F.lit(new).alias("new")).alias("part")
+    replaced = known.join(surrogate_table(known.select("kind", "identity"), key), ["kind", "identity"]).select(
+        "__row", part(_rendered(F.col("value"), F.col("kind"), F.col("surrogate")), True)).union(
+        mentions.where("kind is null").select("__row", part("value", False)))
     texts = replaced.groupBy("__row").agg(F.array_sort(F.collect_list("part")).alias("__parts"))
     changed = rows.join(texts, "__row").withColumn(
         "text", F.concat(F.array_join("__parts.text", ""), "__pieces.tail")).select(
-        *columns, F.size("__parts").cast("long").alias("n_replaced"))
+        *columns, F.size(F.filter("__parts", lambda p: p["new"])).cast("long").alias("n_replaced"))
     return docs.where(~has_any).select(*columns, F.lit(0).cast("long").alias("n_replaced")).union(changed)

@@ -32,11 +32,14 @@ WARC_SCHEMA = pa.schema([
 
 
 def _http(block: bytes) -> tuple[bytes, bytes]:
-    """The HTTP header of a record's block, if it has one, and the payload."""
+    """The HTTP header of a record's block, if it has one, and the payload.
+    Lines may end with a bare line feed, as many servers sent them; a header
+    that no empty line ends is all there is."""
     if not block.startswith(b"HTTP/"):
         return b"", block
-    header, gap, payload = block.partition(b"\r\n\r\n")
-    return header + gap, payload
+    gap = re.search(rb"\n\r?\n", block)
+    end = gap.end() if gap else len(block)
+    return block[:end], block[end:]
 
 
 def arc_records(data: bytes) -> Iterator[tuple]:
@@ -127,19 +130,29 @@ def _record_id(archive: Column, position: Column) -> Column:
                     F.lit(">"))
 
 
+def _warc_date(date: Column) -> Column:
+    """An ARC date of up to 14 digits as WARC writes it, as exact as the date is
+    valid: 19970000000000 gives 1997. WARC needs a date, so one without a valid
+    year gives 1970."""
+    digits = F.rpad(date, 14, "0")
+    groups = r"(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)"
+    forms = [("yyyyMMddHHmmss", "$1-$2-$3T$4:$5:$6Z"), ("yyyyMMdd", "$1-$2-$3"), ("yyyyMM", "$1-$2"), ("yyyy", "$1")]
+    return F.coalesce(*[F.when(F.try_to_timestamp(F.left(digits, F.lit(len(form))), F.lit(form)).isNotNull(),
+                               F.regexp_replace(digits, groups, shape)) for form, shape in forms], F.lit("1970"))
+
+
 def converted(records: DataFrame, order: Column) -> DataFrame:
     """ARC ``records`` with what WARC adds: record_id, warc_date,
     payload_digest (SHA-256), record_type and refers_to.
 
     Of records with equal payloads of at least LEAST_REVISITED bytes, the
     first in ``order`` (a long, distinct within equal payloads) is a response
-    and the others revisit it. Records fetched by other protocols than HTTP
-    are of type resource and never revisits. The digests of copied payloads
+    and the others revisit it. Records without an HTTP header, such as those
+    fetched by other protocols, are of type resource and never revisits. The digests of copied payloads
     are stored first: where they are few, payloads then move nowhere."""
-    moment = F.to_timestamp(F.rpad("date", 14, "0"), "yyyyMMddHHmmss")
     rows = records.withColumns({
         "record_id": _record_id(F.col("archive"), F.col("position")),
-        "warc_date": F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "warc_date": _warc_date(F.col("date")),
         "payload_digest": F.sha2("payload", 256),
         "__order": order,
         "__long": (F.octet_length("payload") >= LEAST_REVISITED) & (F.octet_length("http_header") > 0)})
@@ -152,11 +165,24 @@ def converted(records: DataFrame, order: Column) -> DataFrame:
         "refers_to": F.when(revisits, F.col("__original"))}).drop("__order", "__long", "__first", "__original")
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, where that is zero.
+
+    A member ends with its record's length in four bytes, lowest first. Below
+    16 MiB the last one is zero, which the writer puts back as it ends a line.
+    After a longer record it adds a zero, which readers of gzip pass over."""
+    for batch in batches:
+        for record in batch.column(0):
+            member = gzip.compress(record.as_py(), 6, mtime=0)
+            yield pa.record_batch([pa.array([member.removesuffix(b"\0")], pa.binary())], ["member"])
+
+
 def write_warc(records: DataFrame, path: str) -> None:
     """Write ``converted`` records as gzipped WARC 1.1 archives, one per task,
-    into the new folder ``path``. A revisit keeps its HTTP header and leaves
-    out the payload. Spark's text writer puts the two line breaks that end a
-    record, and its commit makes repeated tasks harmless."""
+    into the new folder ``path``. Each record is a gzip member of its own, so
+    that it can be read from its offset alone. A revisit keeps its HTTP header
+    and leaves out the payload. Spark's text writer puts the members one after
+    the other, and its commit makes repeated tasks harmless."""
     revisit = F.col("record_type") == "revisit"
     block = F.concat("http_header", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     line = lambda name, value: F.when(value.isNotNull(), F.concat(F.lit(name + ": "), value))
@@ -168,5 +194,6 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         line("Content-Type", F.when(http, "application/http;msgtype=response").otherwise(F.col("mime"))),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit(_CRLF))
-    records.select(F.concat(header.cast("binary"), block).cast("string").alias("value")).write \
-        .option("lineSep", _CRLF * 2).option("compression", "gzip").text(path)
+    whole = records.select(F.concat(header.cast("binary"), block, F.lit((_CRLF * 2).encode())).alias("record"))
+    whole.mapInArrow(_members, "member binary").select(F.col("member").cast("string").alias("value")).write \
+        .option("lineSep", "\0").option("compression", "none").text(path)

@@ -262,6 +262,28 @@ def test_pieces_equal_those_of_the_models_library(spark, data_dir, odd, none):
     assert with_pieces(none).count() == 0
 
 
+def test_pieces_of_very_long_white_space_and_words(spark):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "  " + "function(a,b){return};" * 45_000, "a" + " " * 99_999 + "b"]
+    rows = with_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: list(r.ids) for r in rows} == {i: library.encode(t) for i, t in enumerate(texts)}
+
+
+def test_surrogates_keep_country_codes_offices_and_other_numbers(spark):
+    rows = [(1, "+47 22 33 44 55, +49 30 901820 or +4722334455"), (2, "Order 1234567812345678 of card 4785 3805 9239 1139"),
+            (3, "Mr. President spoke. The President left."), (4, "Frau Professor Schmidt; Mr. President Adams. Adams, President"),
+            (5, "1234567812345678")]
+    found = {r.doc_id: r for r in pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    phones = re.fullmatch(r"(\+47 \d\d \d\d \d\d \d\d), \+49 \d\d \d{6} or (\+47\d{8})", found[1].text)
+    assert phones and phones[1].replace(" ", "") == phones[2] and "22 33" not in found[1].text and "901820" not in found[1].text
+    assert re.fullmatch(r"Order 1234567812345678 of card \d{4} \d{4} \d{4} \d{4}", found[2].text) and "4785" not in found[2].text
+    assert found[3].text == rows[2][1] and found[5].text == rows[4][1]
+    assert re.fullmatch(r"Frau Professor (\w+); Mr\. President (\w+)\. \2, President", found[4].text) and "Adams" not in found[4].text
+    assert [found[i].n_replaced for i in range(1, 6)] == [3, 1, 0, 3, 0]
+
+
 def test_surrogates_are_consistent_and_leave_the_rest(spark, none):
     rows = [
         (1, "Mr. John Smith met Mrs. Ann Smith. Write to J.S@mail.test or j.s@mail.test."), (2, "Mr. Smith, +1 (743) 555-3824"),
