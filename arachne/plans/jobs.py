@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arachne.functions import columns as C
-from arachne.operators import content, frontier, intervals, links, ranking, reports, scaling, shifts, snapshot, substrings
+from arachne.operators import content, core, frontier, intervals, links, ranking, reports, scaling, shifts, snapshot, substrings
 from arachne.plans import storage
 from arachne.plans.crawl import (
     SnapshotFetcher,
@@ -341,6 +341,14 @@ def link_rank(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.link_rank(_linked(spark, folder))
 
 
+def web_core(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages can reach each other by links, and how all others connect to
+    the largest such group, to choose start URLs that reach much."""
+    path = storage.write_attempt(_linked(spark, folder).select("url", "links"), storage.new_work_dir(spark, "links"))
+    pages = spark.read.parquet(path)
+    return core.web_core(pages, links.flatten_links(pages))
+
+
 def link_reach(spark: SparkSession, folder: str, max_links: int = 3) -> DataFrame:
     """From about how many URLs each URL can be reached within ``max_links``
     links, to see which pages crawls will hardly ever find."""
