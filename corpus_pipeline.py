@@ -19,8 +19,9 @@ from arachne.llm.surrogates import pseudonymised
 from arachne.llm.tables import stored
 from arachne.sources.tables import read_table
 
-#: Keys the surrogates, so that a repeated run gives the same texts.
-SURROGATE_KEY = "corpus"
+#: The session setting with the secret key of the surrogates. Without one, the
+#: default gives repeatable texts that anyone who knows it can link to guesses.
+KEY_SETTING, DEFAULT_KEY = "arachne.surrogate.key", "corpus"
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data and secrets become surrogates; n_chars is counted anew."""
-    replaced = pseudonymised(docs, SURROGATE_KEY)
+    replaced = pseudonymised(docs, spark.conf.get(KEY_SETTING, DEFAULT_KEY))
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return replaced.select(docs.columns)
