@@ -3,68 +3,73 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from arachne.llm.tables import without
-
-#: Small groups are scheduled in this many bundles; larger groups, of which
-#: there can be no more than this, one by one.
-BUNDLES = 4096
+from arachne.llm.tables import stored, without
 
 #: Rows numbered together when places within a shard are given out.
 CHUNK_ROWS = 20_000
 
 
-def longest_first(sizes: Iterable[int], shards: int) -> list[int]:
-    """The shard of each item: largest items first, each to the shard with
-    the least load so far (the lowest-numbered of equals)."""
-    sizes = list(sizes)
-    loads = [(0, s) for s in range(shards)]
-    placed = [0] * len(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        load, shard = loads[0]
-        heapq.heapreplace(loads, (load + sizes[i], shard))
-        placed[i] = shard
-    return placed
+def longest_first(sizes: Iterable[tuple[int, int]], shards: int) -> Iterator[list[int]]:
+    """How many items of each size every shard gets, if each item goes to the
+    shard with the least load so far (the lowest-numbered of equals).
+
+    ``sizes`` are pairs of a size above 0 and its number of items, largest
+    size first. Of many equal items, those that start below the highest level
+    that all of them reach are dealt at once; the heap deals the rest."""
+    loads = [(0, shard) for shard in range(shards)]
+    for size, count in sizes:
+        dealt = [0] * shards
+        if count > shards:
+            least = loads[0][0]
+
+            def below(level: int) -> list[int]:
+                return [max(0, -((load - least - level) // size)) for load, _ in loads]
+
+            level = bisect_right(range(size * count + 1), count, key=lambda up: sum(below(up))) - 1
+            for (_, shard), items in zip(loads, below(level)):
+                dealt[shard] = items
+            loads = [(load + size * dealt[shard], shard) for load, shard in loads]
+            heapq.heapify(loads)
+        for _ in range(count - sum(dealt)):
+            load, shard = loads[0]
+            heapq.heapreplace(loads, (load + size, shard))
+            dealt[shard] += 1
+        yield dealt
 
 
 def balanced_shards(rows: DataFrame, group: str, size: str, shards: int) -> DataFrame:
     """``rows`` with a ``shard`` column, such that rows of equal ``group``
     share a shard and the shards' sums of ``size`` are nearly equal.
 
-    Groups are placed by longest processing time first. A group larger than
-    the total divided by BUNDLES is scheduled by itself, which holds for
-    fewer than BUNDLES groups; all others are scheduled in bundles chosen by
-    hash. So the scheduler sees a bounded number of items however many groups
-    there are, and rows find their shard through two small broadcast tables.
+    Every group is placed by longest processing time first. Groups of one size
+    are interchangeable, so the scheduler sees only how many groups each size
+    has, and a group finds its shard by its rank among those of its size.
+    Different sizes add up to no more than the total, so there are fewer of
+    them than the square root of twice the total, however many groups there
+    are.
 
-    Null groups are one group. Null or negative sizes count as zero. No shard
-    can be smaller than its largest group allows.
+    Null groups are one group. Null or negative sizes count as zero, and a
+    group without any size is placed as if it had size 1. No shard can be
+    smaller than its largest group allows.
     """
     rows = without(rows, "shard")
-    spark = rows.sparkSession
     weight = F.greatest(F.coalesce(F.col(size), F.lit(0)), F.lit(0))
-    total = rows.agg(F.sum(weight)).first()[0] or 0
-    bundle = F.pmod(F.xxhash64(group), F.lit(BUNDLES)).cast("int")
-    sums = rows.groupBy(group).agg(F.sum(weight).alias("__size"))
-    large = F.col("__size") * BUNDLES > total
-    items = sums.groupBy(F.when(large, F.col(group)).alias("__group"), large.alias("__large"),
-                         F.when(~large, bundle).alias("__bundle")).agg(F.sum("__size").alias("__size"))
-    found = sorted(items.collect(), key=lambda r: (r["__large"], r["__bundle"] or 0, str(r["__group"])))
-    placed = list(zip(found, longest_first((r["__size"] for r in found), shards)))
-    alone = spark.createDataFrame([(r["__group"], s) for r, s in placed if r["__large"]],
-                                  items.select("__group", F.lit(0).alias("__alone")).schema)
-    bundled = spark.createDataFrame([(r["__bundle"], s) for r, s in placed if not r["__large"]],
-                                    "__bundle int, __bundled int")
-    return (rows.withColumn("__bundle", bundle)
-            .join(F.broadcast(bundled), "__bundle", "left")
-            .join(F.broadcast(alone), F.col(group).eqNullSafe(F.col("__group")), "left")
-            .withColumn("shard", F.coalesce("__alone", "__bundled"))
-            .drop("__bundle", "__bundled", "__group", "__alone"))
+    groups = stored(rows.groupBy(F.col(group).alias("__group")).agg(
+        F.greatest(F.sum(weight), F.lit(1)).cast("long").alias("__size")), "group-sizes")
+    counts = [tuple(r) for r in groups.groupBy("__size").count().orderBy(F.desc("__size")).collect()]
+    ends = [(size, list(accumulate(dealt))) for (size, _), dealt in zip(counts, longest_first(counts, shards))]
+    dealt = rows.sparkSession.createDataFrame(ends, "__size long, __ends array<long>")
+    placed = stored(numbered(groups, "__size", "__rank").join(dealt, "__size").select(
+        "__group", F.size(F.filter("__ends", lambda end: end <= F.col("__rank"))).alias("shard")), "group-shards")
+    return rows.join(placed, F.col(group).eqNullSafe(F.col("__group"))).drop("__group")
 
 
 def numbered(rows: DataFrame, within: str, name: str = "slot") -> DataFrame:

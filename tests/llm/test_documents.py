@@ -331,9 +331,23 @@ def test_surrogates_stay_distinct(spark):
     assert len(rows) == len({r.identity for r in rows}) == len({r.surrogate for r in rows}) == 3000
 
 
+def dealt_one_by_one(sizes, shards):
+    """The items of each size in every shard, and the loads."""
+    loads, dealt = [0] * shards, defaultdict(lambda: [0] * shards)
+    for size in sorted(sizes, reverse=True):
+        shard = loads.index(min(loads))
+        loads[shard] += size
+        dealt[size][shard] += 1
+    return list(dealt.values()), loads
+
+
 def test_longest_groups_go_first():
-    placed = longest_first([7, 6, 5, 4, 3, 2], 3)
-    assert placed == [0, 1, 2, 2, 1, 0]
+    draw = random.Random(3)
+    for _ in range(300):
+        sizes = [draw.choice((1, 2, 3, 7, 40, draw.randint(1, 900))) for _ in range(draw.randint(0, 200))]
+        shards = draw.randint(1, 9)
+        assert list(longest_first(sorted(Counter(sizes).items(), reverse=True), shards)) == dealt_one_by_one(sizes, shards)[0]
+    assert list(longest_first([(10 ** 12, 1), (500, 10 ** 10)], 3)) == [[1, 0, 0], [2 * 10 ** 9, 4 * 10 ** 9, 4 * 10 ** 9]]
 
 
 def test_shards_keep_groups_together(spark, none):
@@ -346,6 +360,8 @@ def test_shards_keep_groups_together(spark, none):
         loads[r.shard] += max(r.n or 0, 0)
         slots[r.shard].append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    others = sorted(loads.values())[:-1]
-    assert others[-1] - others[0] < 0.01 * sum(others)
+    groups = Counter()
+    for _, g, n in rows:
+        groups[g] += max(n or 0, 0)
+    assert sorted(loads.values()) == sorted(dealt_one_by_one([n for n in groups.values() if n], 5)[1])
     assert numbered(balanced_shards(none, "text", "doc_id", 4), "shard").count() == 0
