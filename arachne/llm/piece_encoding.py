@@ -1,4 +1,4 @@
-"""Encoding to and decoding from the pieces of a SentencePiece BPE model."""
+"""Encoding to and decoding from the pieces of a SentencePiece model."""
 
 from __future__ import annotations
 
@@ -27,23 +27,31 @@ _REMEMBERED, _TEXTS = 700_000, 256
 class PieceEncoder:
     """Encodes marked words by a forward pass over a trie of them.
 
-    A prefix of a word has one encoding, and that ends in the one piece which
-    may follow the encoding of what is before it. So the forward state of a
-    prefix is its last piece, found from the states of shorter prefixes.
     Sorted words are the trie in depth-first order: each word keeps the
-    states of the prefix it shares with the word before it, and only its own
-    rest is computed.
+    forward states of the prefix it shares with the word before it, and only
+    its own rest is computed.
+
+    With a unigram model, the state of a prefix is the best sum of scores of
+    pieces that make it up, and the last of these pieces (Viterbi). With a BPE
+    model, a prefix has one encoding, and that ends in the one piece which may
+    follow the encoding of what is before it. So there the last piece is
+    enough, found from those of shorter prefixes.
     """
 
     def __init__(self, model: bytes):
-        """``model``: the contents of a model file. It has to be a BPE model
-        with byte fallback whose pieces never join a word to the next."""
+        """``model``: the contents of a model file. It has to be a BPE or
+        unigram model that takes texts as they are, with byte fallback, whose
+        pieces never join a word to the next."""
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(pieces.vocab_size())
         special = {i for i in ids if pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i)}
         self._score = {pieces.id_to_piece(i): pieces.get_score(i) for i in ids if i not in special}
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self._score):
             raise ValueError("the model has pieces that span words")
+        #: BPE models number their pieces, unigram models give log probabilities.
+        self._unigram = not all(score.is_integer() for score in self._score.values())
+        #: The score of a character that is no piece, as the models' library sets it.
+        self._unknown = min(self._score.values()) - 10
         self._id = {pieces.id_to_piece(i): i for i in ids if i not in special}
         self._byte = [pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._bytes = [b"" if i in special else pieces.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
@@ -93,8 +101,34 @@ class PieceEncoder:
             found += [i] if i is not None else [self._byte[b] for b in piece.encode()]
         return array("i", found).tobytes()
 
+    def _remember(self, word: str, last: list[str]) -> None:
+        """Remember the ids of ``word``, given the last piece of each prefix."""
+        pieces, end = [], len(word)
+        while end:
+            pieces.append(last[end])
+            end -= len(last[end])
+        self._words[word] = self._ids(reversed(pieces))
+
+    def _learn_unigram(self, words: list[str]) -> None:
+        """Remember the best-scored encodings of ``words``. Of equal ones, the
+        one with the longer last piece counts."""
+        best, last, previous = [0.0], [""], ""
+        score, lengths = self._score, self._lengths
+        for word in sorted(words):
+            shared = len(os.path.commonprefix((word, previous)))
+            del best[shared + 1:], last[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                found = (best[end - 1] + score.get(word[end - 1], self._unknown), 1)
+                for length in (*lengths.get(word[max(end - 3, 0):end], ()), 2):
+                    if length <= end and (piece := word[end - length:end]) in score:
+                        found = max(found, (best[end - length] + score[piece], length))
+                best.append(found[0])
+                last.append(word[end - found[1]:end])
+            self._remember(word, last)
+            previous = word
+
     def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``."""
+        """Remember the ids of ``words`` by BPE."""
         last, previous = [""], ""
         score, follows, lengths = self._score, self._follows, self._lengths
         for word in sorted(words):
@@ -109,11 +143,8 @@ class PieceEncoder:
                         if known or known is None and self._may_follow(last[start], piece):
                             last.append(piece)
                             break
-            pieces, end = [], len(word)
-            while end:
-                pieces.append(last[end])
-                end -= len(last[end])
-            self._words[word], previous = self._ids(reversed(pieces)), word
+            self._remember(word, last)
+            previous = word
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit numbers."""
@@ -130,6 +161,9 @@ class PieceEncoder:
             else:
                 marked.append([MARK + w for w in words])
         new = {w for words in marked for w in words} - self._words.keys()
+        if self._unigram:
+            self._learn_unigram(list(new))
+            return [b"".join([self._words[w] for w in words]) for words in marked]
         spaced = [w for w in new if w[1:2] == MARK]
         self._words.update((w, self._ids(self._merged(w))) for w in spaced)
         self._learn(list(new.difference(spaced)))
@@ -154,7 +188,7 @@ def with_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, ids, decoded) of ``docs``: the piece ids of each whole text,
     and the text they decode to again.
 
-    ``model`` is the path of a SentencePiece BPE model, by default
+    ``model`` is the path of a SentencePiece BPE or unigram model, by default
     piece_bpe_32k.model in the folder named by TOKENIZER_DIR. Ids equal those
     of the model's own library. Each task encodes the distinct words of what
     it reads, so nothing is shuffled. Null texts count as empty and have no

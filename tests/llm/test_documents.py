@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import struct
 import zlib
 from collections import Counter, defaultdict
 
@@ -271,6 +272,42 @@ def test_pieces_of_very_long_white_space_and_words(spark):
     assert {r.doc_id: list(r.ids) for r in rows} == {i: library.encode(t) for i, t in enumerate(texts)}
 
 
+def unigram_model(scores):
+    """The model file of a unigram model with these pieces and byte fallback,
+    which takes texts as they are."""
+    def varint(n):
+        return bytes([n & 127 | 128]) + varint(n >> 7) if n > 127 else bytes([n])
+
+    def field(number, value):
+        if isinstance(value, float):
+            return varint(number << 3 | 5) + struct.pack("<f", value)
+        if isinstance(value, int):
+            return varint(number << 3) + varint(value)
+        return varint(number << 3 | 2) + varint(len(value)) + value
+
+    normal, unknown, control, byte = 1, 2, 3, 6
+    pieces = [("<unk>", 0.0, unknown), ("<s>", 0.0, control), ("</s>", 0.0, control),
+              *((f"<0x{b:02X}>", 0.0, byte) for b in range(256)), *((p, s, normal) for p, s in scores.items())]
+    made = b"".join(field(1, field(1, p.encode()) + field(2, s) + field(3, kind)) for p, s, kind in pieces)
+    return made + field(2, field(3, 1) + field(35, 1)) + field(3, field(1, b"identity") + field(3, 1) + field(4, 0) + field(5, 1))
+
+
+def test_pieces_of_unigram_models(spark, tmp_path):
+    import sentencepiece
+
+    draw = random.Random(5)
+    names = {"".join(draw.choice("▁▁ab日") for _ in range(draw.randint(1, 6))) for _ in range(300)}
+    names = {n for n in names if not re.search("[^▁]▁", n)} | {"▁", "a", "b"}
+    # Scores in quarters make equal sums frequent, and leave them exact.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model({n: -draw.randint(1, 60) / 4 for n in sorted(names)}))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = ["", " ", "a" * 5000, " " * 5000, *("".join(draw.choice("  aabb日é") for _ in range(draw.randint(1, 60))) for _ in range(2000))]
+    rows = with_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(path)).collect()
+    assert {r.doc_id: r.ids for r in rows} == {i: library.encode(t) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.decoded for r in rows} == dict(enumerate(texts))
+
+
 def test_surrogates_keep_country_codes_offices_and_other_numbers(spark):
     rows = [(1, "+47 22 33 44 55, +49 30 901820 or +4722334455"), (2, "Order 1234567812345678 of card 4785 3805 9239 1139"),
             (3, "Mr. President spoke. The President left."), (4, "Frau Professor Schmidt; Mr. President Adams. Adams, President"),
