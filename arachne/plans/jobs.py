@@ -5,6 +5,9 @@ Each job takes a SparkSession and the folder that holds the tables
 ``run_pages``, as ``<name>.parquet``) and returns a DataFrame. Jobs that
 write outputs put them under ``out_dir`` (default: a fresh folder under the
 session's checkpoint root) and return what they wrote, read back.
+
+Reports on crawls take the ``crawl`` that :func:`keyword_crawl` returned, so
+that several can share one; without it, each runs the crawls itself.
 """
 
 from __future__ import annotations
@@ -433,63 +436,65 @@ def keyword_crawl(spark: SparkSession, folder: str, out_dir: str | None = None)
     return crawl
 
 
-def _crawl(spark, folder, cap=True, distances_only=False):
+def _crawl(spark, folder, crawl=None, cap=True, distances_only=False):
+    if crawl is not None:
+        return crawl
     specs, starts = _specs_starts(spark, folder)
     return crawl_snapshot(spark, specs, starts, _fetches(spark, folder), cap=cap,
                           distances_only=distances_only)
 
 
-def crawl_depth_report(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_depth_report(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Pages fetched and keyword hits per crawl and depth."""
-    return reports.depth_stats(_crawl(spark, folder))
+    return reports.depth_stats(_crawl(spark, folder, crawl))
 
 
-def crawl_totals(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_totals(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Total pages and hits of every valid crawl (zeros included)."""
     specs = read_table(spark, folder, "crawl_specs")
-    return reports.crawl_totals(_crawl(spark, folder), frontier.valid_specs(specs))
+    return reports.crawl_totals(_crawl(spark, folder, crawl), frontier.valid_specs(specs))
 
 
-def crawl_results(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_results(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Each attempted URL of each crawl with its keyword flag and depth."""
-    return reports.crawl_results(_crawl(spark, folder))
+    return reports.crawl_results(_crawl(spark, folder, crawl))
 
 
-def crawl_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_log_rows(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """The crawls' log entries with status and links found."""
-    return reports.crawl_log(_crawl(spark, folder))
+    return reports.crawl_log(_crawl(spark, folder, crawl))
 
 
-def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_coverage(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Per crawl: pages the snapshot answered, lacked or that failed."""
-    return reports.crawl_coverage(_crawl(spark, folder), _stored_urls(spark, folder))
+    return reports.crawl_coverage(_crawl(spark, folder, crawl), _stored_urls(spark, folder))
 
 
-def crawl_back_links(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_back_links(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Per crawl and depth: links to pages fetched earlier, at the same depth or never."""
-    return reports.crawl_back_links(_crawl(spark, folder))
+    return reports.crawl_back_links(_crawl(spark, folder, crawl))
 
 
-def host_crawl_budget(spark: SparkSession, folder: str) -> DataFrame:
+def host_crawl_budget(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Per crawl and host: pages fetched, keyword hits and failures."""
-    return reports.host_crawl_budget(_crawl(spark, folder))
+    return reports.host_crawl_budget(_crawl(spark, folder, crawl))
 
 
-def crawl_host_spread(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_host_spread(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Per crawl and depth: distinct hosts and the busiest host's share of the level."""
-    return reports.crawl_host_spread(_crawl(spark, folder))
+    return reports.crawl_host_spread(_crawl(spark, folder, crawl))
 
 
-def crawl_keyword_yield(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_keyword_yield(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Per crawl and depth: hits per fetched page and how full the cap was."""
     specs = read_table(spark, folder, "crawl_specs")
-    return reports.crawl_keyword_yield(_crawl(spark, folder), frontier.valid_specs(specs))
+    return reports.crawl_keyword_yield(_crawl(spark, folder, crawl), frontier.valid_specs(specs))
 
 
-def crawl_revisit_cost(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_revisit_cost(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """URLs cut by the cap at one level and fetched at a later one, with the delay."""
     specs, starts = _specs_starts(spark, folder)
-    return reports.crawl_revisit_cost(_crawl(spark, folder), frontier.seed_frontier(specs, starts))
+    return reports.crawl_revisit_cost(_crawl(spark, folder, crawl), frontier.seed_frontier(specs, starts))
 
 
 def crawl_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,10 +504,10 @@ def crawl_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crawl_drift(*crawls_then_and_now(spark, specs, starts, _fetches(spark, folder), storage.new_work_dir(spark, "drift")))
 
 
-def cap_pressure(spark: SparkSession, folder: str) -> DataFrame:
+def cap_pressure(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """Per crawl and depth: candidates, URLs kept and URLs the cap cut."""
     specs, starts = _specs_starts(spark, folder)
-    crawl = _crawl(spark, folder)
+    crawl = _crawl(spark, folder, crawl)
     return reports.cap_pressure(crawl, frontier.seed_frontier(specs, starts),
                                 frontier.valid_specs(specs))
 
@@ -522,13 +527,13 @@ def live_crawl(spark: SparkSession, folder: str, fetcher=None, work_dir: str | N
     return run_crawl(spark, specs, starts, recorded(fetcher or http.http_fetcher(max_concurrent=10), work), work)
 
 
-def crawl_paths(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_paths(spark: SparkSession, folder: str, crawl: DataFrame | None = None) -> DataFrame:
     """How each crawl reached each page: the page that led to it and the
     chain of links from a start URL. Paths grow level by level, each level
     stored before the next uses it."""
     work = storage.new_work_dir(spark, "crawl-paths")
     pages = spark.read.parquet(storage.write_attempt(
-        reports.crawl_parents(_crawl(spark, folder)), f"{work}/parents"))
+        reports.crawl_parents(_crawl(spark, folder, crawl)), f"{work}/parents"))
     start = F.array("url").alias("path")
     done = [storage.write_attempt(pages.where("depth = 0").select("*", start), f"{work}/level-0")]
     for depth in range(1, (pages.agg(F.max("depth")).first()[0] or 0) + 1):

@@ -1,95 +1,49 @@
 """The latest-response-per-URL snapshot table, kept current by upserts.
 
-The table is a folder of versions, each a Parquet write partitioned by
-``bucket`` (a hash of the URL). Merging a batch reads the latest version of
-only the buckets the batch touches, keeps per URL the fetch with the latest
-``fetched_ts`` and then the larger ``fetch_id``, and writes the merged
-buckets as a new version. Nothing is rewritten in place or removed: a
-bucket's current rows are those of the newest committed version holding it.
-The merge is order-independent and idempotent, so re-ingesting a batch
-changes nothing and an older fetch never replaces a newer one.
+The table is a folder to which each upsert adds its batch's latest fetch per
+URL, so an upsert costs what its batch does, however large the table is.
+Reading chooses per URL the fetch with the latest ``fetched_ts`` and then the
+larger ``fetch_id`` over all that was added. So the order of batches does not
+matter, re-ingesting a batch changes nothing, and an older fetch never
+replaces a newer one.
+
+Superseded responses stay in the folder. To leave them behind, upsert what
+:func:`read_snapshot` returns into a new table.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arachne.operators.snapshot import latest_fetches, split_malformed
 from arachne.plans import storage
 
-SNAPSHOT_COLUMNS = ("url", "fetch_id", "fetched_ts", "status_code", "error",
-                    "content_type", "html")
-
-
-def url_bucket(buckets: int):
-    return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[str]:
-    """Committed versions, oldest first (names sort by creation time)."""
-    return [
-        name for name in storage.list_dirs(spark, table_path)
-        if name.startswith("version=") and storage.is_committed(spark, f"{table_path}/{name}")
-    ]
-
-
-def current_buckets(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """For each bucket, the folder of its newest committed version.
-
-    The map has one entry per bucket, so it stays small whatever the
-    table's size."""
-    latest: dict[int, str] = {}
-    for version in _versions(spark, table_path):
-        for name in storage.list_dirs(spark, f"{table_path}/{version}"):
-            if name.startswith("bucket="):
-                latest[int(name.split("=", 1)[1])] = f"{table_path}/{version}/{name}"
-    return latest
-
-
-def _read_buckets(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.parquet(*paths).select(*SNAPSHOT_COLUMNS)
+SNAPSHOT_SCHEMA = ("url string, fetch_id bigint, fetched_ts timestamp, status_code int, "
+                   "error string, content_type string, html string")
+SNAPSHOT_COLUMNS = tuple(column.split()[0] for column in SNAPSHOT_SCHEMA.split(", "))
 
 
 def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str,
-                    quarantine_path: str | None = None, buckets: int = 64,
-                    batch_id: str | None = None) -> None:
+                    quarantine_path: str | None = None, batch_id: str | None = None) -> None:
     """Validate a batch of fetch rows, quarantine malformed rows with a
     reason, drop repeated deliveries and merge the rest into the snapshot
-    table at ``table_path``. A table keeps the number of buckets it began
-    with, which its versions' names state; another number is refused."""
-    if any(not name.endswith(f"-of{buckets}") for name in _versions(spark, table_path)):
-        raise ValueError(f"the snapshot table at {table_path} was not made with {buckets} buckets")
+    table at ``table_path``."""
     valid, bad = split_malformed(batch)
     if quarantine_path is not None:
         name = batch_id if batch_id is not None else uuid.uuid4().hex
         storage.write_attempt(bad.distinct(), f"{quarantine_path}/batch={name}")
-    new = latest_fetches(valid.select(*SNAPSHOT_COLUMNS)).withColumn("bucket", url_bucket(buckets))
-    new = storage.reliable_checkpoint(new)
-    touched = sorted(r[0] for r in new.select("bucket").distinct().collect())
-    if not touched:
-        return
-    current = current_buckets(spark, table_path)
-    old = [current[b] for b in touched if b in current]
-    merged = new
-    if old:
-        stored = _read_buckets(spark, old).withColumn("bucket", url_bucket(buckets))
-        merged = latest_fetches(stored.unionByName(new))
-    version = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-of{buckets}"
-    merged.write.partitionBy("bucket").parquet(f"{table_path}/{version}")
+    storage.write_attempt(latest_fetches(valid.select(*SNAPSHOT_COLUMNS)), table_path)
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     """The snapshot table: one row per URL."""
-    paths = sorted(current_buckets(spark, table_path).values())
-    if not paths:
-        return spark.createDataFrame([], ", ".join([
-            "url string", "fetch_id bigint", "fetched_ts timestamp", "status_code int",
-            "error string", "content_type string", "html string"]))
-    return _read_buckets(spark, paths)
+    added = [f"{table_path}/{name}" for name in storage.list_dirs(spark, table_path)]
+    added = [path for path in added if storage.is_committed(spark, path)]
+    if not added:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return latest_fetches(spark.read.schema(SNAPSHOT_SCHEMA).parquet(*added)).select(*SNAPSHOT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

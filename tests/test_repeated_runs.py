@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from arachne.plans import jobs
+from arachne.plans import jobs, storage
 from arachne.plans.snapshot_table import read_snapshot, upsert_snapshot
 from helpers import fetch_row, fetches_df, graph_fetches, specs_df, starts_df
 
@@ -37,10 +37,22 @@ def test_keyword_crawl_can_run_again(spark, folder, scratch):
     assert sorted(map(repr, jobs.keyword_crawl(spark, folder, scratch).collect())) == first != []
 
 
-def test_snapshot_table_refuses_another_number_of_buckets(spark, scratch):
-    batch = fetches_df(spark, [fetch_row(i, f"http://a.test/{i}") for i in range(20)])
-    upsert_snapshot(spark, batch, f"{scratch}/table", buckets=8)
-    with pytest.raises(ValueError, match="6 buckets"):
-        upsert_snapshot(spark, batch, f"{scratch}/table", buckets=6)
-    upsert_snapshot(spark, batch, f"{scratch}/table", buckets=8)
-    assert read_snapshot(spark, f"{scratch}/table").count() == 20
+def test_upserts_write_only_their_batch(spark, scratch):
+    table = f"{scratch}/table"
+    upsert_snapshot(spark, fetches_df(spark, [fetch_row(i, f"http://a.test/{i}") for i in range(20)]), table)
+    before = set(storage.list_dirs(spark, table))
+    upsert_snapshot(spark, fetches_df(spark, [fetch_row(30, "http://a.test/3", status=404, minutes=1)]), table)
+    added, = set(storage.list_dirs(spark, table)) - before
+    assert spark.read.parquet(f"{table}/{added}").count() == 1
+    got = {r.url: r.fetch_id for r in read_snapshot(spark, table).collect()}
+    assert got == {f"http://a.test/{i}": 30 if i == 3 else i for i in range(20)}
+
+
+def test_reports_share_a_stored_crawl(spark, folder, scratch, monkeypatch):
+    crawl = jobs.keyword_crawl(spark, folder, scratch)
+    reports = (jobs.crawl_depth_report, jobs.crawl_totals, jobs.crawl_results, jobs.crawl_log_rows, jobs.crawl_coverage,
+               jobs.crawl_back_links, jobs.host_crawl_budget, jobs.crawl_host_spread, jobs.crawl_keyword_yield,
+               jobs.crawl_revisit_cost, jobs.cap_pressure, jobs.crawl_paths)
+    fresh = [sorted(map(repr, report(spark, folder).collect())) for report in reports]
+    monkeypatch.setattr(jobs, "crawl_snapshot", None)
+    assert [sorted(map(repr, report(spark, folder, crawl).collect())) for report in reports] == fresh

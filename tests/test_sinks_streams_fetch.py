@@ -102,7 +102,7 @@ def test_snapshot_stream(spark, scratch):
     src = f"{scratch}/src"
     _write_batches(spark, src, [rows[1:2], rows[:1], rows[2:]], FETCHES)
     streams.run_snapshot_stream(streams.read_stream(spark, f"{src}/*", FETCHES, max_files=1),
-                                f"{scratch}/ckpt", f"{scratch}/snap", f"{scratch}/q", buckets=4)
+                                f"{scratch}/ckpt", f"{scratch}/snap", f"{scratch}/q")
     from arachne.plans.snapshot_table import read_snapshot
     got = {r.url: r.fetch_id for r in read_snapshot(spark, f"{scratch}/snap").collect()}
     assert got == {"http://a.test/x": 2}

@@ -25,9 +25,9 @@ def test_latest_fetch_per_url(spark):
 def test_upsert_is_idempotent_and_order_free(spark, scratch):
     rows = rows_for_snapshot()
     table, quarantine = f"{scratch}/snap", f"{scratch}/q"
-    snapshot_table.upsert_snapshot(spark, fetches_df(spark, rows[3:]), table, quarantine, buckets=4)
-    snapshot_table.upsert_snapshot(spark, fetches_df(spark, rows[:3]), table, quarantine, buckets=4)
-    snapshot_table.upsert_snapshot(spark, fetches_df(spark, rows[:3]), table, quarantine, buckets=4)
+    snapshot_table.upsert_snapshot(spark, fetches_df(spark, rows[3:]), table, quarantine)
+    snapshot_table.upsert_snapshot(spark, fetches_df(spark, rows[:3]), table, quarantine)
+    snapshot_table.upsert_snapshot(spark, fetches_df(spark, rows[:3]), table, quarantine)
     got = {r.url: r.fetch_id for r in snapshot_table.read_snapshot(spark, table).collect()}
     assert got == {"http://a.test/x": 3, "http://a.test/y": 4, "http://a.test/z": 6}
     assert spark.read.parquet(quarantine).select("fetch_id").distinct().count() == 1
