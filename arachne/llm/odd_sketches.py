@@ -25,9 +25,11 @@ BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 
 #: Bits of an odd sketch. Each sample flips one, so that the bits in which
-#: two sketches differ tell how many samples do.
+#: two sketches differ tell how many samples do. A second sketch takes in the
+#: whole set: two sets differ in at least as many shingles as it has differing
+#: bits, which rules out pairs of short texts for certain.
 SKETCH_BITS = 512
-_SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
+_SKETCH, _WHOLE = ([f"{of}{i}" for i in range(SKETCH_BITS // 64)] for of in "sw")
 
 #: Standard deviations by which an estimate may fall short of the wanted
 #: similarity before a pair is given up: one similar pair in three million is.
@@ -56,13 +58,18 @@ def bands(lowest: np.ndarray) -> np.ndarray:
     return ((lowest * _MIX).reshape(BANDS, ROWS).sum(axis=1) ^ _BAND).view(np.int64)
 
 
-def odd_sketch(lowest: np.ndarray) -> np.ndarray:
-    """Which bits an odd number of samples falls on."""
-    at = ((lowest + _MIX) * _BITS) >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
+def odd_bits(hashes: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of ``hashes`` falls on."""
+    at = hashes >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
     odd = np.bincount(at.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def odd_sketch(lowest: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of samples falls on."""
+    return odd_bits((lowest + _MIX) * _BITS)
+
+
 def most_odd_bits(similarity: float) -> int:
     """In how many bits the sketches of two sets of at least this similarity
     may differ."""
@@ -71,8 +78,8 @@ def most_odd_bits(similarity: float) -> int:
 
 
 def _signature(text: Column, words: int) -> Column:
-    """The size, digest, bands and sketch of a text's set of shingles; an
-    empty set has neither bands nor sketch."""
+    """The size, digest, bands and both sketches of a text's set of shingles;
+    an empty set has neither bands nor sketches."""
 
     @F.pandas_udf("size long, digest binary, bands array<long>, sketch array<long>")
     def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -81,7 +88,8 @@ def _signature(text: Column, words: int) -> Column:
             for text in texts:
                 hashes = np.unique(shingle_hashes(text or "", words))
                 lowest = samples(hashes)
-                rows.append((len(hashes), xxhash.xxh128_digest(hashes.tobytes()), bands(lowest), odd_sketch(lowest))
+                sketches = np.concatenate([odd_sketch(lowest), odd_bits(hashes)])
+                rows.append((len(hashes), xxhash.xxh128_digest(hashes.tobytes()), bands(lowest), sketches)
                             if len(hashes) else (0, None, None, None))
             yield pd.DataFrame(rows, columns=["size", "digest", "bands", "sketch"])
 
@@ -145,11 +153,13 @@ def _links(sets: DataFrame, words: int, percent: int) -> DataFrame:
     are searched in full at last: what lies outside a bucket's largest group
     meets everything there that is not yet joined to it. So no link between
     groups is missed, and a group's own pairs are never listed."""
-    narrow = sets.select("set", "size", *_SKETCH)
+    narrow = sets.select("set", "size", *_SKETCH, *_WHOLE)
     left, right = narrow.alias("left"), narrow.alias("right")
-    odd = reduce(add, [F.bit_count(F.col(f"left.{s}").bitwiseXOR(F.col(f"right.{s}"))) for s in _SKETCH])
+    odd, differing = (reduce(add, [F.bit_count(F.col(f"left.{s}").bitwiseXOR(F.col(f"right.{s}"))) for s in sketch])
+                      for sketch in (_SKETCH, _WHOLE))
     sizes = F.least("left.size", "right.size") * 100 >= F.greatest("left.size", "right.size") * percent
-    close = sizes & (odd <= most_odd_bits(percent / 100))
+    possible = differing * (100 + percent) <= (F.col("left.size") + F.col("right.size")) * (100 - percent)
+    close = sizes & possible & (odd <= most_odd_bits(percent / 100))
 
     entries = sets.select(F.explode("bands").alias("bucket"), "set")
     mixed, links = entries.withColumn("group", F.col("set")), None
@@ -198,7 +208,7 @@ def shingle_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     distinct = stored(signed.where("size > 0").groupBy("digest").agg(
         F.min("set").alias("set"), F.min("doc_id").alias("lowest")), "distinct-sets")
     sets = stored(signed.join(distinct.select("set"), "set", "left_semi").select(
-        "set", "text", "size", "bands", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH)]), "sets")
+        "set", "text", "size", "bands", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH + _WHOLE)]), "sets")
     groups = connected_components(_links(sets, words, percent))
     members = stored(distinct.join(groups, F.col("set") == F.col("node"), "left").select(
         "digest", "lowest", F.coalesce("component", "set").alias("component")), "members")
