@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import io
 import re
 from collections.abc import Callable, Iterator
 
@@ -86,12 +87,21 @@ def warc_records(data: bytes) -> Iterator[tuple]:
                header, payload)
 
 
+def unpacked(data: bytes) -> bytes:
+    """An archive's bytes, gzipped or not. Members are read from a stream, since
+    ``gzip.decompress`` copies all that follows a member, once for each."""
+    if not data.startswith(b"\x1f\x8b"):
+        return data
+    with gzip.open(io.BytesIO(data)) as members:
+        return members.read()
+
+
 def _read(spark: SparkSession, path: str, schema: pa.Schema, parse: Callable[[bytes], Iterator[tuple]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*(c.to_pylist() for c in batch.columns)):
                 rows, held = [], 0
-                for record in parse(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content):
+                for record in parse(unpacked(content)):
                     rows.append((name, *record))
                     held += len(record[-1])
                     if held > _BATCH_BYTES:
