@@ -1,21 +1,23 @@
 """Column functions for HTML and URLs.
 
 Only three things need Python: tolerant HTML scanning, character-reference
-decoding and relative-URL resolution. They run as Arrow-batched pandas UDFs
-over whole partitions. Everything after resolution (the scheme filter and
+decoding and relative-URL resolution. They run as Arrow UDFs over
+whole partitions. Everything after resolution (the scheme filter and
 URL normalization) is built-in Spark expressions, so it stays in the JVM.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 import arachne
 from arachne.functions import html as _html
@@ -32,70 +34,70 @@ _TEXT_AND_URLS = StructType([
 ])
 
 
-@pandas_udf(StringType())
-def visible_text(html: pd.Series) -> pd.Series:
-    """Visible text of each HTML body (null stays null)."""
-    return pd.Series([_html.visible_text(h) for h in html], dtype=object)
+#: Page bodies that a Python worker turns into objects at once.
+_SLICE_BYTES = 2 << 20
 
 
-@pandas_udf(_STRINGS)
-def anchor_hrefs(html: pd.Series) -> pd.Series:
-    """Decoded href of every anchor of each HTML body, in document order."""
-    return pd.Series([_html.anchor_hrefs(h) for h in html], dtype=object)
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in pieces of about _SLICE_BYTES."""
+    step = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
+    for at in range(0, batch.num_rows, step):
+        yield batch.slice(at, step)
 
 
-@pandas_udf(_STRINGS)
-def resolve_hrefs(base: pd.Series, hrefs: pd.Series) -> pd.Series:
-    """Each href resolved against its page's URL; null where unparsable."""
-    return pd.Series(
-        [_urls.resolve_all(b, h) for b, h in zip(base, hrefs)], dtype=object
-    )
-
+def by_row(function: Callable, returned: DataType):
+    """An Arrow UDF that calls ``function`` with the values of each row.
 
-@pandas_udf(_TEXT_AND_URLS)
-def text_and_abs_urls(base: pd.Series, html: pd.Series) -> pd.DataFrame:
-    """One scan per page: its visible text and its resolved anchor URLs."""
-    texts = []
-    urls = []
-    for b, h in zip(base, html):
-        text, hrefs = _html.text_and_hrefs(h)
-        texts.append(text)
-        urls.append(_urls.resolve_all(b, hrefs))
-    return pd.DataFrame({"text": texts, "abs_urls": urls})
+    Spark sends many pages at once. Only a slice of them is unpacked at a time
+    and its results go back before the next, so that a worker's memory doesn't
+    grow with the pages it is sent."""
+    arrow_type = to_arrow_type(returned)
 
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            arrays = arrays if isinstance(arrays, tuple) else (arrays,)
+            batch = pa.RecordBatch.from_arrays(list(arrays), [str(i) for i in range(len(arrays))])
+            for part in slices(batch):
+                yield pa.array([function(*row) for row in zip(*(c.to_pylist() for c in part.columns))], arrow_type)
 
-@pandas_udf(_STRINGS)
-def abs_urls(base: pd.Series, html: pd.Series) -> pd.Series:
-    """The resolved anchor URLs of each page (null stays null)."""
-    return pd.Series([_urls.resolve_all(b, _html.anchor_hrefs(h)) for b, h in zip(base, html)], dtype=object)
+    return arrow_udf(run, returned)
 
 
-@pandas_udf(StructType([StructField("abs_urls", _STRINGS), StructField("texts", _STRINGS)]))
-def link_texts(base: pd.Series, html: pd.Series) -> pd.DataFrame:
-    """The resolved URL and the visible text of each page's anchors."""
-    urls, texts = [], []
-    for b, h in zip(base, html):
-        hrefs, found = _html.anchor_texts(h)
-        urls.append(_urls.resolve_all(b, hrefs))
-        texts.append(found)
-    return pd.DataFrame({"abs_urls": urls, "texts": texts})
+def _text_and_abs_urls(base: str, html: str | None) -> dict:
+    text, hrefs = _html.text_and_hrefs(html)
+    return {"text": text, "abs_urls": _urls.resolve_all(base, hrefs)}
 
 
-@pandas_udf(_STRINGS)
-def text_blocks(html: pd.Series) -> pd.Series:
-    """Blocks of visible text of each HTML body (null stays null)."""
-    return pd.Series([_html.text_blocks(h) for h in html], dtype=object)
+def _link_texts(base: str, html: str | None) -> dict:
+    hrefs, texts = _html.anchor_texts(html)
+    return {"abs_urls": _urls.resolve_all(base, hrefs), "texts": texts}
 
 
 # Scanning is deterministic, but declaring the UDFs otherwise stops the
 # optimizer from inlining one scan into several consumers, which would run
 # the Python pass once per consumer.
-visible_text = visible_text.asNondeterministic()
-anchor_hrefs = anchor_hrefs.asNondeterministic()
-resolve_hrefs = resolve_hrefs.asNondeterministic()
-text_and_abs_urls = text_and_abs_urls.asNondeterministic()
-abs_urls = abs_urls.asNondeterministic()
-link_texts = link_texts.asNondeterministic()
+
+#: Visible text of each HTML body (null stays null).
+visible_text = by_row(_html.visible_text, StringType()).asNondeterministic()
+
+#: Decoded href of every anchor of each HTML body, in document order.
+anchor_hrefs = by_row(_html.anchor_hrefs, _STRINGS).asNondeterministic()
+
+#: Each href resolved against its page's URL; null where unparsable.
+resolve_hrefs = by_row(_urls.resolve_all, _STRINGS).asNondeterministic()
+
+#: One scan per page: its visible text and its resolved anchor URLs.
+text_and_abs_urls = by_row(_text_and_abs_urls, _TEXT_AND_URLS).asNondeterministic()
+
+#: The resolved anchor URLs of each page (null stays null).
+abs_urls = by_row(lambda base, html: _urls.resolve_all(base, _html.anchor_hrefs(html)), _STRINGS).asNondeterministic()
+
+#: The resolved URL and the visible text of each page's anchors.
+link_texts = by_row(_link_texts, StructType([
+    StructField("abs_urls", _STRINGS), StructField("texts", _STRINGS)])).asNondeterministic()
+
+#: Blocks of visible text of each HTML body (null stays null).
+text_blocks = by_row(_html.text_blocks, _STRINGS).asNondeterministic()
 
 
 # A resolved URL: scheme, optional authority, path and optional query.

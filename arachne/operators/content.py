@@ -9,10 +9,9 @@ test, the scheme filter and URL normalization are built-in expressions.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from arachne.functions import columns as C
 from arachne.plans import storage
@@ -194,11 +193,7 @@ def match_keywords(pages: DataFrame, keywords: DataFrame) -> DataFrame:
             F.pmod(F.xxhash64("kw"), F.lit(passes)) == i)
         kws = [r["kw"] for r in chunk.collect()]
         match = _keyword_matcher(kws)
-
-        @pandas_udf("array<string>")
-        def matched(text: pd.Series) -> pd.Series:
-            return pd.Series([[] if t is None else match(t.lower()) for t in text], dtype=object)
-
+        matched = C.by_row(lambda text, match=match: [] if text is None else match(text.lower()), ArrayType(StringType()))
         part = pages.withColumn("kw", F.explode(matched(F.col("_text")))).drop("_text")
         out = part if out is None else out.unionByName(part)
     return out

@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from arachne.functions import columns as C
@@ -23,3 +24,10 @@ def test_udfs_keep_nulls_and_order(spark):
     assert r[1].s.text is None and r[1].s.abs_urls is None
     links = df.select(C.web_links(C.text_and_abs_urls("url", "html")["abs_urls"]).alias("l")).collect()
     assert links[0].l == ["http://h.test/b"]
+
+
+def test_pages_are_unpacked_and_answered_in_slices():
+    pages = [f"<p>{i}</p>" + "x" * (1 << 20) for i in range(12)]
+    answers = list(C.visible_text.func(iter([pa.array(pages)])))
+    assert len(answers) >= 4 and max(a.nbytes for a in answers) < 4 << 20
+    assert [t for a in answers for t in a.to_pylist()] == [p.replace("<p>", "").replace("</p>", "") for p in pages]
