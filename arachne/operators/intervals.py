@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from arachne.functions import columns as C
 from arachne.operators.scaling import CONFIG, SERIES, timed_runs, with_speedup
 from arachne.plans import storage
 
@@ -41,36 +44,66 @@ def _draws_of_block(sizes: np.ndarray, block: int, seed: int) -> np.ndarray:
     return draws
 
 
+def _block_sums(seed: int, block: int, sizes: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For every resample, the sum of the times drawn from ``block``."""
+    draws = _draws_of_block(sizes, block, seed)
+    generator = np.random.default_rng([seed, block])
+    equal, step = np.full(len(times), 1 / len(times)), max(1, _WEIGHTS // len(times))
+    return np.concatenate([generator.multinomial(draws[at:at + step], equal) @ times for at in range(0, RESAMPLES, step)])
+
+
 def _resampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per block of runs and resample, the sum of the times drawn."""
     for batch in batches:
         for config, seed, block, sizes, times in zip(*(batch[c] for c in ("config", "seed", "block", "sizes", "times"))):
-            draws = _draws_of_block(np.asarray(sizes), block, seed)
-            generator = np.random.default_rng([seed, block])
-            equal, step = np.full(len(times), 1 / len(times)), max(1, _WEIGHTS // len(times))
-            sums = [generator.multinomial(draws[at:at + step], equal) @ np.asarray(times) for at in range(0, RESAMPLES, step)]
-            yield pd.DataFrame({"config": config, "resample": np.arange(RESAMPLES), "total": np.concatenate(sums)})
+            yield pd.DataFrame({"config": config, "resample": np.arange(RESAMPLES),
+                                "total": _block_sums(seed, block, np.asarray(sizes), np.asarray(times))})
 
 
-def _resampled_means(runs: DataFrame) -> DataFrame:
-    """(config, resample, mean): mean times of runs drawn with replacement.
+def _histories(runs: DataFrame) -> DataFrame:
+    """(config, seed, runs, times, totals): what gives a configuration's
+    resampled means.
 
-    A configuration's runs are cut into blocks of a bounded size, so that a
-    long history is resampled by many tasks."""
+    Where its runs fit one block these are its ``times``, which are drawn from
+    when they are needed. A longer history is cut into blocks, which many tasks
+    resample, and comes as the ``totals`` of its resamples."""
     config = F.xxhash64(*CONFIG)
     counts = runs.groupBy(config.alias("config")).agg(F.count(F.lit(1)).alias("runs"))
     placed = runs.select(config.alias("config"), "run_id", "elapsed_s").join(counts, "config").withColumn(
         "part", F.pmod(F.xxhash64("run_id"), F.ceil(F.col("runs") / _BLOCK)))
+    seed = F.col("config").bitwiseAND(F.lit((1 << 63) - 1)).alias("seed")
     blocks = storage.reliable_checkpoint(placed.groupBy("config", "runs", "part").agg(
         F.sort_array(F.collect_list("elapsed_s")).alias("times")))
-    layout = blocks.groupBy("config").agg(F.array_sort(F.collect_list(F.struct("part", F.size("times").alias("n")))).alias("layout"))
-    seeded = blocks.join(layout, "config").select(
-        "config", F.col("config").bitwiseAND(F.lit((1 << 63) - 1)).alias("seed"),
-        (F.array_position("layout.part", F.col("part")) - 1).alias("block"), F.col("layout.n").alias("sizes"), "times")
+    short = blocks.where(F.col("runs") <= _BLOCK).select(
+        "config", seed, "runs", "times", F.lit(None).cast("array<double>").alias("totals"))
+    long = blocks.where(F.col("runs") > _BLOCK)
+    layout = long.groupBy("config").agg(F.array_sort(F.collect_list(F.struct("part", F.size("times").alias("n")))).alias("layout"))
+    seeded = long.join(layout, "config").select(
+        "config", seed, (F.array_position("layout.part", F.col("part")) - 1).alias("block"), F.col("layout.n").alias("sizes"), "times")
     spread = seeded.repartition(runs.sparkSession.sparkContext.defaultParallelism, "config", "block")
-    sums = spread.mapInPandas(_resampled, "config long, resample int, total double")
-    return sums.groupBy("config", "resample").agg(F.sum("total").alias("total")).join(counts, "config").select(
-        "config", "resample", (F.col("total") / F.col("runs")).alias("mean"))
+    sums = spread.mapInPandas(_resampled, "config long, resample int, total double").groupBy("config", "resample").agg(
+        F.sum("total").alias("total"))
+    totals = sums.groupBy("config").agg(F.array_sort(F.collect_list(F.struct("resample", "total")))["total"].alias("totals"))
+    return storage.reliable_checkpoint(short.unionByName(totals.join(counts, "config").select(
+        "config", seed, "runs", F.lit(None).cast("array<double>").alias("times"), "totals")))
+
+
+def _means(history: dict) -> np.ndarray:
+    totals = history["totals"]
+    if totals is None:
+        totals = _block_sums(history["seed"], 0, np.array([history["runs"]]), np.array(history["times"]))
+    return np.asarray(totals) / history["runs"]
+
+
+def _bounds(first: dict, own: dict) -> dict:
+    """Between which the middle 95 % of the resampled speedups lie."""
+    baseline, mean = _means(first), _means(own)
+    ratios = np.sort(np.divide(baseline, mean, out=np.full(RESAMPLES, np.inf), where=mean != 0))
+    low, high = (ratios[math.ceil(RESAMPLES * per_mille / 1000) - 1] for per_mille in (25, 975))
+    return {"low": low, "high": high}
+
+
+_interval = C.by_row(_bounds, StructType([StructField("low", DoubleType()), StructField("high", DoubleType())]))
 
 
 def speedup_intervals(runs: DataFrame) -> DataFrame:
@@ -87,12 +120,10 @@ def speedup_intervals(runs: DataFrame) -> DataFrame:
         *CONFIG, "baseline_cores", "speedup")
     others = report.where("cores <> baseline_cores").select(
         F.xxhash64(*CONFIG).alias("config"), F.xxhash64(*SERIES, "baseline_cores").alias("baseline"))
-    means = storage.reliable_checkpoint(_resampled_means(timed))
-    ratio = F.when(F.col("mean") == 0, F.lit(float("inf"))).otherwise(F.try_divide("first", "mean"))
-    ratios = means.join(others, "config").join(
-        means.select(F.col("config").alias("baseline"), "resample", F.col("mean").alias("first")), ["baseline", "resample"]).select(
-        "config", ratio.alias("ratio"))
-    at = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY ratio)")
-    bounds = ratios.groupBy("config").agg(at(0.025).alias("low"), at(0.975).alias("high"))
+    histories = _histories(timed).select("config", F.struct("seed", "runs", "times", "totals").alias("own"))
+    pairs = histories.join(others, "config").join(
+        histories.select(F.col("config").alias("baseline"), F.col("own").alias("first")), "baseline")
+    spread = pairs.repartition(runs.sparkSession.sparkContext.defaultParallelism, "config")
+    bounds = spread.select("config", _interval("first", "own").alias("bounds")).select("config", "bounds.low", "bounds.high")
     return report.withColumn("config", F.xxhash64(*CONFIG)).join(bounds, "config", "left").select(
         *CONFIG, "speedup", F.coalesce("low", "speedup").alias("low"), F.coalesce("high", "speedup").alias("high"))

@@ -13,7 +13,7 @@ from arachne.functions.columns import normalize_url
 from arachne.functions.html import anchor_texts
 from arachne.functions.urls import resolve_all
 from arachne.operators.frontier import fetch_schedule
-from arachne.operators.intervals import speedup_intervals
+from arachne.operators.intervals import _BLOCK, _histories, speedup_intervals
 from arachne.operators.reports import crawl_drift
 from arachne.operators.shifts import run_time_shifts
 from arachne.plans import jobs
@@ -39,6 +39,14 @@ def test_speedup_intervals_match_resampling(spark):
     assert speedup_intervals(spark.createDataFrame([], BENCH_RUNS)).count() == 0
 
 
+def test_short_histories_are_kept_as_their_runs(spark):
+    rows = [(10_000 * cores + i, "w", "sync", cores, i, 1.0 + i, 1, 1) for cores, n in {1: 3, 2: _BLOCK + 1}.items() for i in range(n)]
+    found = {r.runs: r for r in _histories(runs_df(spark, rows)).collect()}
+    assert set(found) == {3, _BLOCK + 1}
+    assert found[3].times == [1.0, 2.0, 3.0] and found[3].totals is None
+    assert found[_BLOCK + 1].times is None and len(found[_BLOCK + 1].totals) == 10_000
+
+
 def cheapest(times):
     """The least cost of cutting a history, and the cost of given cuts."""
     n = len(times)
