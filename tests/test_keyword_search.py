@@ -7,7 +7,7 @@ import pytest
 
 from arachne.operators import substrings
 from arachne.plans import jobs
-from arachne.streaming.jobs import read_keyword_watch
+from arachne.streaming.jobs import keyword_mentions, read_keyword_watch
 from helpers import fetch_row, fetches_df, page, specs_df
 
 KEYWORDS = [(1, "LuMen", False), (2, "lumen", True), (3, None, False), (4, "", False), (5, "é", None), (6, "n x", False), (7, "İst", False)]
@@ -70,3 +70,11 @@ def test_sequences_count_characters():
     assert [len(substrings.sequences("añ😀b", n)) for n in (1, 2, 3, 4)][:3] == [4, 3, 2]
     assert len(substrings.sequences("", 1)) == 0 and len(substrings.sequences("aaaa", 2)) == 1
     assert not set(substrings.sequences("abc", 2)) & set(substrings.sequences("abc", 3))
+
+
+def test_keyword_watch_moves_no_page_bodies(spark):
+    rows = [fetch_row(i, f"http://h.test/{i % 2}", html=page([], "lumen"), minutes=i) for i in range(4)]
+    table = keyword_mentions(fetches_df(spark, rows + rows), specs_df(spark, [(1, "lumen", 1, None, False)]))
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [fetch_id") < plan.index("ArrowEvalPython")
+    assert {r.url[-1]: (r.first.fetch_id, r.mentions) for r in table.collect()} == {"0": (0, 2), "1": (1, 2)}
