@@ -9,14 +9,13 @@ keyword's sequences and of the candidates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
+from arachne.functions import columns as C
 from arachne.plans import storage
 
 #: Longest indexed sequence, and bits that hold one character of it.
@@ -29,10 +28,8 @@ _SEQUENCES = "page long, sequence long, folder int"
 _WRITERS = 4
 
 
-@F.pandas_udf(StringType())
-def lower_cased(text: pd.Series) -> pd.Series:
-    """Lower case as pages and keywords are compared; null stays null."""
-    return pd.Series([None if t is None else t.lower() for t in text], dtype=object)
+#: Lower case as pages and keywords are compared; null stays null.
+lower_cased = C.by_row(lambda text: None if text is None else text.lower(), StringType())
 
 
 def sequences(text: str, size: int) -> np.ndarray:
@@ -46,10 +43,7 @@ def sequences(text: str, size: int) -> np.ndarray:
     return np.unique(found)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _all_sequences(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield pd.Series([np.concatenate([sequences(t, n + 1) for n in range(LONGEST)]) for t in batch], dtype=object)
+_all_sequences = C.by_row(lambda text: np.concatenate([sequences(text, n + 1) for n in range(LONGEST)]), ArrayType(LongType()))
 
 
 @F.pandas_udf(ArrayType(LongType()))
