@@ -69,3 +69,12 @@ def test_page_search_scores(spark, tmp_path):
                         often + 1.2 * (0.25 + 0.75 * len(w) / mean))
     found = jobs.page_search(spark, str(tmp_path)).collect()
     assert {(r.crawl_id, r.url): r.score for r in found} == pytest.approx(want)
+
+
+def test_more_text_is_indexed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_TASK_CHARACTERS", 100)
+    texts = spark.createDataFrame([(f"u{i:03}", f"w{i} Same same") for i in range(300)], "url string, text string")
+    index = ranking.term_index(texts)
+    assert index.rdd.getNumPartitions() > 30
+    found = {(r.term, r.url): (r.occurrences, r.length) for r in index.collect()}
+    assert len(found) == 600 and found["same", "u007"] == (2, 3) and found["w7", "u007"] == (1, 3)
