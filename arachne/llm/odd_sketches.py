@@ -44,6 +44,10 @@ _BLOCK = 1024
 #: the closest of their neighbours there.
 TURNS, CLOSEST = 2, 3
 
+#: Values by which texts that no pair asks for are left out before a join. They
+#: bound what every task is sent, however many pairs there are.
+_SLOTS = 1 << 22
+
 
 def samples(hashes: np.ndarray) -> np.ndarray:
     """The MinHash samples of a set of shingle hashes: its smallest member
@@ -127,9 +131,21 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(at[:-1][pair]), pa.array(at[1:][pair])], ["a", "b"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+def _wanted(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``texts`` (set, text) without nearly all that are in none of ``pairs``.
+
+    Few texts are in a pair, so most need not be moved to be joined."""
+    def slot(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(_SLOTS))
+
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("of")).select(slot(F.col("of")).alias("slot")).distinct()
+    return texts.join(F.broadcast(slots), slot(F.col("set")) == F.col("slot"), "left_semi")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``pairs`` (a, b) whose whole texts are similar."""
-    text = sets.select("set", "text")
+    pairs = stored(pairs, "candidates")
+    text = _wanted(texts, pairs)
     return pairs.join(text.toDF("a", "left"), "a").join(text.toDF("b", "right"), "b").where(
         _similar(F.col("left"), F.col("right"), words, percent)).select("a", "b")
 
@@ -144,8 +160,9 @@ def _mixed(entries: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(grouped.join(largest, "bucket").select("bucket", "set", "group", "largest"), "mixed-buckets")
 
 
-def _links(sets: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join the same sets as all similar pairs would.
+    ``texts`` has the text (set, text) of every set, and maybe others.
 
     Each turn puts the sets of every bucket in another order and compares sets
     with their closest neighbours, which joins nearly all of a large group at
@@ -170,7 +187,7 @@ def _links(sets: DataFrame, words: int, percent: int) -> DataFrame:
         near = pairs.join(left, F.col("a") == F.col("left.set")).join(right, (F.col("b") == F.col("right.set")) & close)
         closest = near.groupBy("b").agg(F.sort_array(F.collect_list(F.struct(odd.alias("odd"), "a"))).alias("near")).select(
             F.explode(F.slice("near", 1, CLOSEST)["a"]).alias("a"), "b")
-        new = stored(_confirmed(closest, sets, words, percent), "neighbour-links")
+        new = stored(_confirmed(closest, texts, words, percent), "neighbour-links")
         links = new if links is None else links.union(new)
         mixed = _mixed(entries if turn == 0 else mixed.select("bucket", "set"), connected_components(links))
         if new.isEmpty():
@@ -180,7 +197,7 @@ def _links(sets: DataFrame, words: int, percent: int) -> DataFrame:
     rest = whole.where("group <> largest").alias("left").join(
         whole.alias("right"), F.expr("left.bucket = right.bucket") & apart & close).select(
         F.col("left.set").alias("a"), F.col("right.set").alias("b")).distinct()
-    return links.union(stored(_confirmed(rest, sets, words, percent), "group-links"))
+    return links.union(stored(_confirmed(rest, texts, words, percent), "group-links"))
 
 
 def shingle_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -208,8 +225,8 @@ def shingle_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     distinct = stored(signed.where("size > 0").groupBy("digest").agg(
         F.min("set").alias("set"), F.min("doc_id").alias("lowest")), "distinct-sets")
     sets = stored(signed.join(distinct.select("set"), "set", "left_semi").select(
-        "set", "text", "size", "bands", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH + _WHOLE)]), "sets")
-    groups = connected_components(_links(sets, words, percent))
+        "set", "size", "bands", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH + _WHOLE)]), "sets")
+    groups = connected_components(_links(sets, signed.select("set", "text"), words, percent))
     members = stored(distinct.join(groups, F.col("set") == F.col("node"), "left").select(
         "digest", "lowest", F.coalesce("component", "set").alias("component")), "members")
     # Stored, because Spark splits a large group's join only between plain tables.
